@@ -56,19 +56,21 @@ class RuleModel:
 
 def _pack_forest(rows: pd.DataFrame) -> dict:
     """Flat NumPy arrays for a node table: one global index per (tree, node)."""
-    rows = rows.sort_values(["tree", "node"]).reset_index(drop=True)
+    rows = rows.drop_duplicates(["tree", "node"]).sort_values(["tree", "node"]).reset_index(drop=True)
     trees = rows["tree"].to_numpy()
     if len(rows) == 0:
         raise ValueError("the forest has no nodes")
     key = {(int(t), int(n)): i for i, (t, n) in enumerate(zip(trees, rows["node"].to_numpy()))}
     feat = np.array([FEATURES.index(f) if isinstance(f, str) else -1 for f in rows["feature"]], dtype=np.int8)
-    split = rows["split"].astype("float64").fillna(0.0).to_numpy()
+    # A missing split compares false (the walk goes right); a missing or
+    # unknown child ends the walk at the node itself.
+    split = rows["split"].astype("float64").to_numpy()
     left = np.full(len(rows), -1, dtype=np.int32)
     right = np.full(len(rows), -1, dtype=np.int32)
     for i, (t, ln, rn, f) in enumerate(zip(trees, rows["left_node"], rows["right_node"], feat)):
         if f >= 0:
-            left[i] = key[(int(t), int(ln))]
-            right[i] = key[(int(t), int(rn))]
+            left[i] = key.get((int(t), int(ln)), -1) if pd.notna(ln) else -1
+            right[i] = key.get((int(t), int(rn)), -1) if pd.notna(rn) else -1
     sizes = rows["node_size"].to_numpy()
     depth = rows["depth"].to_numpy().astype("float64")
     leaf_h = depth + np.array([average_path_length(float(s)) for s in sizes])
@@ -102,7 +104,7 @@ def forest_scores(packed: dict, x: np.ndarray) -> np.ndarray:
             break
         values = np.take_along_axis(xs, np.where(internal, f, 0).astype(np.int64), axis=1)
         nxt = np.where(values < packed["split"][idx], packed["left"][idx], packed["right"][idx])
-        idx = np.where(internal, nxt, idx)
+        idx = np.where(internal & (nxt >= 0), nxt, idx)
     mean_h = packed["leaf_h"][idx].mean(axis=1)
     scores = np.power(2.0, -mean_h / packed["norm"])
     scores[np.isnan(x).any(axis=1)] = np.nan

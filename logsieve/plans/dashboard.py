@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsieve.operators import dashboard as ops
-from logsieve.plans.common import history
+from logsieve.plans.common import EVENT_TS_SQL, history
 
 # The time-series panel's saved request: an inclusive range on the stored
 # timestamp, one ad-hoc filter and five targets (two give no points).
@@ -91,3 +91,67 @@ def metric_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def error_annotations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.error_annotations(history(spark, tables_dir), "errors", *SERIES_RANGE)
+
+
+# Reference SQL (DuckDB over the tables registered as views) stating what the
+# panels above return; the tests compare each job with it. Times are naive UTC.
+
+TOTAL_LOGS_SQL = "SELECT count(*) AS total_count FROM history_docs"
+
+ANOMALY_COUNT_SQL = "SELECT count(*) FILTER (WHERE is_anomaly = -1) AS anomaly_count FROM history_docs"
+
+UNIQUE_PIDS_SQL = """SELECT count(DISTINCT pid) + max(CASE WHEN pid IS NULL THEN 1 ELSE 0 END) AS unique_pids
+FROM history_docs"""
+
+LOGS_BY_LEVEL_SQL = 'SELECT level AS "Level", count(*) AS "Count" FROM history_docs GROUP BY level'
+
+ANOMALY_BY_PID_SQL = """SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, pid) AS INT) AS "Rank",
+       pid AS "PID", count(*) AS "Count"
+FROM history_docs WHERE is_anomaly = -1 GROUP BY pid
+ORDER BY count(*) DESC, pid LIMIT 10"""
+
+RAW_LOGS_SQL = f"""SELECT CAST(row_number() OVER (ORDER BY doc_id DESC) AS INT) AS "Rank", doc_id,
+       coalesce(strftime({EVENT_TS_SQL}, '%Y-%m-%dT%H:%M:%S+00:00'), 'N/A') AS "Timestamp",
+       level AS "Level", component AS "Component", message AS "Message"
+FROM history_docs ORDER BY doc_id DESC LIMIT 100"""
+
+TAG_VALUES_SQL = "SELECT DISTINCT component AS text FROM history_docs WHERE component IS NOT NULL"
+
+LOG_TIMESTAMPS_SQL = f"SELECT doc_id, {EVENT_TS_SQL} AS event_ts FROM history_docs"
+
+FILTER_TIME_RANGE_SQL = """SELECT doc_id FROM history_docs
+WHERE timezone('UTC', "timestamp") BETWEEN TIMESTAMP '2025-03-14 18:30:00' AND TIMESTAMP '2025-03-15 18:29:59.999'"""
+
+FILTER_ADHOC_SQL = """SELECT doc_id FROM history_docs
+WHERE level IN ('ERROR') AND pid IN ('2716', '007') AND is_anomaly IN (-1)"""
+
+FILTER_ANOMALIES_SQL = """SELECT doc_id, pid, timezone('UTC', "timestamp") AS "timestamp"
+FROM history_docs WHERE is_anomaly = -1"""
+
+_SERIES_WHERE = """timezone('UTC', "timestamp") BETWEEN TIMESTAMP '2025-03-10 00:00:00' AND TIMESTAMP '2025-03-17 00:00:00'
+  AND level IN ('WARN', 'ERROR')"""
+
+MATCHING_COUNT_SQL = f"""SELECT count(*) AS doc_count FROM history_docs
+WHERE {_SERIES_WHERE} AND pid IN ('2716')"""
+
+METRIC_POINTS_SQL = f"""WITH m AS (SELECT * FROM history_docs WHERE {_SERIES_WHERE})
+SELECT target, doc_id, value, ts_ms FROM (
+  SELECT 'msg_len' AS target, doc_id, CAST(msg_len AS DOUBLE) AS value, epoch_ms("timestamp") AS ts_ms FROM m
+  UNION ALL SELECT 'level_num', doc_id, CAST(level_num AS DOUBLE), epoch_ms("timestamp") FROM m
+  UNION ALL SELECT 'is_anomaly', doc_id, CAST(is_anomaly AS DOUBLE), epoch_ms("timestamp") FROM m
+) WHERE value IS NOT NULL"""
+
+METRIC_POINTS_REPARSED_SQL = f"""WITH t AS (SELECT *, {EVENT_TS_SQL} AS event_ts FROM history_docs),
+m AS (SELECT * FROM t WHERE event_ts BETWEEN TIMESTAMP '2025-03-10 00:00:00' AND TIMESTAMP '2025-03-17 00:00:00'
+        AND level IN ('WARN', 'ERROR'))
+SELECT target, doc_id, value, ts_ms FROM (
+  SELECT 'msg_len' AS target, doc_id, CAST(msg_len AS DOUBLE) AS value, epoch_ms(event_ts) AS ts_ms FROM m
+  UNION ALL SELECT 'level_num', doc_id, CAST(level_num AS DOUBLE), epoch_ms(event_ts) FROM m
+  UNION ALL SELECT 'is_anomaly', doc_id, CAST(is_anomaly AS DOUBLE), epoch_ms(event_ts) FROM m
+) WHERE value IS NOT NULL"""
+
+ERROR_ANNOTATIONS_SQL = f"""SELECT doc_id, 'errors' AS annotation, epoch_ms(event_ts) AS time,
+       coalesce(component, 'Unknown Component') AS title, ['error', coalesce(pid, 'N/A')] AS tags,
+       coalesce(message, 'No message') AS text
+FROM (SELECT *, {EVENT_TS_SQL} AS event_ts FROM history_docs WHERE level = 'ERROR')
+WHERE event_ts BETWEEN TIMESTAMP '2025-03-10 00:00:00' AND TIMESTAMP '2025-03-17 00:00:00'"""

@@ -11,7 +11,15 @@ from logsieve.operators import quality
 from logsieve.operators.enrich import enrich_logs as enrich
 from logsieve.operators.parse import decode_messages as decode
 from logsieve.operators.parse import parse_logs as parse
-from logsieve.plans.common import stored_forest, tables
+from logsieve.plans.common import (
+    DECODED_LINE_SQL,
+    ENRICHED_MESSAGES_CTES_SQL,
+    EVENT_TS_SQL,
+    HEADER_FIELDS_SQL,
+    UNICODE_WHITESPACE_SQL,
+    stored_forest,
+    tables,
+)
 from logsieve.schema import RECORD_FIELDS
 
 MESSAGE_KEY = ["topic_partition", "msg_offset"]
@@ -87,3 +95,59 @@ def approx_top_pids(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("approx_count")
     )
     return counts.where(F.col("approx_count") >= F.lit(total * HEAVY_HITTER_SHARE))
+
+
+# Reference SQL (DuckDB over the tables registered as views).
+
+DECODE_MESSAGES_SQL = f"SELECT topic_partition, msg_offset, {DECODED_LINE_SQL} AS log_line FROM log_messages"
+
+PARSE_LOGS_SQL = f"""SELECT topic_partition, msg_offset, {HEADER_FIELDS_SQL}
+FROM (SELECT *, {DECODED_LINE_SQL} AS line FROM log_messages)"""
+
+ENRICH_LOGS_SQL = (
+    "WITH RECURSIVE " + ENRICHED_MESSAGES_CTES_SQL.replace("__SOURCE__", "log_messages")
+    + """
+SELECT topic_partition, msg_offset, date, time, pid, level, component, message, msg_len, level_num,
+       "timestamp", label AS is_anomaly FROM scored"""
+)
+
+_CLASSIFIED_SQL = f"""WITH d AS (SELECT DISTINCT ON (topic_partition, msg_offset) * FROM log_messages),
+p AS (SELECT topic_partition, msg_offset, value, line, {HEADER_FIELDS_SQL}
+      FROM (SELECT *, {DECODED_LINE_SQL} AS line FROM d)),
+c AS (SELECT *, CASE WHEN value IS NULL THEN 'null_payload'
+                     WHEN trim(line, {UNICODE_WHITESPACE_SQL}) = '' THEN 'blank'
+                     WHEN date = '' OR time = '' OR pid = '' THEN 'no_header'
+                     WHEN {EVENT_TS_SQL} IS NULL THEN 'bad_time'
+                     WHEN level = '' THEN 'unknown_level'
+                     WHEN component = '' THEN 'no_component' END AS reason FROM p)"""
+
+QUARANTINE_UNPARSABLE_LINES_SQL = _CLASSIFIED_SQL + """
+SELECT topic_partition, msg_offset, reason, line AS log_line FROM c WHERE reason IS NOT NULL"""
+
+PARSE_QUALITY_REPORT_SQL = _CLASSIFIED_SQL + """
+SELECT topic_partition, coalesce(reason, 'ok') AS reason, count(*) AS messages FROM c GROUP BY 1, 2"""
+
+REDELIVERED_MESSAGES_SQL = """SELECT topic_partition, count(*) AS rows, count(DISTINCT msg_offset) AS messages,
+       count(*) - count(DISTINCT msg_offset) AS redelivered, max(msg_offset) AS max_offset,
+       max(msg_offset) + 1 - count(DISTINCT msg_offset) AS gaps
+FROM log_messages GROUP BY topic_partition"""
+
+RESENT_LINES_SQL = f"""WITH d AS (SELECT DISTINCT topic_partition, msg_offset, value, publish_ts
+           FROM log_messages WHERE value IS NOT NULL),
+l AS (SELECT *, {DECODED_LINE_SQL} AS line FROM d)
+SELECT line, count(*) AS copies, timezone('UTC', min(publish_ts)) AS first_publish,
+       timezone('UTC', max(publish_ts)) AS last_publish
+FROM l WHERE trim(line, {UNICODE_WHITESPACE_SQL}) <> '' GROUP BY value, line HAVING count(*) >= 2"""
+
+LATE_ARRIVALS_SQL = f"""WITH d AS (SELECT DISTINCT ON (topic_partition, msg_offset) * FROM log_messages),
+p AS (SELECT publish_ts, {HEADER_FIELDS_SQL} FROM (SELECT *, {DECODED_LINE_SQL} AS line FROM d)),
+t AS (SELECT {EVENT_TS_SQL} AS ts, epoch_us(publish_ts) - epoch_us({EVENT_TS_SQL}) AS lag_us FROM p),
+b AS (SELECT CASE WHEN ts IS NULL THEN 'no_time' WHEN lag_us < 0 THEN 'ahead'
+                  WHEN lag_us < 60000000 THEN '0-59s' WHEN lag_us < 3600000000 THEN '1-59m'
+                  WHEN lag_us < 86400000000 THEN '1-23h' ELSE '1d+' END AS bucket,
+             CAST(floor(lag_us / 1000000.0) AS BIGINT) AS lag_s FROM t)
+SELECT bucket, count(*) AS messages, max(lag_s) AS max_lag_s FROM b GROUP BY bucket"""
+
+APPROX_TOP_PIDS_SQL = f"""WITH p AS (SELECT {HEADER_FIELDS_SQL} FROM (SELECT {DECODED_LINE_SQL} AS line FROM log_messages))
+SELECT pid, count(*) AS approx_count FROM p WHERE pid IS NOT NULL AND pid <> '' GROUP BY pid
+HAVING count(*) >= (SELECT count(*) FROM log_messages) * 0.01"""

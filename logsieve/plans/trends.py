@@ -42,3 +42,51 @@ def component_level_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def anomaly_rate_by_component(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.anomaly_rate_by_component(history(spark, tables_dir))
+
+
+# Reference SQL (DuckDB over the tables registered as views); times are naive UTC.
+
+LOG_TRENDS_SQL = """SELECT date_trunc('hour', timezone('UTC', "timestamp")) AS bucket_start, count(*) AS logs,
+       count(*) FILTER (WHERE level_num = 2) AS errors, count(*) FILTER (WHERE is_anomaly = -1) AS anomalies
+FROM history_docs WHERE "timestamp" IS NOT NULL GROUP BY 1"""
+
+ANOMALY_SPIKES_SQL = """WITH h AS (
+  SELECT date_trunc('hour', timezone('UTC', "timestamp")) AS bucket_start, count(*) AS anomalies
+  FROM history_docs WHERE "timestamp" IS NOT NULL AND is_anomaly = -1 GROUP BY 1),
+b AS (SELECT a.bucket_start, a.anomalies,
+        coalesce((SELECT sum(p.anomalies) FROM h p
+                  WHERE p.bucket_start >= a.bucket_start - INTERVAL 24 HOUR AND p.bucket_start < a.bucket_start), 0)
+          / 24.0 AS baseline
+      FROM h a)
+SELECT bucket_start, anomalies, CAST(baseline AS DOUBLE) AS baseline FROM b
+WHERE anomalies >= 5 AND anomalies >= 3 * baseline"""
+
+BUSIEST_ERROR_MINUTES_SQL = """WITH c AS (
+  SELECT date_trunc('minute', timezone('UTC', "timestamp")) AS minute, count(*) AS errors
+  FROM history_docs WHERE level = 'ERROR' AND "timestamp" IS NOT NULL GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY errors DESC, minute) AS INT) AS rank, minute, errors
+FROM c ORDER BY errors DESC, minute LIMIT 20"""
+
+DAILY_LEVEL_COUNTS_SQL = """SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS log_date, level, count(*) AS records,
+       count(*) FILTER (WHERE level_num IN (1, 2)) AS errors_or_warnings,
+       count(*) FILTER (WHERE is_anomaly = -1) AS anomalies
+FROM history_docs WHERE "timestamp" IS NOT NULL GROUP BY 1, 2"""
+
+PID_ACTIVITY_SQL = """SELECT pid, count(*) AS records, count(*) FILTER (WHERE level = 'ERROR') AS errors,
+       count(*) FILTER (WHERE is_anomaly = -1) AS anomalies,
+       min(timezone('UTC', "timestamp")) AS first_ts, max(timezone('UTC', "timestamp")) AS last_ts
+FROM history_docs WHERE pid IS NOT NULL GROUP BY pid"""
+
+COMPONENT_LEVEL_COUNTS_SQL = """SELECT component, level, count(*) AS records,
+       count(*) FILTER (WHERE is_anomaly = -1) AS anomalies
+FROM history_docs WHERE component IS NOT NULL GROUP BY 1, 2"""
+
+ANOMALY_RATE_BY_COMPONENT_SQL = """SELECT component, scored, anomalies,
+       CASE WHEN scored > 0 THEN anomalies / scored END AS rate FROM (
+  SELECT component, count(*) FILTER (WHERE is_anomaly IN (-1, 1)) AS scored,
+         count(*) FILTER (WHERE is_anomaly = -1) AS anomalies
+  FROM history_docs WHERE component IS NOT NULL GROUP BY component)"""
+
+MESSAGE_LENGTH_BY_LEVEL_SQL = """SELECT level_num, count(*) AS records, min(msg_len) AS min_len, max(msg_len) AS max_len,
+       avg(msg_len) AS mean_len, CAST(quantile_disc(msg_len, 0.5) AS INT) AS median_len
+FROM history_docs WHERE msg_len IS NOT NULL AND level_num IS NOT NULL GROUP BY level_num"""
