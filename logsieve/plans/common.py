@@ -96,20 +96,26 @@ scored AS (
    AND s.f_pid = TRY_CAST(r.pid AS DOUBLE) AND s.f_msg_len = r.msg_len AND s.f_level_num = r.level_num)"""
 )
 
-# The enrich_logs records of the messages in ``__SOURCE__`` (topic columns):
-# CTEs ``parsed``, ``enriched`` and the scoring CTEs, ending in ``scored``.
-ENRICHED_MESSAGES_CTES_SQL = (
-    """parsed AS (SELECT topic_partition, msg_offset, publish_ts, """
+# The enrich_logs records of the rows of ``__SOURCE__`` (binary ``value``
+# plus the key columns ``__KEYS__``): CTEs ``parsed``, ``enriched`` and the
+# scoring CTEs, ending in ``scored`` (with ``label``).
+ENRICHED_LINES_CTES_SQL = (
+    """parsed AS (SELECT __KEYS__, """
     + HEADER_FIELDS_SQL
     + """ FROM (SELECT *, """
     + DECODED_LINE_SQL
     + """ AS line FROM __SOURCE__)),
-enriched AS (SELECT topic_partition, msg_offset, publish_ts, """
+enriched AS (SELECT __KEYS__, """
     + ENRICHED_FIELDS_SQL
     + """ FROM parsed),
 """
     + SCORED_RECORDS_CTES_SQL.replace("__RECORDS__", "enriched")
 )
 
+MESSAGE_KEYS_SQL = "topic_partition, msg_offset, publish_ts"
+
+# As above for the messages in ``__SOURCE__`` (topic columns).
+ENRICHED_MESSAGES_CTES_SQL = ENRICHED_LINES_CTES_SQL.replace("__KEYS__", MESSAGE_KEYS_SQL)
+
 # Characters stripped as surrounding whitespace, as a DuckDB string expression.
 UNICODE_WHITESPACE_SQL = "(" + " || ".join(f"chr({ord(c)})" for c in UNICODE_WHITESPACE) + ")"

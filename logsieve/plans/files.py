@@ -12,7 +12,7 @@ from logsieve.operators.history import loose_records
 from logsieve.operators.parse import clean_lines as clean
 from logsieve.operators.parse import parse_access_logs as parse_access
 from logsieve.operators.parse import parse_logs_loose as parse_loose
-from logsieve.plans.common import tables
+from logsieve.plans.common import UNICODE_WHITESPACE_SQL, tables
 from logsieve.schema import RECORD_FIELDS
 from logsieve.sources import fs
 from logsieve.sources.store import KeyedStore
@@ -97,3 +97,72 @@ def access_traffic_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def access_top_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     return acc.access_top_paths(parse_access(_access(spark, tables_dir)), k=10)
+
+
+# Reference SQL (DuckDB over the tables registered as views).
+
+CLEAN_LINES_SQL = f"""SELECT file_path, line_no, trim(log_line, {UNICODE_WHITESPACE_SQL}) AS line
+FROM log_file_lines WHERE trim(log_line, {UNICODE_WHITESPACE_SQL}) <> ''"""
+
+# The loose grammar in RE2 syntax; "." matches anything but LF there.
+_LOOSE_WS = r"[\t\n\x0B\f\r\x1C-\x1F \x{85}\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
+_LOOSE_RE = (
+    r"^(\p{Nd}+)" + _LOOSE_WS + r"(\p{Nd}+)" + _LOOSE_WS + r"(\p{Nd}+)" + _LOOSE_WS
+    + r"([\p{L}\p{N}_]+)" + _LOOSE_WS + r"(.+)"
+)
+
+PARSE_LOGS_LOOSE_SQL = f"""WITH l AS (SELECT file_path, line_no, regexp_replace(log_line, '\\r$', '') AS line FROM log_file_lines)
+SELECT file_path, line_no, regexp_extract(line, '{_LOOSE_RE}', 1) AS date,
+       regexp_extract(line, '{_LOOSE_RE}', 2) AS time, regexp_extract(line, '{_LOOSE_RE}', 3) AS pid,
+       regexp_extract(line, '{_LOOSE_RE}', 4) AS level, regexp_extract(line, '{_LOOSE_RE}', 5) AS message
+FROM l WHERE regexp_matches(line, '{_LOOSE_RE}')"""
+
+BULK_LOAD_LOG_FILES_SQL = f"""SELECT file_path, line_no, date, time, pid, level, CAST(NULL AS VARCHAR) AS component,
+       message, CAST(NULL AS INT) AS msg_len, CAST(NULL AS INT) AS level_num,
+       CAST(NULL AS TIMESTAMP) AS "timestamp", CAST(NULL AS INT) AS is_anomaly
+FROM ({PARSE_LOGS_LOOSE_SQL})"""
+
+LOG_TIMESTAMPS_YEAR_FIRST_SQL = f"""WITH p AS (
+  SELECT file_path, line_no, regexp_extract(log_line, '^([0-9]{{6}})', 1) AS date_text,
+         regexp_extract(log_line, '^[0-9]{{6}}[ \\t\\n\\x0B\\f\\r]+([0-9]{{6}})', 1) AS time_text
+  FROM log_file_lines WHERE starts_with(file_path, '/landing/legacy/'))
+SELECT file_path, line_no, date_text, time_text,
+  CASE WHEN regexp_full_match(date_text, '[0-9]{{6}}') AND regexp_full_match(time_text, '[0-9]{{6}}')
+        AND TRY_CAST(substr(time_text, 1, 2) AS INT) < 24 AND TRY_CAST(substr(time_text, 3, 2) AS INT) < 60
+        AND TRY_CAST(substr(time_text, 5, 2) AS INT) < 60
+   THEN try_strptime((CASE WHEN TRY_CAST(substr(date_text, 1, 2) AS INT) >= 69 THEN '19' ELSE '20' END)
+          || date_text || time_text, '%Y%m%d%H%M%S') - INTERVAL 330 MINUTE END AS event_ts
+FROM p"""
+
+PUBLISH_LOG_FILES_SQL = f"""SELECT file_path, line_no, encode(trim(log_line, {UNICODE_WHITESPACE_SQL})) AS value
+FROM log_file_lines WHERE trim(log_line, {UNICODE_WHITESPACE_SQL}) <> ''"""
+
+_ACCESS_RE = (
+    r'^([^ ]+) ([^ ]+) ([^ ]+) \[([0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4})\] '
+    r'"([^"]*)" ([0-9]{3}) ([0-9]+|-)$'
+)
+
+PARSE_ACCESS_LOGS_SQL = f"""WITH m AS (
+  SELECT file_path, line_no, regexp_extract(log_line, '{_ACCESS_RE}', ['host', 'ident', 'usr', 't', 'req', 'status', 'size']) AS g
+  FROM web_access_lines WHERE regexp_matches(log_line, '{_ACCESS_RE}')),
+t AS (SELECT *, timezone('UTC', try_strptime(g.t, '%d/%b/%Y:%H:%M:%S %z')) AS event_ts,
+             string_split(g.req, ' ') AS parts FROM m)
+SELECT file_path, line_no, g.host AS host, event_ts,
+       CASE WHEN len(parts) IN (2, 3) THEN parts[1] END AS method,
+       CASE WHEN len(parts) IN (2, 3) THEN parts[2] END AS path,
+       CASE WHEN len(parts) = 3 THEN parts[3] END AS protocol,
+       CAST(g.status AS INT) AS status, CASE WHEN g.size <> '-' THEN TRY_CAST(g.size AS BIGINT) END AS bytes
+FROM t WHERE event_ts IS NOT NULL"""
+
+INGEST_ACCESS_LOGS_SQL = f"""SELECT *, CAST(event_ts AS DATE) AS event_date FROM ({PARSE_ACCESS_LOGS_SQL})"""
+
+ACCESS_TRAFFIC_BY_HOUR_SQL = f"""SELECT date_trunc('hour', event_ts) AS hour, count(*) AS requests,
+       CAST(coalesce(sum(bytes), 0) AS BIGINT) AS bytes,
+       count(*) FILTER (WHERE status BETWEEN 400 AND 499) AS client_errors,
+       count(*) FILTER (WHERE status BETWEEN 500 AND 599) AS server_errors, count(DISTINCT host) AS hosts
+FROM ({PARSE_ACCESS_LOGS_SQL}) GROUP BY 1"""
+
+ACCESS_TOP_PATHS_SQL = f"""WITH c AS (SELECT path, count(*) AS requests, count(*) FILTER (WHERE status = 404) AS not_found
+           FROM ({PARSE_ACCESS_LOGS_SQL}) WHERE path IS NOT NULL GROUP BY path)
+SELECT CAST(row_number() OVER (ORDER BY requests DESC, path) AS INT) AS rank, path, requests, not_found
+FROM c ORDER BY requests DESC, path LIMIT 10"""

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from logsieve.config import fresh_dir
 from logsieve.operators.history import dedupe_history as dedupe
 from logsieve.operators.history import loose_records, unified_history as unify
-from logsieve.plans.common import history, stored_forest, tables
+from logsieve.plans.common import ENRICHED_MESSAGES_CTES_SQL, history, tables
+from logsieve.plans.files import PARSE_LOGS_LOOSE_SQL
 from logsieve.plans.streams import topic_pipeline_history
 from logsieve.schema import RECORD_FIELDS
 from logsieve.sources.store import SnapshotTable
@@ -31,3 +32,24 @@ def unified_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     loaded = loose_records(tables(spark, tables_dir, "log_file_lines"))
     loaded = loaded.select("file_path", "line_no", *RECORD_FIELDS)
     return unify(streamed.drop("log_date"), loaded).select(*UNIFIED_COLUMNS)
+
+
+# Reference SQL (DuckDB over the tables registered as views).
+
+DEDUPE_HISTORY_SQL = """SELECT min(doc_id) AS doc_id, count(*) AS copies FROM history_docs
+GROUP BY date, time, pid, level, component, message, msg_len, level_num, "timestamp", is_anomaly"""
+
+UNIFIED_HISTORY_SQL = (
+    "WITH RECURSIVE "
+    + ENRICHED_MESSAGES_CTES_SQL.replace(
+        "__SOURCE__", "(SELECT DISTINCT ON (topic_partition, msg_offset) * FROM log_messages)"
+    )
+    + f""",
+loose AS ({PARSE_LOGS_LOOSE_SQL})
+SELECT 'stream' AS origin, topic_partition, msg_offset, CAST(NULL AS VARCHAR) AS file_path,
+       CAST(NULL AS BIGINT) AS line_no, date, time, pid, level, component, message, msg_len, level_num,
+       "timestamp", label AS is_anomaly FROM scored
+UNION ALL
+SELECT 'file', NULL, NULL, file_path, line_no, date, time, pid, level, NULL, message, NULL, NULL, NULL, NULL
+FROM loose"""
+)

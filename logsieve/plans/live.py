@@ -42,3 +42,41 @@ def rebuild_tail_from_history(spark: SparkSession, tables_dir: str) -> DataFrame
     store = SnapshotTable(spark, fresh_dir(spark, "tail"))
     store.publish(rebuilt, version=0)
     return store.read()
+
+
+# Reference SQL (DuckDB over the tables registered as views). NaN tokens are
+# rewritten to null before DuckDB's strict JSON reader sees them.
+
+_TAIL_FIELDS_SQL = r"""WITH t AS (
+  SELECT position, regexp_replace(payload, ':\s*NaN\s*([,}])', ':null\1', 'g') AS p FROM live_tail),
+d AS (
+  SELECT position, json_extract_string(p, '$.date') AS date, json_extract_string(p, '$.time') AS time,
+         json_extract_string(p, '$.pid') AS pid, json_extract_string(p, '$.level') AS level,
+         json_extract_string(p, '$.component') AS component, json_extract_string(p, '$.message') AS message,
+         TRY_CAST(json_extract_string(p, '$.msg_len') AS DOUBLE) AS ml,
+         TRY_CAST(json_extract_string(p, '$.level_num') AS DOUBLE) AS ln,
+         TRY_CAST(json_extract_string(p, '$.is_anomaly') AS DOUBLE) AS ia,
+         json_extract_string(p, '$.timestamp') AS ts FROM t),
+decoded AS (
+  SELECT position, date, time, pid, level, component, message,
+         CASE WHEN ml = floor(ml) THEN CAST(ml AS INT) END AS msg_len,
+         CASE WHEN ln = floor(ln) THEN CAST(ln AS INT) END AS level_num,
+         CASE WHEN regexp_matches(ts, '(Z|[+-][0-9]{2}(:?[0-9]{2})?)$') THEN timezone('UTC', TRY_CAST(ts AS TIMESTAMPTZ))
+              ELSE TRY_CAST(ts AS TIMESTAMP) END AS "timestamp",
+         CASE WHEN ia = floor(ia) THEN CAST(ia AS INT) END AS is_anomaly
+  FROM d)"""
+
+DECODE_LIVE_TAIL_SQL = _TAIL_FIELDS_SQL + "\nSELECT * FROM decoded"
+
+RECENT_LOGS_SQL = _TAIL_FIELDS_SQL + "\nSELECT * FROM decoded WHERE position < 50"
+
+RECENT_ANOMALIES_SQL = _TAIL_FIELDS_SQL + "\nSELECT * FROM decoded WHERE position < 50 AND is_anomaly = -1"
+
+TAIL_STATS_SQL = _TAIL_FIELDS_SQL + """
+SELECT count(*) FILTER (WHERE is_anomaly = -1) AS anomaly,
+       count(*) - count(*) FILTER (WHERE is_anomaly = -1) AS normal FROM decoded"""
+
+REBUILD_TAIL_FROM_HISTORY_SQL = """SELECT CAST(row_number() OVER (ORDER BY doc_id DESC) - 1 AS INT) AS position, doc_id,
+       date, time, pid, level, component, message, msg_len, level_num,
+       timezone('UTC', "timestamp") AS "timestamp", is_anomaly
+FROM history_docs ORDER BY doc_id DESC LIMIT 1000"""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsieve.config import fresh_dir, prepare_session
-from logsieve.plans.common import stored_forest
+from logsieve.plans.common import DECODED_LINE_SQL, ENRICHED_MESSAGES_CTES_SQL, HEADER_FIELDS_SQL, stored_forest
 from logsieve.schema import RECORD_FIELDS
 from logsieve.sources.topic import read_topic_archive
 from logsieve.streaming.topic import MESSAGE_KEY, TopicPipeline
@@ -72,3 +72,44 @@ def stream_anomaly_by_pid(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_level_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_topic_pipeline(spark, tables_dir, ("levels",)).levels.read_or_empty()
+
+
+# Reference SQL (DuckDB over the tables registered as views): the final
+# tables of the streaming jobs, computed directly over the distinct messages.
+
+_DISTINCT_MESSAGES_SQL = "(SELECT DISTINCT ON (topic_partition, msg_offset) * FROM log_messages)"
+_SCORED_DISTINCT_SQL = "WITH RECURSIVE " + ENRICHED_MESSAGES_CTES_SQL.replace("__SOURCE__", _DISTINCT_MESSAGES_SQL)
+_RECORD_COLUMNS_SQL = """date, time, pid, level, component, message, msg_len, level_num, "timestamp\""""
+
+STREAM_TOPIC_TO_HISTORY_SQL = _SCORED_DISTINCT_SQL + f"""
+SELECT topic_partition, msg_offset, {_RECORD_COLUMNS_SQL}, label AS is_anomaly,
+       CAST("timestamp" AS DATE) AS log_date FROM scored"""
+
+_TAIL_SQL = _SCORED_DISTINCT_SQL + f""",
+tail AS (SELECT CAST(row_number() OVER (ORDER BY publish_ts DESC, topic_partition DESC, msg_offset DESC) - 1 AS INT)
+                  AS position, topic_partition, msg_offset, {_RECORD_COLUMNS_SQL}, label AS is_anomaly
+         FROM scored ORDER BY publish_ts DESC, topic_partition DESC, msg_offset DESC LIMIT 1000)"""
+
+STREAM_TOPIC_TO_TAIL_SQL = _TAIL_SQL + "\nSELECT * FROM tail"
+
+STREAM_TAIL_STATS_SQL = _TAIL_SQL + """
+SELECT count(*) FILTER (WHERE is_anomaly = -1) AS anomaly,
+       count(*) - count(*) FILTER (WHERE is_anomaly = -1) AS normal FROM tail"""
+
+ANOMALY_ALERTS_SQL = _SCORED_DISTINCT_SQL + """
+SELECT topic_partition, msg_offset, pid, level, component, message, "timestamp",
+       timezone('UTC', publish_ts) AS publish_ts FROM scored WHERE label = -1"""
+
+STREAM_LOG_TRENDS_SQL = _SCORED_DISTINCT_SQL + """
+SELECT date_trunc('hour', "timestamp") AS bucket_start, count(*) AS logs,
+       count(*) FILTER (WHERE level_num = 2) AS errors, count(*) FILTER (WHERE label = -1) AS anomalies
+FROM scored WHERE "timestamp" IS NOT NULL GROUP BY 1"""
+
+STREAM_ANOMALY_BY_PID_SQL = _SCORED_DISTINCT_SQL + """,
+c AS (SELECT pid, count(*) AS n FROM scored WHERE label = -1 GROUP BY pid)
+SELECT CAST(row_number() OVER (ORDER BY n DESC, pid) AS INT) AS "Rank", pid AS "PID", n AS "Count"
+FROM c ORDER BY n DESC, pid LIMIT 10"""
+
+STREAM_LEVEL_COUNTS_SQL = f"""WITH p AS (SELECT {HEADER_FIELDS_SQL}
+           FROM (SELECT {DECODED_LINE_SQL} AS line FROM {_DISTINCT_MESSAGES_SQL}))
+SELECT level, count(*) AS messages FROM p GROUP BY level"""

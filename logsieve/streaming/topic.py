@@ -36,7 +36,13 @@ from logsieve.schema import RECORD_FIELDS
 from logsieve.sources.store import KeyedStore, SnapshotTable, batch_ingest
 
 MESSAGE_KEY = ["topic_partition", "msg_offset"]
-ARRIVAL_ORDER = [F.desc("publish_ts"), F.desc("topic_partition"), F.desc("msg_offset")]
+
+
+def arrival_order() -> list:
+    """Newest first: publish time, then topic partition, then offset."""
+    return [F.desc("publish_ts"), F.desc("topic_partition"), F.desc("msg_offset")]
+
+
 SINKS = ("history", "tail", "alerts", "trends", "pids", "levels")
 
 TREND_SCHEMA = T.StructType([
@@ -115,7 +121,7 @@ class TopicPipeline:
         if previous is not None:
             kept = previous.select(*cols).join(candidates.select(*MESSAGE_KEY), MESSAGE_KEY, "left_anti")
             candidates = candidates.unionByName(kept)
-        tail = newest_records(candidates, ARRIVAL_ORDER, self.tail_capacity)
+        tail = newest_records(candidates, arrival_order(), self.tail_capacity)
         self.tail.publish(tail.select("position", *cols), batch_id)
         stats = tail_stats(self.tail.read(batch_id), self.label)
         self.tail_stats.publish(stats, batch_id)
