@@ -91,24 +91,33 @@ def _pack_forest(rows: pd.DataFrame) -> dict:
     }
 
 
-def forest_scores(packed: dict, x: np.ndarray) -> np.ndarray:
-    """Anomaly score of each row of ``x`` (n x 3); NaN where a feature is missing."""
-    n = x.shape[0]
-    roots = packed["roots"]
-    idx = np.broadcast_to(roots, (n, roots.shape[0])).copy()
-    xs = np.nan_to_num(x, nan=0.0)
-    for _ in range(packed["steps"]):
-        f = packed["feat"][idx]
-        internal = f >= 0
-        if not internal.any():
-            break
-        values = np.take_along_axis(xs, np.where(internal, f, 0).astype(np.int64), axis=1)
-        nxt = np.where(values < packed["split"][idx], packed["left"][idx], packed["right"][idx])
-        idx = np.where(internal & (nxt >= 0), nxt, idx)
-    mean_h = packed["leaf_h"][idx].mean(axis=1)
-    scores = np.power(2.0, -mean_h / packed["norm"])
-    scores[np.isnan(x).any(axis=1)] = np.nan
-    return scores
+def _forest_walker():
+    """The scoring walk as a closure, so that Spark ships it to Python workers
+    by value and executors need only NumPy, not this package."""
+
+    def walk(packed: dict, x: np.ndarray) -> np.ndarray:
+        """Anomaly score of each row of ``x`` (n x 3); NaN where a feature is missing."""
+        n = x.shape[0]
+        roots = packed["roots"]
+        idx = np.broadcast_to(roots, (n, roots.shape[0])).copy()
+        xs = np.nan_to_num(x, nan=0.0)
+        for _ in range(packed["steps"]):
+            f = packed["feat"][idx]
+            internal = f >= 0
+            if not internal.any():
+                break
+            values = np.take_along_axis(xs, np.where(internal, f, 0).astype(np.int64), axis=1)
+            nxt = np.where(values < packed["split"][idx], packed["left"][idx], packed["right"][idx])
+            idx = np.where(internal & (nxt >= 0), nxt, idx)
+        mean_h = packed["leaf_h"][idx].mean(axis=1)
+        scores = np.power(2.0, -mean_h / packed["norm"])
+        scores[np.isnan(x).any(axis=1)] = np.nan
+        return scores
+
+    return walk
+
+
+forest_scores = _forest_walker()
 
 
 class ForestModel:
@@ -147,12 +156,14 @@ def label_from_score(score: Column, cutoff: Column) -> Column:
 
 
 def _score_udf(broadcast):
+    walk = _forest_walker()
+
     @F.pandas_udf(T.DoubleType())
     def score(pid: pd.Series, msg_len: pd.Series, level_num: pd.Series) -> pd.Series:
         x = np.column_stack(
             [s.astype("float64").to_numpy(na_value=np.nan) for s in (pid, msg_len, level_num)]
         )
-        return pd.Series(forest_scores(broadcast.value, x))
+        return pd.Series(walk(broadcast.value, x))
 
     return score
 
