@@ -56,11 +56,21 @@ class SnapshotTable:
 
     def read_or_empty(self, version: int | None = None) -> DataFrame:
         df = self.read(version)
-        if df is None:
-            if self.schema is None:
-                raise ValueError(f"no snapshot under {self.root}")
-            return self.spark.createDataFrame([], self.schema)
-        return df
+        return self.empty() if df is None else df
+
+    def read_before(self, version: int) -> DataFrame | None:
+        """The newest complete version older than ``version`` (None when there is none).
+
+        A micro-batch builds on this, so replaying batch ``n`` rebuilds
+        version ``n`` from the same input.
+        """
+        previous = self.latest(before=version)
+        return None if previous is None else self.read(previous)
+
+    def empty(self) -> DataFrame:
+        if self.schema is None:
+            raise ValueError(f"no snapshot under {self.root}")
+        return self.spark.createDataFrame([], self.schema)
 
     def publish(self, df: DataFrame, version: int, partitions: int | None = 1) -> None:
         out = df.coalesce(partitions) if partitions else df

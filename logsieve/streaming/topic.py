@@ -116,7 +116,7 @@ class TopicPipeline:
 
     def _update_tail(self, fresh: DataFrame, batch_id: int) -> None:
         cols = [*MESSAGE_KEY, *RECORD_FIELDS, "publish_ts"]
-        previous = self.tail.read(self.tail.latest(before=batch_id))
+        previous = self.tail.read_before(batch_id)
         candidates = fresh.select(*cols)
         if previous is not None:
             kept = previous.select(*cols).join(candidates.select(*MESSAGE_KEY), MESSAGE_KEY, "left_anti")
@@ -128,7 +128,9 @@ class TopicPipeline:
 
     def _merge_counts(self, table: SnapshotTable, batch_counts: DataFrame, keys: list[str],
                       batch_id: int) -> DataFrame:
-        previous = table.read_or_empty(table.latest(before=batch_id))
+        previous = table.read_before(batch_id)
+        if previous is None:
+            previous = table.empty()
         values = [c for c in batch_counts.columns if c not in keys]
         merged = previous.unionByName(batch_counts).groupBy(*keys).agg(
             *[F.sum(c).cast("long").alias(c) for c in values]
