@@ -78,40 +78,83 @@ def _pack_forest(rows: pd.DataFrame) -> dict:
     roots = np.array([key[(t, 0)] for t in tree_ids], dtype=np.int32)
     root_size = float(max(sizes[roots]))
     cutoffs = rows["cutoff"].dropna().unique()
+    levels = int(rows["depth"].max())
+    full_feat, full_split, full_h = _complete_trees(roots, feat, split, left, right, leaf_h, levels)
     return {
-        "feat": feat,
-        "split": split,
-        "left": left,
-        "right": right,
-        "leaf_h": leaf_h,
-        "roots": roots,
+        "levels": levels,
+        "full_feat": full_feat,
+        "full_split": full_split,
+        "full_h": full_h,
         "norm": average_path_length(root_size),
-        "steps": int(rows["depth"].max()) + 1,
         "cutoff": float(cutoffs[0]) if len(cutoffs) else None,
     }
 
 
+def _complete_trees(roots, feat, split, left, right, leaf_h, levels):
+    """Each tree as a complete binary tree of ``levels`` levels.
+
+    Slot ``i`` has children ``2i+1`` (value < split) and ``2i+2``. A leaf
+    above the bottom becomes a chain of pass-through slots (split -inf, so
+    every value goes right) ending in its path length; a missing child ends
+    the walk at its parent, whose path length fills the missing side; a
+    missing split sends every value right.
+    """
+    inner = (1 << levels) - 1
+    n_trees = len(roots)
+    full_feat = np.zeros((n_trees, max(inner, 1)), dtype=np.int8)
+    full_split = np.full((n_trees, max(inner, 1)), -np.inf)
+    full_h = np.zeros((n_trees, 1 << levels))
+
+    def fill(t, slot, node, h_here):
+        """Fill ``slot`` (and its subtree) for ``node`` (-1: pass ``h_here`` down)."""
+        if slot >= inner:
+            full_h[t, slot - inner] = h_here if node < 0 or feat[node] >= 0 else leaf_h[node]
+            return
+        if node < 0 or feat[node] < 0:
+            h = h_here if node < 0 else leaf_h[node]
+            full_split[t, slot] = -np.inf
+            fill(t, 2 * slot + 1, -1, h)
+            fill(t, 2 * slot + 2, -1, h)
+            return
+        full_feat[t, slot] = feat[node]
+        full_split[t, slot] = -np.inf if np.isnan(split[node]) else split[node]
+        own = leaf_h[node]
+        fill(t, 2 * slot + 1, left[node], own)
+        fill(t, 2 * slot + 2, right[node], own)
+
+    for t, root in enumerate(roots):
+        fill(t, 0, int(root), leaf_h[root])
+    return full_feat, full_split, full_h
+
+
 def _forest_walker():
     """The scoring walk as a closure, so that Spark ships it to Python workers
     by value and executors need only NumPy, not this package."""
 
     def walk(packed: dict, x: np.ndarray) -> np.ndarray:
-        """Anomaly score of each row of ``x`` (n x 3); NaN where a feature is missing."""
-        n = x.shape[0]
-        roots = packed["roots"]
-        idx = np.broadcast_to(roots, (n, roots.shape[0])).copy()
-        xs = np.nan_to_num(x, nan=0.0)
-        for _ in range(packed["steps"]):
-            f = packed["feat"][idx]
-            internal = f >= 0
-            if not internal.any():
-                break
-            values = np.take_along_axis(xs, np.where(internal, f, 0).astype(np.int64), axis=1)
-            nxt = np.where(values < packed["split"][idx], packed["left"][idx], packed["right"][idx])
-            idx = np.where(internal & (nxt >= 0), nxt, idx)
-        mean_h = packed["leaf_h"][idx].mean(axis=1)
-        scores = np.power(2.0, -mean_h / packed["norm"])
-        scores[np.isnan(x).any(axis=1)] = np.nan
+        """Anomaly score of each row of ``x`` (n x 3); NaN where a feature is missing.
+
+        Rows with equal features are scored once. All trees are walked
+        together over complete-tree arrays: one gather of the feature, one
+        of the split and one of the row's value per level.
+        """
+        scores = np.full(x.shape[0], np.nan)
+        valid = ~np.isnan(x).any(axis=1)
+        if not valid.any():
+            return scores
+        uniq, inverse = np.unique(x[valid], axis=0, return_inverse=True)
+        feat, split, full_h = packed["full_feat"], packed["full_split"], packed["full_h"]
+        n_trees, width = feat.shape
+        offsets = (np.arange(n_trees, dtype=np.int64) * width)[None, :]
+        flat_feat, flat_split = feat.ravel(), split.ravel()
+        idx = np.zeros((uniq.shape[0], n_trees), dtype=np.int64)
+        for _ in range(packed["levels"]):
+            flat = idx + offsets
+            values = np.take_along_axis(uniq, flat_feat[flat].astype(np.int64), axis=1)
+            idx = 2 * idx + 1 + (values >= flat_split[flat])
+        leaf = idx - width if packed["levels"] else idx
+        h = np.take_along_axis(full_h, leaf.T, axis=1).T
+        scores[valid] = np.power(2.0, -h.mean(axis=1) / packed["norm"])[inverse.ravel()]
         return scores
 
     return walk
@@ -132,10 +175,10 @@ class ForestModel:
     @classmethod
     def from_table(cls, spark: SparkSession, nodes: DataFrame) -> "ForestModel":
         """Load a node table once on the driver; its size is checked before collecting."""
-        n = nodes.count()
-        if n > MAX_FOREST_NODES:
-            raise ValueError(f"forest has {n} nodes, more than the {MAX_FOREST_NODES} allowed")
-        pdf = nodes.select(*[f.name for f in FOREST_SCHEMA.fields]).toPandas()
+        cols = [f.name for f in FOREST_SCHEMA.fields]
+        pdf = nodes.select(*cols).limit(MAX_FOREST_NODES + 1).toPandas()
+        if len(pdf) > MAX_FOREST_NODES:
+            raise ValueError(f"the forest has more than the {MAX_FOREST_NODES} nodes allowed")
         return cls(spark, _pack_forest(pdf))
 
     @classmethod
