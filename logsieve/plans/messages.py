@@ -10,6 +10,7 @@ from logsieve.config import fresh_dir
 from logsieve.operators import quality
 from logsieve.operators.enrich import enrich_logs as enrich
 from logsieve.operators.parse import decode_messages as decode
+from logsieve.operators.partitioning import spread_narrow
 from logsieve.operators.parse import parse_logs as parse
 from logsieve.plans.common import (
     DECODED_LINE_SQL,
@@ -42,7 +43,7 @@ def parse_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def enrich_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = stored_forest(spark, tables_dir)
-    records = enrich(parse(decode(_messages(spark, tables_dir))), model)
+    records = enrich(parse(decode(spread_narrow(_messages(spark, tables_dir)))), model)
     return records.select(*MESSAGE_KEY, *RECORD_FIELDS)
 
 
@@ -77,8 +78,8 @@ def _pids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_unique_pids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """HyperLogLog++ estimate (1% relative standard deviation) of distinct pids."""
-    return _pids(spark, tables_dir).agg(F.approx_count_distinct("pid", 0.01).cast("long").alias("estimate"))
+    """HyperLogLog++ estimate (1.5% relative standard deviation) of distinct pids."""
+    return _pids(spark, tables_dir).agg(F.approx_count_distinct("pid", 0.015).cast("long").alias("estimate"))
 
 
 def approx_top_pids(spark: SparkSession, tables_dir: str) -> DataFrame:

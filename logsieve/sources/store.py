@@ -132,9 +132,13 @@ class KeyedStore:
         """Write (or rewrite) this ingest's rows; other ingests are untouched."""
         out = rows.withColumn("ingest", F.lit(ingest))
         parts = ["ingest"] + ([self.date_col] if self.date_col else [])
-        # Sorting inside each task (no repartition by date, which would put a
-        # busy day in one task) keeps one open file per task and makes the
-        # key columns' Parquet statistics selective.
+        if self.date_col:
+            # Rebalance by date: adaptive execution merges small dates into
+            # one task and splits a busy date over several, so each batch
+            # writes few files per date without one task holding a hot day.
+            out = out.hint("rebalance", self.date_col)
+        # Sorting inside each task keeps one open file per task and makes
+        # the key columns' Parquet statistics selective.
         sort_cols = [c for c in [self.date_col, *self.keys] if c and c in out.columns]
         out = out.sortWithinPartitions(*sort_cols)
         (

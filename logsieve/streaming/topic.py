@@ -90,9 +90,12 @@ class TopicPipeline:
 
     def process_batch(self, messages: DataFrame, batch_id: int) -> None:
         ingest = batch_ingest(self.run, batch_id)
-        records = enrich_messages(messages, self.model)
         ledger = self.history if "history" in self.sinks else self.ledger
-        fresh = ledger.unseen(records, ingest).persist()
+        # Drop redelivered messages first (a shuffle on the message key, which
+        # also spreads the batch over the cluster), so only new messages are
+        # parsed and scored.
+        new_messages = ledger.unseen(messages.select(*MESSAGE_KEY, "publish_ts", "value"), ingest)
+        fresh = enrich_messages(new_messages, self.model).persist()
         try:
             if "history" in self.sinks:
                 self.history.write_batch(fresh.drop("publish_ts"), ingest)
