@@ -220,7 +220,7 @@ def metric_points(logs: DataFrame, targets: Iterable[str], start, end, filters=(
 def metric_points_reparsed(logs: DataFrame, targets: Iterable[str], start, end, filters=(),
                            id_col: str = "doc_id") -> DataFrame:
     """As :func:`metric_points`, with event time recomputed from date and time."""
-    reparsed = log_timestamps(logs).drop("log_date")
+    reparsed = log_timestamps(event_time_prefilter(logs, start, end)).drop("log_date")
     return metric_points(reparsed, targets, start, end, filters, id_col, ts_col="event_ts")
 
 
@@ -255,9 +255,27 @@ def matching_count(logs: DataFrame, start, end, filters=()) -> DataFrame:
 # ------------------------------------------------------------- annotations
 
 
+def event_time_prefilter(logs: DataFrame, start, end) -> DataFrame:
+    """Rows that may have a recomputed event time in ``[start, end]``.
+
+    Wherever the stored timestamp is set it equals the time recomputed from
+    ``date`` and ``time``, so rows whose stored timestamp lies outside the
+    range cannot match; rows without one (bulk loads) are kept for the exact
+    check. The predicate reaches the Parquet scan and, on the history store,
+    prunes ``log_date`` partitions while keeping the NULL-date partition.
+    """
+    lo, hi = _bound(start), _bound(end)
+    cond = F.col("timestamp").between(lo, hi) | F.col("timestamp").isNull()
+    if "log_date" in logs.columns:
+        cond = cond & (F.col("log_date").between(timefmt.utc_date(lo), timefmt.utc_date(hi))
+                       | F.col("log_date").isNull())
+    return logs.where(cond)
+
+
 def error_annotations(logs: DataFrame, name: str, start, end, id_col: str = "doc_id") -> DataFrame:
     """ERROR records whose recomputed event time lies in the inclusive range."""
-    recs = log_timestamps(logs.where(F.col("level") == F.lit("ERROR")))
+    errors = event_time_prefilter(logs, start, end).where(F.col("level") == F.lit("ERROR"))
+    recs = log_timestamps(errors)
     hits = recs.where(F.col("event_ts").between(_bound(start), _bound(end)))
     return hits.select(
         F.col(id_col),

@@ -312,7 +312,10 @@ def train_isolation_forest(
         raise ValueError("no scoreable training rows")
     k = min(sample_size, n)
     fraction = min(1.0, pool_rows / n)
+    # The pool is a seeded hash sample of about pool_rows rows (all rows when
+    # fewer); it is small and bounded, so it is cached for the steps below.
     pool = feats.where(_unit_hash(F.col("_id"), F.lit(seed)) < F.lit(fraction)) if fraction < 1.0 else feats
+    pool = pool.persist()
 
     def draw(threshold: float) -> DataFrame:
         per_tree = F.transform(
@@ -328,8 +331,9 @@ def train_isolation_forest(
         rank = F.row_number().over(Window.partitionBy("tree").orderBy("_key", "_id"))
         return cand.withColumn("_rank", rank).where(F.col("_rank") <= k).drop("_rank")
 
-    pool_n = pool.count() if fraction < 1.0 else n
+    pool_n = pool.count()
     if pool_n < k:
+        pool.unpersist()
         pool, pool_n = feats, n
     threshold = min(1.0, 8.0 * k / pool_n + 1e-9)
     sample = draw(threshold)
@@ -343,8 +347,11 @@ def train_isolation_forest(
     node_rows = grown.toPandas()
     node_rows["cutoff"] = np.nan
     model = ForestModel(spark, _pack_forest(node_rows))
-    scored = feats.select(model.score(F.col("_f_pid"), F.col("_f_msg_len"), F.col("_f_level_num")).alias("score"))
+    # The cut-off comes from the pool's scores: a uniform sample of the
+    # training rows (all of them when there are at most pool_rows).
+    scored = pool.select(model.score(F.col("_f_pid"), F.col("_f_msg_len"), F.col("_f_level_num")).alias("score"))
     node_rows["cutoff"] = _choose_cutoff(scored, contamination)
+    pool.unpersist()
     node_rows = node_rows.sort_values(["tree", "node"]).reset_index(drop=True)
     return spark.createDataFrame(_node_tuples(node_rows), FOREST_SCHEMA)
 
