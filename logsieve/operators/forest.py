@@ -335,16 +335,19 @@ def train_isolation_forest(
     if pool_n < k:
         pool.unpersist()
         pool, pool_n = feats, n
+    def grow(threshold: float) -> pd.DataFrame:
+        grown = draw(threshold).groupBy("tree").applyInPandas(_tree_grower(seed, max_depth), _grow_schema())
+        # The grown forest is bounded by n_trees * (2 ** (max_depth + 1) - 1) rows.
+        return grown.toPandas()
+
+    # Each tree keeps pool rows under a per-tree hash threshold that leaves
+    # about 8k candidates for its k-row sample; in the rare case a tree gets
+    # fewer than k, the draw is repeated with every pool row a candidate.
     threshold = min(1.0, 8.0 * k / pool_n + 1e-9)
-    sample = draw(threshold)
-    if threshold < 1.0:
-        sizes = sample.groupBy("tree").count().agg(F.min("count"), F.count("*")).first()
-        if sizes[1] < n_trees or sizes[0] < k:
-            sample = draw(1.0)
-
-    grown = sample.groupBy("tree").applyInPandas(_tree_grower(seed, max_depth), _grow_schema())
-    # The grown forest is bounded by n_trees * (2 ** (max_depth + 1) - 1) rows.
-    node_rows = grown.toPandas()
+    node_rows = grow(threshold)
+    roots = node_rows[node_rows["node"] == 0]
+    if threshold < 1.0 and (len(roots) < n_trees or roots["node_size"].min() < k):
+        node_rows = grow(1.0)
     node_rows["cutoff"] = np.nan
     model = ForestModel(spark, _pack_forest(node_rows))
     # The cut-off comes from the pool's scores: a uniform sample of the
