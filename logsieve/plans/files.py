@@ -15,6 +15,7 @@ from logsieve.operators.parse import parse_logs_loose as parse_loose
 from logsieve.plans.common import UNICODE_WHITESPACE_SQL, tables
 from logsieve.schema import RECORD_FIELDS
 from logsieve.sources import fs
+from logsieve.sources.files import read_log_files
 from logsieve.sources.store import KeyedStore
 from logsieve.sources.tables import table_path
 from logsieve.sources.topic import ArchiveSink
@@ -52,13 +53,33 @@ def log_timestamps_year_first(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+def load_lines_into_history(lines: DataFrame, store: KeyedStore, ingest: str) -> None:
+    """Append the loose records of a line table to a history store as one ingest.
+
+    Loading the same lines again under a new ingest appends them again; the
+    load does not de-duplicate.
+    """
+    records = loose_records(lines).select(*LINE_KEY, *RECORD_FIELDS)
+    store.write_batch(records.withColumn("log_date", timefmt.utc_date(F.col("timestamp"))), ingest)
+
+
+def load_files_into_history(spark: SparkSession, paths: list[str], history_root: str, ingest: str) -> None:
+    """Backfill a history store from log files (missing paths are an error)."""
+    store = KeyedStore(spark, history_root, keys=LINE_KEY)
+    load_lines_into_history(read_log_files(spark, paths), store, ingest)
+
+
+def publish_files(spark: SparkSession, paths: list[str], sink) -> None:
+    """Send every non-blank stripped line of the files to a topic sink."""
+    lines = clean(read_log_files(spark, paths))
+    sink.write(lines.select(*LINE_KEY, text.encode_utf8(F.col("line")).alias("value")))
+
+
 def bulk_load_log_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append loosely parsed records to a history store, then read what was stored."""
     fs.require(spark, [table_path(tables_dir, "log_file_lines")])
-    records = loose_records(_lines(spark, tables_dir)).select(*LINE_KEY, *RECORD_FIELDS)
     store = KeyedStore(spark, fresh_dir(spark, "history"), keys=LINE_KEY)
-    out = records.withColumn("log_date", timefmt.utc_date(F.col("timestamp")))
-    store.write_batch(out, "load-000000000000")
+    load_lines_into_history(_lines(spark, tables_dir), store, "load-000000000000")
     return store.read().select(*LINE_KEY, *RECORD_FIELDS)
 
 

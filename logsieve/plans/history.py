@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from logsieve.config import fresh_dir
 from logsieve.operators.history import dedupe_history as dedupe
-from logsieve.operators.history import loose_records, unified_history as unify
 from logsieve.plans.common import ENRICHED_MESSAGES_CTES_SQL, history, tables
 from logsieve.plans.files import PARSE_LOGS_LOOSE_SQL
-from logsieve.plans.streams import topic_pipeline_history
+from logsieve.plans.files import load_lines_into_history
+from logsieve.plans.streams import run_topic_pipeline
 from logsieve.schema import RECORD_FIELDS
 from logsieve.sources.store import SnapshotTable
 
@@ -27,11 +27,13 @@ def dedupe_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unified_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Streamed records (the topic ingest's history) and bulk-loaded file records together."""
-    streamed = topic_pipeline_history(spark, tables_dir)
-    loaded = loose_records(tables(spark, tables_dir, "log_file_lines"))
-    loaded = loaded.select("file_path", "line_no", *RECORD_FIELDS)
-    return unify(streamed.drop("log_date"), loaded).select(*UNIFIED_COLUMNS)
+    """Streamed records (the topic ingest) and bulk-loaded file records in one
+    history store, read back as the dashboard sees it."""
+    pipeline = run_topic_pipeline(spark, tables_dir, ("history",))
+    load_lines_into_history(tables(spark, tables_dir, "log_file_lines"), pipeline.history, "load-000000000000")
+    stored = pipeline.history.read()
+    origin = F.when(F.col("ingest").startswith("load-"), F.lit("file")).otherwise(F.lit("stream"))
+    return stored.withColumn("origin", origin).select(*UNIFIED_COLUMNS)
 
 
 # Reference SQL (DuckDB over the tables registered as views).

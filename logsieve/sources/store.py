@@ -89,9 +89,11 @@ class KeyedStore:
         return any(n.startswith("ingest=") for n in fs.list_dirs(self.spark, self.root))
 
     def read(self) -> DataFrame | None:
+        """All stored rows; batches of different shapes (streamed messages,
+        bulk-loaded file lines) are merged by column name."""
         if not self.exists():
             return None
-        return self.spark.read.option("basePath", self.root).parquet(self.root)
+        return self.spark.read.option("basePath", self.root).option("mergeSchema", "true").parquet(self.root)
 
     def unseen(self, batch: DataFrame, ingest: str) -> DataFrame:
         """Rows of ``batch`` whose key no other ingest has stored, one per key.

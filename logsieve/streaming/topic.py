@@ -9,7 +9,9 @@ enabled sink:
 * ``alerts``   - one row per anomalous message;
 * ``trends``   - hourly counts by event time, kept as a snapshot table;
 * ``pids``     - anomalous message counts per pid and the current top ten;
-* ``levels``   - running message counts per level.
+* ``levels``   - running message counts per level;
+* ``quarantine`` - messages whose header cannot be used, with the first rule
+  each breaks (they still flow to history unchanged).
 
 All writes are idempotent per batch id, so the at-least-once replay of
 ``foreachBatch`` after a failure leaves every table unchanged. State lives in
@@ -32,6 +34,7 @@ from logsieve.operators.dashboard import ANOMALY, ranked
 from logsieve.operators.enrich import enrich_logs
 from logsieve.operators.live import TAIL_CAPACITY, newest_records, tail_stats
 from logsieve.operators.parse import decode_messages, parse_logs
+from logsieve.operators.quality import rejection_reason
 from logsieve.schema import RECORD_FIELDS
 from logsieve.sources.store import KeyedStore, SnapshotTable, batch_ingest
 
@@ -43,7 +46,7 @@ def arrival_order() -> list:
     return [F.desc("publish_ts"), F.desc("topic_partition"), F.desc("msg_offset")]
 
 
-SINKS = ("history", "tail", "alerts", "trends", "pids", "levels")
+SINKS = ("history", "tail", "alerts", "trends", "pids", "levels", "quarantine")
 
 TREND_SCHEMA = T.StructType([
     T.StructField("bucket_start", T.TimestampType()),
@@ -56,11 +59,15 @@ LEVEL_COUNT_SCHEMA = T.StructType([T.StructField("level", T.StringType()), T.Str
 
 
 def enrich_messages(messages: DataFrame, model) -> DataFrame:
-    """Messages as stored history records: keys, the ten fields, publish time, log_date."""
+    """Messages as stored history records: keys, the ten fields, publish time,
+    log_date, and ``reason`` (the first validation rule the message breaks,
+    NULL when it is usable) with the decoded ``log_line`` for the quarantine."""
     records = enrich_logs(parse_logs(decode_messages(messages)), model)
     return records.select(
         *MESSAGE_KEY, *RECORD_FIELDS, "publish_ts",
         timefmt.utc_date(F.col("timestamp")).alias("log_date"),
+        rejection_reason(F.col("value"), F.col("log_line")).alias("reason"),
+        "log_line",
     )
 
 
@@ -79,6 +86,7 @@ class TopicPipeline:
         self.history = KeyedStore(spark, f"{self.root}/history")
         self.ledger = KeyedStore(spark, f"{self.root}/ledger", date_col=None)
         self.alerts = KeyedStore(spark, f"{self.root}/alerts", date_col=None)
+        self.quarantine = KeyedStore(spark, f"{self.root}/quarantine", date_col=None)
         self.tail = SnapshotTable(spark, f"{self.root}/tail")
         self.tail_stats = SnapshotTable(spark, f"{self.root}/tail_stats")
         self.trends = SnapshotTable(spark, f"{self.root}/trends", TREND_SCHEMA)
@@ -98,7 +106,7 @@ class TopicPipeline:
         fresh = enrich_messages(new_messages, self.model).persist()
         try:
             if "history" in self.sinks:
-                self.history.write_batch(fresh.drop("publish_ts"), ingest)
+                self.history.write_batch(fresh.drop("publish_ts", "reason", "log_line"), ingest)
             else:
                 self.ledger.write_batch(fresh.select(*MESSAGE_KEY), ingest)
             if "tail" in self.sinks:
@@ -114,6 +122,9 @@ class TopicPipeline:
                 self._update_pids(fresh, batch_id)
             if "levels" in self.sinks:
                 self._update_levels(fresh, batch_id)
+            if "quarantine" in self.sinks:
+                rejected = fresh.where(F.col("reason").isNotNull()).select(*MESSAGE_KEY, "reason", "log_line")
+                self.quarantine.write_batch(rejected, ingest)
         finally:
             fresh.unpersist()
 

@@ -162,3 +162,16 @@ def test_restart_resumes_from_checkpoint(spark, scratch):
     assert _rows(second.history_table(), COLS) == _rows(_expected_history(spark, rows), COLS)
     ranking = second.pid_ranking.read().orderBy("Rank").collect()
     assert [r["Rank"] for r in ranking] == list(range(1, len(ranking) + 1))
+
+
+def test_quarantine_sink_matches_batch_check(spark, scratch):
+    from logsieve.operators.quality import quarantine_unparsable
+
+    rows = _messages()
+    rows = rows + [(99, 0, "logs", BASE, None), (100, 0, "logs", BASE, b"   ")]
+    pipeline = _run(spark, rows, [list(range(len(rows)))], scratch, sinks=("history", "quarantine"))
+    got = _rows(pipeline.quarantine.read(), ["topic_partition", "msg_offset", "reason"])
+    want = _rows(quarantine_unparsable(spark.createDataFrame(rows, TOPIC_SCHEMA)),
+                 ["topic_partition", "msg_offset", "reason"])
+    assert got == want and len(got) >= 3
+    assert pipeline.history_table().count() == len(rows)
