@@ -17,13 +17,16 @@ from logsieve.schema import RECORD_FIELDS
 from logsieve.sources.topic import read_topic_archive
 from logsieve.streaming.topic import MESSAGE_KEY, TopicPipeline
 
+# The topic the storage nodes publish their log lines to.
+LOG_TOPIC = "chunkstore-logs"
+
 
 def run_topic_pipeline(spark: SparkSession, tables_dir: str, sinks: tuple[str, ...]) -> TopicPipeline:
     prepare_session(spark)
     model = stored_forest(spark, tables_dir)
     root = fresh_dir(spark, "topic-ingest")
     pipeline = TopicPipeline(spark, model, root, sinks=sinks)
-    stream = read_topic_archive(spark, tables_dir, streaming=True, glob="log_messages.parquet")
+    stream = read_topic_archive(spark, tables_dir, streaming=True, glob="log_messages.parquet", topic=LOG_TOPIC)
     pipeline.run_available(stream, f"{root}/_checkpoint")
     return pipeline
 

@@ -46,16 +46,21 @@ def read_kafka(spark: SparkSession, servers: str, topic: str, starting_offsets:
 
 
 def read_topic_archive(spark: SparkSession, path: str, streaming: bool = False, glob: str | None = None,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Messages stored as Parquet with the topic layout (a file or a folder)."""
+                       max_files_per_trigger: int | None = None, topic: str | None = None) -> DataFrame:
+    """Messages stored as Parquet with the topic layout (a file or a folder),
+    optionally only those of one topic."""
     if not streaming:
-        return spark.read.schema(TOPIC_SCHEMA).parquet(path).select(*TOPIC_COLUMNS)
-    reader = spark.readStream.schema(TOPIC_SCHEMA).format("parquet")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(path).select(*TOPIC_COLUMNS)
+        df = spark.read.schema(TOPIC_SCHEMA).parquet(path)
+    else:
+        reader = spark.readStream.schema(TOPIC_SCHEMA).format("parquet")
+        if glob:
+            reader = reader.option("pathGlobFilter", glob)
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        df = reader.load(path)
+    if topic is not None:
+        df = df.where(F.col("topic") == F.lit(topic))
+    return df.select(*TOPIC_COLUMNS)
 
 
 class KafkaSink:
