@@ -239,7 +239,9 @@ def metric_series(logs: DataFrame, targets: Sequence[str], start, end, filters=(
     wanted = spark.createDataFrame(
         [(i + 1, t) for i, t in enumerate(targets)], "target_order int, target string"
     )
-    joined = wanted.join(F.broadcast(series), "target", "left")
+    # No broadcast hint: the series rows hold every point, so the join is left
+    # to adaptive execution, which broadcasts only after measuring them.
+    joined = wanted.join(series, "target", "left")
     datapoints = F.transform(
         F.coalesce(F.col("_pts"), F.array().cast(series.schema["_pts"].dataType)),
         lambda p: F.struct(p["value"].alias("value"), p["ts_ms"].alias("ts_ms")),
