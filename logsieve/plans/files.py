@@ -16,7 +16,7 @@ from logsieve.plans.common import UNICODE_WHITESPACE_SQL, tables
 from logsieve.schema import RECORD_FIELDS
 from logsieve.sources import fs
 from logsieve.sources.files import read_log_files
-from logsieve.sources.store import KeyedStore
+from logsieve.sources.store import KeyedStore, fixed_width, with_storage_id
 from logsieve.sources.tables import table_path
 from logsieve.sources.topic import ArchiveSink
 
@@ -60,6 +60,7 @@ def load_lines_into_history(lines: DataFrame, store: KeyedStore, ingest: str) ->
     load does not de-duplicate.
     """
     records = loose_records(lines).select(*LINE_KEY, *RECORD_FIELDS)
+    records = with_storage_id(records, ingest, ["file_path", fixed_width(F.col("line_no"))])
     store.write_batch(records.withColumn("log_date", timefmt.utc_date(F.col("timestamp"))), ingest)
 
 

@@ -151,6 +151,23 @@ class KeyedStore:
         )
 
 
+def with_storage_id(rows: DataFrame, ingest: str, order: list) -> DataFrame:
+    """Add ``doc_id``: text that sorts in storage order, the ingest first and
+    then ``order`` (columns rendered at fixed width so text order is value order)."""
+    parts = [F.lit(ingest)]
+    for col in order:
+        if isinstance(col, str):
+            parts.append(F.col(col))
+        else:
+            parts.append(col)
+    return rows.withColumn("doc_id", F.concat_ws("/", *parts))
+
+
+def fixed_width(col, width: int = 20):
+    """A non-negative integer column as zero-padded text."""
+    return F.lpad(col.cast("string"), width, "0")
+
+
 def batch_ingest(run: str, batch_id: int) -> str:
     """The ingest value of a micro-batch; stable across replays of that batch."""
     return f"{run}-{batch_id:012d}"

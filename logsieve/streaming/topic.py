@@ -36,7 +36,7 @@ from logsieve.operators.live import TAIL_CAPACITY, newest_records, tail_stats
 from logsieve.operators.parse import decode_messages, parse_logs
 from logsieve.operators.quality import rejection_reason
 from logsieve.schema import RECORD_FIELDS
-from logsieve.sources.store import KeyedStore, SnapshotTable, batch_ingest
+from logsieve.sources.store import KeyedStore, SnapshotTable, batch_ingest, fixed_width, with_storage_id
 
 MESSAGE_KEY = ["topic_partition", "msg_offset"]
 
@@ -106,7 +106,11 @@ class TopicPipeline:
         fresh = enrich_messages(new_messages, self.model).persist()
         try:
             if "history" in self.sinks:
-                self.history.write_batch(fresh.drop("publish_ts", "reason", "log_line"), ingest)
+                stored = with_storage_id(fresh, ingest, [
+                    fixed_width(F.unix_micros("publish_ts")), fixed_width(F.col("topic_partition"), 10),
+                    fixed_width(F.col("msg_offset")),
+                ])
+                self.history.write_batch(stored.drop("publish_ts", "reason", "log_line"), ingest)
             else:
                 self.ledger.write_batch(fresh.select(*MESSAGE_KEY), ingest)
             if "tail" in self.sinks:

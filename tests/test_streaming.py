@@ -175,3 +175,15 @@ def test_quarantine_sink_matches_batch_check(spark, scratch):
                  ["topic_partition", "msg_offset", "reason"])
     assert got == want and len(got) >= 3
     assert pipeline.history_table().count() == len(rows)
+
+
+def test_dashboard_reads_the_ingested_store(spark, scratch):
+    from logsieve.operators import dashboard as ops
+
+    rows = _messages()
+    pipeline = _run(spark, rows, [list(range(0, 18)), list(range(18, len(rows)))], scratch, sinks=("history",))
+    stored = pipeline.history_table()
+    newest = ops.raw_logs(stored, n=3).orderBy("Rank").collect()
+    assert [r["doc_id"].split("/")[0] for r in newest] == ["stream-000000000001"] * 3
+    assert ops.total_logs(stored).first()[0] == len(rows)
+    assert ops.anomaly_by_pid(stored).count() > 0
