@@ -1,19 +1,24 @@
 """Stores written by the jobs: snapshot tables and the keyed history store.
 
-``SnapshotTable`` publishes a table as numbered complete versions
-(``<root>/snapshot-<n>``). A version is visible once Spark's job commit has
-written its ``_SUCCESS`` marker, so readers see a whole old version or a
-whole new one, never a mix. Rewriting version ``n`` (a replayed micro-batch)
-yields the same content.
-
-``KeyedStore`` appends micro-batches to a Parquet table partitioned by
-``ingest`` (one value per batch) and a date column. Each batch overwrites
-only its own ``ingest`` partitions, so a replay is idempotent, and rows
-whose key is already stored by another batch are dropped first.
+Both stores only ever add folders. Every write of a version or batch goes to
+a new attempt folder; Spark's job commit writes ``_SUCCESS`` into it when it
+is whole, and readers use the first complete attempt of each version or
+batch. A replayed micro-batch whose attempt is already complete is skipped,
+and an attempt cut short by a failure is never read, so readers see a whole
+old version or a whole new one, never a mix, and nothing is deleted.
+
+``SnapshotTable`` publishes a table as numbered versions
+(``<root>/snapshot-<n>-<attempt>``).
+
+``KeyedStore`` appends micro-batches to a Parquet table laid out as
+``<root>/ingest=<batch>/attempt=<id>/<date>=<d>``; rows whose key is already
+stored by another batch can be dropped first (:meth:`KeyedStore.unseen`).
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,19 +31,33 @@ _PREFIX = "snapshot-"
 _MAX_RANGE_PREDICATES = 512
 
 
+def _attempt_id() -> str:
+    """A fresh attempt name; the leading letter keeps partition values text."""
+    return "a" + uuid.uuid4().hex[:16]
+
+
+def _complete(spark: SparkSession, path: str) -> bool:
+    return fs.exists(spark, f"{path}/_SUCCESS")
+
+
 class SnapshotTable:
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType | None = None):
         self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
 
-    def _path(self, version: int) -> str:
-        return f"{self.root}/{_PREFIX}{version:012d}"
+    def _complete_versions(self) -> dict[int, str]:
+        """Version number -> path of its first complete attempt."""
+        out: dict[int, str] = {}
+        for name in sorted(fs.list_dirs(self.spark, self.root)):
+            if not name.startswith(_PREFIX):
+                continue
+            version = int(name[len(_PREFIX):].split("-")[0])
+            path = f"{self.root}/{name}"
+            if version not in out and _complete(self.spark, path):
+                out[version] = path
+        return out
 
     def versions(self) -> list[int]:
-        out = []
-        for name in fs.list_dirs(self.spark, self.root):
-            if name.startswith(_PREFIX) and fs.exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
-                out.append(int(name[len(_PREFIX):]))
-        return sorted(out)
+        return sorted(self._complete_versions())
 
     def latest(self, before: int | None = None) -> int | None:
         vs = [v for v in self.versions() if before is None or v < before]
@@ -46,13 +65,14 @@ class SnapshotTable:
 
     def read(self, version: int | None = None) -> DataFrame | None:
         """The given or newest complete version; None when there is none."""
-        version = self.latest() if version is None else version
-        if version is None:
+        complete = self._complete_versions()
+        version = max(complete) if version is None and complete else version
+        if version is None or version not in complete:
             return None
         reader = self.spark.read
         if self.schema is not None:
             reader = reader.schema(self.schema)
-        return reader.parquet(self._path(version))
+        return reader.parquet(complete[version])
 
     def read_or_empty(self, version: int | None = None) -> DataFrame:
         df = self.read(version)
@@ -72,9 +92,13 @@ class SnapshotTable:
             raise ValueError(f"no snapshot under {self.root}")
         return self.spark.createDataFrame([], self.schema)
 
-    def publish(self, df: DataFrame, version: int, partitions: int | None = 1) -> None:
+    def publish(self, df: DataFrame, version: int, partitions: int | None = 1) -> bool:
+        """Write ``version`` unless a complete attempt of it exists; True if written."""
+        if version in self._complete_versions():
+            return False
         out = df.coalesce(partitions) if partitions else df
-        out.write.mode("overwrite").parquet(self._path(version))
+        out.write.parquet(f"{self.root}/{_PREFIX}{version:012d}-{_attempt_id()}")
+        return True
 
 
 class KeyedStore:
@@ -85,15 +109,32 @@ class KeyedStore:
         self.spark, self.root, self.date_col = spark, root.rstrip("/"), date_col
         self.keys = keys or ["topic_partition", "msg_offset"]
 
+    def _complete_batches(self) -> dict[str, str]:
+        """Ingest value -> path of its first complete attempt."""
+        out: dict[str, str] = {}
+        for name in sorted(fs.list_dirs(self.spark, self.root)):
+            if not name.startswith("ingest="):
+                continue
+            batch = f"{self.root}/{name}"
+            for attempt in sorted(fs.list_dirs(self.spark, batch)):
+                path = f"{batch}/{attempt}"
+                if attempt.startswith("attempt=") and _complete(self.spark, path):
+                    out[name[len("ingest="):]] = path
+                    break
+        return out
+
     def exists(self) -> bool:
-        return any(n.startswith("ingest=") for n in fs.list_dirs(self.spark, self.root))
+        return bool(self._complete_batches())
 
     def read(self) -> DataFrame | None:
-        """All stored rows; batches of different shapes (streamed messages,
-        bulk-loaded file lines) are merged by column name."""
-        if not self.exists():
+        """All stored rows of complete batches (without the attempt column);
+        batches of different shapes (streamed messages, bulk-loaded file
+        lines) are merged by column name."""
+        paths = list(self._complete_batches().values())
+        if not paths:
             return None
-        return self.spark.read.option("basePath", self.root).option("mergeSchema", "true").parquet(self.root)
+        reader = self.spark.read.option("basePath", self.root).option("mergeSchema", "true")
+        return reader.parquet(*paths).drop("attempt")
 
     def unseen(self, batch: DataFrame, ingest: str) -> DataFrame:
         """Rows of ``batch`` whose key no other ingest has stored, one per key.
@@ -130,10 +171,11 @@ class KeyedStore:
             ).select(*self.keys)
         return batch.join(seen, self.keys, "left_anti")
 
-    def write_batch(self, rows: DataFrame, ingest: str) -> None:
-        """Write (or rewrite) this ingest's rows; other ingests are untouched."""
-        out = rows.withColumn("ingest", F.lit(ingest))
-        parts = ["ingest"] + ([self.date_col] if self.date_col else [])
+    def write_batch(self, rows: DataFrame, ingest: str) -> bool:
+        """Store this ingest's rows unless a complete attempt of it exists; True if written."""
+        if ingest in self._complete_batches():
+            return False
+        out = rows
         if self.date_col:
             # Rebalance by date: adaptive execution merges small dates into
             # one task and splits a busy date over several, so each batch
@@ -143,12 +185,9 @@ class KeyedStore:
         # the key columns' Parquet statistics selective.
         sort_cols = [c for c in [self.date_col, *self.keys] if c and c in out.columns]
         out = out.sortWithinPartitions(*sort_cols)
-        (
-            out.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*parts)
-            .parquet(self.root)
-        )
+        writer = out.write.partitionBy(self.date_col) if self.date_col else out.write
+        writer.parquet(f"{self.root}/ingest={ingest}/attempt={_attempt_id()}")
+        return True
 
 
 def with_storage_id(rows: DataFrame, ingest: str, order: list) -> DataFrame:

@@ -8,9 +8,13 @@ readable as a batch or as a file stream.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logsieve.sources import fs
+
 from logsieve.schema import TOPIC_SCHEMA
 
 TOPIC_COLUMNS = ["topic", "topic_partition", "msg_offset", "publish_ts", "value"]
@@ -79,17 +83,32 @@ class KafkaSink:
 class ArchiveSink:
     """Messages appended to a Parquet topic archive, one folder per batch.
 
-    Rewriting a batch id replaces that batch's folder, so a replayed
-    micro-batch leaves the archive unchanged.
+    A batch id whose folder is already complete is skipped, so a replayed
+    micro-batch leaves the archive unchanged; nothing is overwritten.
     """
 
     def __init__(self, path: str):
         self.path = path.rstrip("/")
 
+    def _complete(self, spark: SparkSession) -> list[str]:
+        names = sorted(n for n in fs.list_dirs(spark, self.path) if n.startswith("batch="))
+        return [f"{self.path}/{n}" for n in names if fs.exists(spark, f"{self.path}/{n}/_SUCCESS")]
+
     def write(self, messages: DataFrame, batch_id: int | None = None) -> None:
-        target = self.path if batch_id is None else f"{self.path}/batch={batch_id}"
-        mode = "append" if batch_id is None else "overwrite"
-        messages.write.mode(mode).parquet(target)
+        spark = messages.sparkSession
+        if batch_id is None:
+            name = f"load-{uuid.uuid4().hex[:16]}"
+        else:
+            name = f"{batch_id:012d}"
+            if any(p.rsplit("/", 1)[-1].startswith(f"batch={name}-") for p in self._complete(spark)):
+                return
+        messages.write.parquet(f"{self.path}/batch={name}-{uuid.uuid4().hex[:16]}")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.option("basePath", self.path).parquet(self.path)
+        first: dict[str, str] = {}
+        for path in self._complete(spark):
+            batch = path.rsplit("/", 1)[-1].rsplit("-", 1)[0]
+            first.setdefault(batch, path)
+        if not first:
+            raise FileNotFoundError(f"no complete batch under {self.path}")
+        return spark.read.option("basePath", self.path).parquet(*first.values()).drop("batch")

@@ -3,8 +3,8 @@
 The file source takes each new file once and records taken files in the
 checkpoint. Lines of each micro-batch get exact line numbers inside
 ``foreachBatch`` (see :func:`logsieve.sources.files.number_lines`), and every
-write overwrites only the batch's own ``ingest`` partitions, so a replayed
-batch leaves the tables unchanged.
+write goes to the batch's own ``ingest`` folder, which a replay of a batch
+already stored skips, so a replayed batch leaves the tables unchanged.
 """
 
 from __future__ import annotations
