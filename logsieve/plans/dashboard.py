@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from logsieve.operators import dashboard as ops
 from logsieve.plans.common import EVENT_TS_SQL, history
