@@ -2,8 +2,9 @@
 header validation.
 
 Redelivered copies share ``(topic_partition, msg_offset)`` and are identical,
-so "distinct messages" means one row per that key; deduplication is a hash
-shuffle on the key, which has no hot values.
+so "distinct messages" means one row per that key. De-duplication is a hash
+shuffle on the key, which has no hot values, and runs after each job has
+reduced a message to the few columns it needs.
 """
 
 from __future__ import annotations
@@ -39,21 +40,28 @@ def rejection_reason(value: Column, line: Column) -> Column:
 
 
 def classify_messages(messages: DataFrame) -> DataFrame:
-    """Distinct messages with their decoded line, header fields and ``reason``."""
-    parsed = parse_logs(decode_messages(distinct_messages(messages)))
+    """Every message with its decoded line, header fields and ``reason``.
+
+    Redelivered copies are identical, so classification runs before any
+    de-duplication and each job then de-duplicates only the small columns
+    it keeps, instead of shuffling whole payloads.
+    """
+    parsed = parse_logs(decode_messages(messages))
     return parsed.withColumn("reason", rejection_reason(F.col("value"), F.col("log_line")))
 
 
 def quarantine_unparsable(messages: DataFrame) -> DataFrame:
     """Rejected messages with the first rule each breaks and the decoded line."""
     classified = classify_messages(messages)
-    return classified.where(F.col("reason").isNotNull()).select(*MESSAGE_KEY, "reason", "log_line")
+    rejected = classified.where(F.col("reason").isNotNull()).select(*MESSAGE_KEY, "reason", "log_line")
+    return rejected.dropDuplicates(MESSAGE_KEY)
 
 
 def parse_quality_report(messages: DataFrame) -> DataFrame:
     classified = classify_messages(messages)
-    reason = F.coalesce(F.col("reason"), F.lit("ok"))
-    return classified.groupBy("topic_partition", reason.alias("reason")).agg(F.count(F.lit(1)).alias("messages"))
+    reasons = classified.select(*MESSAGE_KEY, F.coalesce(F.col("reason"), F.lit("ok")).alias("reason"))
+    distinct = reasons.dropDuplicates(MESSAGE_KEY)
+    return distinct.groupBy("topic_partition", "reason").agg(F.count(F.lit(1)).alias("messages"))
 
 
 def redelivered_messages(messages: DataFrame) -> DataFrame:
@@ -101,10 +109,11 @@ def lateness_bucket(lag_s: Column, ts: Column) -> Column:
 
 def late_arrivals(messages: DataFrame) -> DataFrame:
     """How far publish time trails the event time written in the line."""
-    parsed = parse_logs(decode_messages(distinct_messages(messages)))
+    parsed = parse_logs(decode_messages(messages))
     ts = timefmt.log_event_ts(F.col("date"), F.col("time"))
     lag_us = F.unix_micros(F.col("publish_ts")) - F.unix_micros(ts)
-    staged = parsed.select(ts.alias("ts"), lag_us.alias("lag_us"))
+    # Parsed first, then de-duplicated on the key and two small columns.
+    staged = parsed.select(*MESSAGE_KEY, ts.alias("ts"), lag_us.alias("lag_us")).dropDuplicates(MESSAGE_KEY)
     lag_s = F.col("lag_us") / F.lit(1_000_000.0)
     bucketed = staged.select(
         lateness_bucket(lag_s, F.col("ts")).alias("bucket"),
