@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from logsieve.functions import text, timefmt
 from logsieve.operators.parse import decode_messages, parse_logs
+from logsieve.operators.partitioning import spread_narrow
 
 MESSAGE_KEY = ["topic_partition", "msg_offset"]
 
@@ -46,7 +47,7 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     de-duplication and each job then de-duplicates only the small columns
     it keeps, instead of shuffling whole payloads.
     """
-    parsed = parse_logs(decode_messages(messages))
+    parsed = parse_logs(decode_messages(spread_narrow(messages)))
     return parsed.withColumn("reason", rejection_reason(F.col("value"), F.col("log_line")))
 
 
@@ -109,7 +110,7 @@ def lateness_bucket(lag_s: Column, ts: Column) -> Column:
 
 def late_arrivals(messages: DataFrame) -> DataFrame:
     """How far publish time trails the event time written in the line."""
-    parsed = parse_logs(decode_messages(messages))
+    parsed = parse_logs(decode_messages(spread_narrow(messages)))
     ts = timefmt.log_event_ts(F.col("date"), F.col("time"))
     lag_us = F.unix_micros(F.col("publish_ts")) - F.unix_micros(ts)
     # Parsed first, then de-duplicated on the key and two small columns.
