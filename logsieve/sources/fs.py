@@ -29,3 +29,10 @@ def require(spark: SparkSession, paths: list[str]) -> None:
     for path in paths:
         if not exists(spark, path):
             raise FileNotFoundError(path)
+
+
+def glob_dirs(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths matching a Hadoop glob pattern, sorted."""
+    fs, p = _fs_and_path(spark, pattern)
+    found = fs.globStatus(p)
+    return sorted(str(s.getPath().toString()) for s in (found or []))

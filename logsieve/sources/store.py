@@ -56,23 +56,31 @@ class SnapshotTable:
                 out[version] = path
         return out
 
+    def _attempt(self, version: int) -> str | None:
+        """Path of the first complete attempt of one version, found directly."""
+        done = fs.glob_dirs(self.spark, f"{self.root}/{_PREFIX}{version:012d}-*/_SUCCESS")
+        return done[0].rsplit("/", 1)[0] if done else None
+
     def versions(self) -> list[int]:
         return sorted(self._complete_versions())
 
     def latest(self, before: int | None = None) -> int | None:
+        if before is not None and before > 0 and self._attempt(before - 1) is not None:
+            return before - 1
         vs = [v for v in self.versions() if before is None or v < before]
         return vs[-1] if vs else None
 
     def read(self, version: int | None = None) -> DataFrame | None:
         """The given or newest complete version; None when there is none."""
-        complete = self._complete_versions()
-        version = max(complete) if version is None and complete else version
-        if version is None or version not in complete:
+        if version is None:
+            version = self.latest()
+        path = None if version is None else self._attempt(version)
+        if path is None:
             return None
         reader = self.spark.read
         if self.schema is not None:
             reader = reader.schema(self.schema)
-        return reader.parquet(complete[version])
+        return reader.parquet(path)
 
     def read_or_empty(self, version: int | None = None) -> DataFrame:
         df = self.read(version)
@@ -94,7 +102,7 @@ class SnapshotTable:
 
     def publish(self, df: DataFrame, version: int, partitions: int | None = 1) -> bool:
         """Write ``version`` unless a complete attempt of it exists; True if written."""
-        if version in self._complete_versions():
+        if self._attempt(version) is not None:
             return False
         out = df.coalesce(partitions) if partitions else df
         out.write.parquet(f"{self.root}/{_PREFIX}{version:012d}-{_attempt_id()}")
@@ -173,7 +181,7 @@ class KeyedStore:
 
     def write_batch(self, rows: DataFrame, ingest: str) -> bool:
         """Store this ingest's rows unless a complete attempt of it exists; True if written."""
-        if ingest in self._complete_batches():
+        if fs.glob_dirs(self.spark, f"{self.root}/ingest={ingest}/attempt=*/_SUCCESS"):
             return False
         out = rows
         if self.date_col:
