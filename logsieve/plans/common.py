@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from logsieve.config import prepare_session
 from logsieve.functions.text import UNICODE_WHITESPACE
 from logsieve.operators.forest import ForestModel
+from logsieve.sources import fs
 from logsieve.sources.tables import read_table, table_path
 
 
@@ -19,9 +20,18 @@ def history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables(spark, tables_dir, "history_docs")
 
 
+_FORESTS: dict[tuple, ForestModel] = {}
+
+
 def stored_forest(spark: SparkSession, tables_dir: str) -> ForestModel:
+    """The deployment's forest, loaded and broadcast once per application
+    (and again only when the stored table changes)."""
     prepare_session(spark)
-    return ForestModel.load(spark, table_path(tables_dir, "anomaly_forest"))
+    path = table_path(tables_dir, "anomaly_forest")
+    key = (spark.sparkContext.applicationId, path, fs.modified(spark, path))
+    if key not in _FORESTS:
+        _FORESTS[key] = ForestModel.load(spark, path)
+    return _FORESTS[key]
 
 
 # Fragments of the reference SQL (DuckDB) used by the jobs' SQL constants.

@@ -36,3 +36,16 @@ def glob_dirs(spark: SparkSession, pattern: str) -> list[str]:
     fs, p = _fs_and_path(spark, pattern)
     found = fs.globStatus(p)
     return sorted(str(s.getPath().toString()) for s in (found or []))
+
+
+def modified(spark: SparkSession, path: str) -> int:
+    """Latest modification time (ms) of a file or of the files under a folder."""
+    fs, p = _fs_and_path(spark, path)
+    status = fs.getFileStatus(p)
+    if not status.isDirectory():
+        return int(status.getModificationTime())
+    it = fs.listFiles(p, True)
+    latest = int(status.getModificationTime())
+    while it.hasNext():
+        latest = max(latest, int(it.next().getModificationTime()))
+    return latest
