@@ -31,6 +31,12 @@ _PREFIX = "snapshot-"
 _MAX_RANGE_PREDICATES = 512
 
 
+_MARKS_SCHEMA = T.StructType([
+    T.StructField("topic_partition", T.IntegerType()),
+    T.StructField("max_offset", T.LongType()),
+])
+
+
 def _attempt_id() -> str:
     """A fresh attempt name; the leading letter keeps partition values text."""
     return "a" + uuid.uuid4().hex[:16]
@@ -116,6 +122,8 @@ class KeyedStore:
                  keys: list[str] | None = None):
         self.spark, self.root, self.date_col = spark, root.rstrip("/"), date_col
         self.keys = keys or ["topic_partition", "msg_offset"]
+        # Highest stored offset per topic partition, one version per batch.
+        self.marks = SnapshotTable(spark, f"{self.root}/_marks", _MARKS_SCHEMA)
 
     def _complete_batches(self) -> dict[str, str]:
         """Ingest value -> path of its first complete attempt."""
@@ -144,27 +152,38 @@ class KeyedStore:
         reader = self.spark.read.option("basePath", self.root).option("mergeSchema", "true")
         return reader.parquet(*paths).drop("attempt")
 
-    def unseen(self, batch: DataFrame, ingest: str) -> DataFrame:
+    def unseen(self, batch: DataFrame, ingest: str, batch_id: int | None = None) -> DataFrame:
         """Rows of ``batch`` whose key no other ingest has stored, one per key.
 
-        Stored keys are looked up only inside each topic partition's offset
-        range in this batch; the range predicate reaches the Parquet scan, so
-        files of older offsets are skipped by their statistics.
+        Offsets only grow within a topic partition, so each partition's
+        highest stored offset (kept per batch in a small table) settles most
+        batches without reading the store: when every partition's offsets in
+        the batch lie above its mark, nothing can be a repeat. Otherwise
+        stored keys are looked up only inside the overlapping partitions'
+        offset ranges; that predicate reaches the Parquet scan, so files of
+        older offsets are skipped by their statistics.
         """
         if self.keys != ["topic_partition", "msg_offset"]:
             raise ValueError("key look-up by offset ranges needs topic message keys")
         batch = batch.dropDuplicates(self.keys)
-        stored = self.read()
-        if stored is None:
-            return batch
         ranges = batch.groupBy("topic_partition").agg(
             F.min("msg_offset").alias("lo"), F.max("msg_offset").alias("hi")
         )
-        others = stored.where(F.col("ingest") != F.lit(ingest)).select(*self.keys)
         # One row per topic partition present in the batch; fetched only up to the cap.
         bounds = ranges.limit(_MAX_RANGE_PREDICATES + 1).collect()
+        self._pending_marks = (batch_id, [(r["topic_partition"], r["hi"]) for r in bounds])
         if not bounds:
             return batch
+        if len(bounds) <= _MAX_RANGE_PREDICATES and batch_id is not None:
+            marks = self.marks.read_before(batch_id)
+            high = {} if marks is None else {r["topic_partition"]: r["max_offset"] for r in marks.collect()}
+            overlapping = [r for r in bounds if r["topic_partition"] in high and r["lo"] <= high[r["topic_partition"]]]
+            if not overlapping and self._marks_cover_store(batch_id, ingest):
+                return batch
+        stored = self.read()
+        if stored is None:
+            return batch
+        others = stored.where(F.col("ingest") != F.lit(ingest)).select(*self.keys)
         if len(bounds) <= _MAX_RANGE_PREDICATES:
             cond: Column = F.lit(False)
             for row in bounds:
@@ -179,6 +198,26 @@ class KeyedStore:
             ).select(*self.keys)
         return batch.join(seen, self.keys, "left_anti")
 
+    def _marks_cover_store(self, batch_id: int, ingest: str) -> bool:
+        """True when the marks account for every stored message: the previous
+        batch recorded its marks (each batch records them after storing, and
+        a store has one streaming writer), or nothing is stored yet."""
+        if batch_id > 0:
+            return self.marks._attempt(batch_id - 1) is not None
+        return not any(b != ingest for b in self._complete_batches())
+
+    def record_marks(self) -> None:
+        """After the batch is stored, publish the marks including its offsets."""
+        batch_id, highs = getattr(self, "_pending_marks", (None, []))
+        if batch_id is None:
+            return
+        previous = self.marks.read_before(batch_id)
+        merged = {} if previous is None else {r["topic_partition"]: r["max_offset"] for r in previous.collect()}
+        for tp, hi in highs:
+            merged[tp] = max(hi, merged.get(tp, hi))
+        rows = sorted(merged.items())
+        self.marks.publish(self.spark.createDataFrame(rows, _MARKS_SCHEMA), batch_id)
+
     def write_batch(self, rows: DataFrame, ingest: str) -> bool:
         """Store this ingest's rows unless a complete attempt of it exists; True if written."""
         if fs.glob_dirs(self.spark, f"{self.root}/ingest={ingest}/attempt=*/_SUCCESS"):

@@ -102,7 +102,7 @@ class TopicPipeline:
         # Drop redelivered messages first (a shuffle on the message key, which
         # also spreads the batch over the cluster), so only new messages are
         # parsed and scored.
-        new_messages = ledger.unseen(messages.select(*MESSAGE_KEY, "publish_ts", "value"), ingest)
+        new_messages = ledger.unseen(messages.select(*MESSAGE_KEY, "publish_ts", "value"), ingest, batch_id)
         fresh = enrich_messages(new_messages, self.model).persist()
         try:
             if "history" in self.sinks:
@@ -113,6 +113,7 @@ class TopicPipeline:
                 self.history.write_batch(stored.drop("publish_ts", "reason", "log_line"), ingest)
             else:
                 self.ledger.write_batch(fresh.select(*MESSAGE_KEY), ingest)
+            ledger.record_marks()
             if "tail" in self.sinks:
                 self._update_tail(fresh, batch_id)
             if "alerts" in self.sinks:

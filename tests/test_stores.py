@@ -45,3 +45,20 @@ def test_unseen_drops_keys_stored_by_other_batches(spark):
     got = sorted(tuple(r) for r in store.unseen(batch, "b-2").collect())
     assert got == [(0, 3), (2, 1)]
     assert sorted(tuple(r) for r in store.unseen(first, "b-1").collect()) == [(0, 1), (0, 2), (1, 7)]
+
+
+def test_marks_skip_the_lookup_only_when_offsets_are_new(spark):
+    store = KeyedStore(spark, _root(spark), date_col=None)
+    schema = "topic_partition int, msg_offset long"
+    first = spark.createDataFrame([(0, 1), (0, 2), (1, 5)], schema)
+    store.write_batch(store.unseen(first, "s-0", 0), "s-0")
+    store.record_marks()
+    assert sorted(tuple(r) for r in store.marks.read(0).collect()) == [(0, 2), (1, 5)]
+    # New offsets only: no repeats, and the marks move up.
+    second = spark.createDataFrame([(0, 3), (1, 6), (2, 0)], schema)
+    assert store.unseen(second, "s-1", 1).count() == 3
+    store.write_batch(second, "s-1")
+    store.record_marks()
+    # A redelivered offset below the marks is found and dropped.
+    third = spark.createDataFrame([(0, 2), (0, 4), (2, 0), (2, 1)], schema)
+    assert sorted(tuple(r) for r in store.unseen(third, "s-2", 2).collect()) == [(0, 4), (2, 1)]
