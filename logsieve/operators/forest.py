@@ -78,7 +78,7 @@ def _pack_forest(rows: pd.DataFrame) -> dict:
     roots = np.array([key[(t, 0)] for t in tree_ids], dtype=np.int32)
     root_size = float(max(sizes[roots]))
     cutoffs = rows["cutoff"].dropna().unique()
-    levels = int(rows["depth"].max())
+    levels = _structural_depth(roots, feat, left, right)
     full_feat, full_split, full_h = _complete_trees(roots, feat, split, left, right, leaf_h, levels)
     return {
         "levels": levels,
@@ -90,6 +90,28 @@ def _pack_forest(rows: pd.DataFrame) -> dict:
     }
 
 
+# Deepest tree accepted when compiling to complete-tree arrays (2**levels slots per tree).
+MAX_LEVELS = 20
+
+
+def _structural_depth(roots, feat, left, right) -> int:
+    """Edges on the longest root-to-leaf walk, following child links; a link
+    back to a node already on the walk ends it there."""
+    deepest = 0
+    for root in roots:
+        stack = [(int(root), 0, frozenset([int(root)]))]
+        while stack:
+            node, d, seen = stack.pop()
+            deepest = max(deepest, d)
+            if d >= MAX_LEVELS:
+                raise ValueError(f"a tree is deeper than {MAX_LEVELS} levels")
+            if feat[node] >= 0:
+                for child in (int(left[node]), int(right[node])):
+                    if child >= 0 and child not in seen:
+                        stack.append((child, d + 1, seen | {child}))
+    return deepest
+
+
 def _complete_trees(roots, feat, split, left, right, leaf_h, levels):
     """Each tree as a complete binary tree of ``levels`` levels.
 
@@ -105,25 +127,31 @@ def _complete_trees(roots, feat, split, left, right, leaf_h, levels):
     full_split = np.full((n_trees, max(inner, 1)), -np.inf)
     full_h = np.zeros((n_trees, 1 << levels))
 
-    def fill(t, slot, node, h_here):
-        """Fill ``slot`` (and its subtree) for ``node`` (-1: pass ``h_here`` down)."""
+    def fill(t, slot, node, h_here, path):
+        """Fill ``slot`` (and its subtree) for ``node``; -1 passes ``h_here`` down.
+
+        A node reached again on the same walk (a cyclic link) ends the walk
+        at its parent, like a missing child.
+        """
+        if node >= 0 and node in path:
+            node = -1
         if slot >= inner:
-            full_h[t, slot - inner] = h_here if node < 0 or feat[node] >= 0 else leaf_h[node]
+            full_h[t, slot - inner] = h_here if node < 0 else leaf_h[node]
             return
         if node < 0 or feat[node] < 0:
             h = h_here if node < 0 else leaf_h[node]
             full_split[t, slot] = -np.inf
-            fill(t, 2 * slot + 1, -1, h)
-            fill(t, 2 * slot + 2, -1, h)
+            fill(t, 2 * slot + 1, -1, h, path)
+            fill(t, 2 * slot + 2, -1, h, path)
             return
         full_feat[t, slot] = feat[node]
         full_split[t, slot] = -np.inf if np.isnan(split[node]) else split[node]
         own = leaf_h[node]
-        fill(t, 2 * slot + 1, left[node], own)
-        fill(t, 2 * slot + 2, right[node], own)
+        fill(t, 2 * slot + 1, int(left[node]), own, path | {node})
+        fill(t, 2 * slot + 2, int(right[node]), own, path | {node})
 
     for t, root in enumerate(roots):
-        fill(t, 0, int(root), leaf_h[root])
+        fill(t, 0, int(root), leaf_h[root], frozenset())
     return full_feat, full_split, full_h
 
 
