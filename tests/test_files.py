@@ -72,3 +72,38 @@ def test_folder_stream_takes_matching_files_once(spark):
     assert rows[0]["message"] == "one" and rows[1]["date"] == "" and rows[2]["date"] == ""
     assert rows[0]["log_date"] is not None and rows[1]["log_date"] is None
     assert hist.history.read().where(F.col("file_path").endswith(".1")).count() == 0
+
+
+def test_access_log_stream_is_independent_of_file_batches(spark):
+    from logsieve.operators.access import split_access_lines
+    from logsieve.streaming.files import AccessLogStream
+
+    root = _folder(spark)
+    # Made-up access-log lines: valid ones, a '-' size, a request without
+    # protocol, a lower-case method, a truncated line and a blank one.
+    a = [
+        'h1.example - - [01/Jul/1995:00:00:01 -0400] "GET / HTTP/1.0" 200 62',
+        'h2.example - - [01/Jul/1995:00:00:09 -0400] "GET /missing HTTP/1.0" 404 -',
+        'h1.example - - [01/Jul/1995:23:59:59 +0000] "get /x"  200 7',
+        'h1.example - - [01/Jul/1995:23:59:59 +0000] "get /x" 200 7',
+        'h3.example - - [01/Jul/1995:00:00:0',
+        "",
+    ]
+    b = ['proxy.example - - [02/Jul/1995:10:00:00 +0200] "POST /api?q=1 HTTP/1.1" 500 0']
+    _write(f"{root}/landing/a/access-0.log", a)
+    _write(f"{root}/landing/b/access-1.log", b)
+    job = AccessLogStream(spark, f"{root}/requests", f"{root}/quarantine", landing_root=root)
+    await_done(job.start(spark, f"{root}/landing", f"{root}/ck", glob=None,
+                         trigger={"availableNow": True}, max_files_per_trigger=1))
+    got = sorted(tuple(r) for r in job.requests.read().drop("ingest").select(
+        "file_path", "line_no", "host", "event_ts", "method", "path", "protocol", "status", "bytes").collect())
+    lines = spark.createDataFrame(
+        [("/landing/a/access-0.log", i + 1, line) for i, line in enumerate(a)]
+        + [("/landing/b/access-1.log", i + 1, line) for i, line in enumerate(b)],
+        "file_path string, line_no long, log_line string",
+    )
+    good, bad = split_access_lines(lines)
+    want = sorted(tuple(r) for r in good.drop("event_date").collect())
+    assert got == want and len(got) == 4
+    assert job.quarantine.read().count() == bad.count() == 3
+    assert len(job.requests._complete_batches()) == 2
