@@ -17,7 +17,8 @@ TEMPLATE_MASKS = [
     (r"[0-9]+(\.[0-9]+)?", "<n>"),
 ]
 
-SECONDS_PER_DAY = 86400
+# Width of the time buckets anomaly runs are first found in.
+BUCKET_SECONDS = 3600
 
 
 def message_template(message: Column) -> Column:
@@ -41,24 +42,26 @@ def message_templates(logs: DataFrame, label: int = ANOMALY) -> DataFrame:
     )
 
 
-def anomaly_sessions(logs: DataFrame, gap_seconds: int = 1800, label: int = ANOMALY) -> DataFrame:
+def anomaly_sessions(logs: DataFrame, gap_seconds: int = 1800, label: int = ANOMALY,
+                     bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Runs of anomalous records per pid: a record within ``gap_seconds``
     (strictly less) of the previous one continues the run.
 
-    Runs are first found inside (pid, UTC day) buckets, so a pid holding a
-    large share of the rows is split over many tasks; runs that meet across
-    a day boundary are then merged over the much smaller table of runs.
+    Runs are first found inside (pid, hour) buckets, so a pid holding a large
+    share of the rows is split over many tasks; runs that meet across a
+    bucket edge are then merged over the table of runs, which per pid holds
+    at most one run per gap of time plus one per bucket.
     """
     hits = logs.where((F.col("is_anomaly") == F.lit(label)) & F.col("timestamp").isNotNull()).select(
         "pid", F.unix_micros("timestamp").alias("t")
     )
     gap = gap_seconds * 1_000_000
-    day = F.floor(F.col("t") / F.lit(SECONDS_PER_DAY * 1_000_000)).alias("day")
-    in_day = Window.partitionBy("pid", "day").orderBy("t")
-    local = hits.select("pid", day, "t").withColumn(
-        "_new", F.coalesce((F.col("t") - F.lag("t").over(in_day)) >= F.lit(gap), F.lit(True)).cast("int")
-    ).withColumn("_run", F.sum("_new").over(in_day.rowsBetween(Window.unboundedPreceding, 0)))
-    runs = local.groupBy("pid", "day", "_run").agg(
+    bucket = F.floor(F.col("t") / F.lit(bucket_seconds * 1_000_000)).alias("bucket")
+    in_bucket = Window.partitionBy("pid", "bucket").orderBy("t")
+    local = hits.select("pid", bucket, "t").withColumn(
+        "_new", F.coalesce((F.col("t") - F.lag("t").over(in_bucket)) >= F.lit(gap), F.lit(True)).cast("int")
+    ).withColumn("_run", F.sum("_new").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
+    runs = local.groupBy("pid", "bucket", "_run").agg(
         F.min("t").alias("start"), F.max("t").alias("end"), F.count(F.lit(1)).alias("anomalies")
     )
     by_start = Window.partitionBy("pid").orderBy("start", "end")

@@ -14,7 +14,7 @@ SCHEMA = T.StructType([
 ])
 
 
-def test_sessions_merge_across_midnight(spark):
+def test_sessions_merge_across_bucket_edges(spark):
     t0 = dt.datetime(2025, 3, 3, 23, 50)
     # Made-up anomalous records: one run crossing midnight, a gap of exactly
     # 30 minutes (a new run), and a normal record that does not count.
