@@ -12,11 +12,13 @@ from logsieve.sources.tables import read_table, table_path
 
 
 def tables(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """One table of the deployment, in a session prepared for the jobs."""
     prepare_session(spark)
     return read_table(spark, tables_dir, name)
 
 
 def history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored history collection."""
     return tables(spark, tables_dir, "history_docs")
 
 

@@ -29,66 +29,82 @@ ADHOC_FILTERS = [
 
 
 def total_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stat panel: every record in history, both record shapes, repeats counted."""
     return ops.total_logs(history(spark, tables_dir))
 
 
 def anomaly_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stat panel: records the model labelled anomalous (-1)."""
     return ops.anomaly_count(history(spark, tables_dir))
 
 
 def unique_pids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stat panel: distinct pid strings ('007' and '7' differ, '' and NULL count once each)."""
     return ops.unique_pids(history(spark, tables_dir))
 
 
 def logs_by_level(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bar chart: records per level value as written."""
     return ops.logs_by_level(history(spark, tables_dir))
 
 
 def anomaly_by_pid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Table panel: the ten pids with the most anomalous records, ties by pid."""
     return ops.anomaly_by_pid(history(spark, tables_dir), k=10)
 
 
 def raw_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Table panel: the 100 most recently stored records with their recomputed time."""
     return ops.raw_logs(history(spark, tables_dir), n=100)
 
 
 def tag_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dashboard variable: the distinct components, as text."""
     return ops.tag_values(history(spark, tables_dir), "component")
 
 
 def log_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each record's event time recomputed from its date and time strings."""
     return ops.log_timestamps(history(spark, tables_dir)).select("doc_id", "event_ts")
 
 
 def filter_time_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records whose stored timestamp lies in one day given with a +05:30 offset."""
     return ops.filter_time_range(history(spark, tables_dir), *DAY_RANGE).select("doc_id")
 
 
 def filter_adhoc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records passing the ad-hoc filter list under its rules."""
     return ops.filter_adhoc(history(spark, tables_dir), ADHOC_FILTERS).select("doc_id")
 
 
 def filter_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Anomalous records with their pid and timestamp."""
     return ops.filter_anomalies(history(spark, tables_dir), -1).select("doc_id", "pid", "timestamp")
 
 
 def matching_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stat panel: records a filtered series request selects."""
     return ops.matching_count(history(spark, tables_dir), *SERIES_RANGE, MATCH_FILTERS)
 
 
 def metric_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Series request in long form: one point per matching record and numeric target."""
     return ops.metric_points(history(spark, tables_dir), SERIES_TARGETS, *SERIES_RANGE, SERIES_FILTERS)
 
 
 def metric_points_reparsed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As metric_points, with event time recomputed from date and time."""
     return ops.metric_points_reparsed(history(spark, tables_dir), SERIES_TARGETS, *SERIES_RANGE, SERIES_FILTERS)
 
 
 def metric_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time-series panel: each requested target's sorted points."""
     return ops.metric_series(history(spark, tables_dir), SERIES_TARGETS, *SERIES_RANGE, SERIES_FILTERS)
 
 
 def error_annotations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Graph annotations for ERROR records in the panel's range, by recomputed time."""
     return ops.error_annotations(history(spark, tables_dir), "errors", *SERIES_RANGE)
 
 

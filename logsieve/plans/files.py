@@ -33,14 +33,17 @@ def _access(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """File lines stripped of surrounding whitespace, blank ones dropped."""
     return clean(_lines(spark, tables_dir)).select(*LINE_KEY, "line")
 
 
 def parse_logs_loose(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """File lines parsed with the bulk loader's grammar; non-matching lines dropped."""
     return parse_loose(_lines(spark, tables_dir)).select(*LINE_KEY, "date", "time", "pid", "level", "message")
 
 
 def log_timestamps_year_first(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event times of legacy files, whose dates are written year first."""
     legacy = _lines(spark, tables_dir).where(F.col("file_path").startswith(LEGACY_PREFIX))
     line = F.col("log_line")
     date_text = logline.header_field(line, "date")
@@ -99,6 +102,7 @@ def publish_log_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_access_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed request records of the web access log lines that parse."""
     return parse_access(_access(spark, tables_dir)).select(*acc.REQUEST_COLUMNS)
 
 
@@ -114,10 +118,12 @@ def ingest_access_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def access_traffic_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly requests, bytes, client and server errors and distinct hosts."""
     return acc.access_traffic_by_hour(parse_access(_access(spark, tables_dir)))
 
 
 def access_top_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most requested paths with their 404 counts."""
     return acc.access_top_paths(parse_access(_access(spark, tables_dir)), k=10)
 
 

@@ -12,14 +12,17 @@ QUIET_HOURS = 24.0
 
 
 def message_templates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records, errors and anomalies per component and message template."""
     return ops.message_templates(history(spark, tables_dir))
 
 
 def anomaly_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of anomalous records per pid, split where 30 minutes pass without one."""
     return ops.anomaly_sessions(history(spark, tables_dir), SESSION_GAP_SECONDS)
 
 
 def silent_pids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pids that logged nothing in the last 24 hours of the history."""
     return ops.silent_pids(history(spark, tables_dir), QUIET_HOURS)
 
 

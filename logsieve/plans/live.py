@@ -17,22 +17,27 @@ def _tail(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decode_live_tail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The live tail's JSON entries as typed records."""
     return ops.decode_live_tail(_tail(spark, tables_dir))
 
 
 def recent_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live panel: the newest 50 tail entries."""
     return ops.recent_logs(_tail(spark, tables_dir), RECENT_LIMIT)
 
 
 def recent_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live panel: anomalous entries among the newest 50 (limit first, then filter)."""
     return ops.recent_anomalies(_tail(spark, tables_dir), RECENT_LIMIT)
 
 
 def tail_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live stat panel: anomalous entries against all others in the tail."""
     return ops.tail_stats(ops.decode_live_tail(_tail(spark, tables_dir)))
 
 
 def encode_tail_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """History records as tail entries: JSON with true nulls and UTC times."""
     return ops.encode_tail_records(history(spark, tables_dir))
 
 

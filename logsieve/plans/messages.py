@@ -33,15 +33,18 @@ def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every topic message's payload as the text line the parser reads."""
     return decode(_messages(spark, tables_dir)).select(*MESSAGE_KEY, "log_line")
 
 
 def parse_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The six header fields of every topic message, partial parses kept."""
     parsed = parse(decode(_messages(spark, tables_dir)))
     return parsed.select(*MESSAGE_KEY, "date", "time", "pid", "level", "component", "message")
 
 
 def enrich_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed messages with length, numeric level, UTC time and forest label."""
     model = stored_forest(spark, tables_dir)
     records = enrich(parse(decode(spread_narrow(_messages(spark, tables_dir)))), model)
     return records.select(*MESSAGE_KEY, *RECORD_FIELDS)
@@ -56,18 +59,22 @@ def quarantine_unparsable_lines(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def parse_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic partition, messages that parse cleanly and that break each rule."""
     return quality.parse_quality_report(_messages(spark, tables_dir))
 
 
 def redelivered_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic partition, rows received more than once and offset gaps."""
     return quality.redelivered_messages(_messages(spark, tables_dir))
 
 
 def resent_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines sent as two or more distinct messages, with first and last publish time."""
     return quality.resent_lines(_messages(spark, tables_dir))
 
 
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far publish time trails the event time in the line, by lateness bucket."""
     return quality.late_arrivals(_messages(spark, tables_dir))
 
 

@@ -22,6 +22,7 @@ LOG_TOPIC = "chunkstore-logs"
 
 
 def run_topic_pipeline(spark: SparkSession, tables_dir: str, sinks: tuple[str, ...]) -> TopicPipeline:
+    """Stream the stored topic through the ingest with the given sinks, to completion."""
     prepare_session(spark)
     model = stored_forest(spark, tables_dir)
     root = fresh_dir(spark, "topic-ingest")
@@ -32,25 +33,30 @@ def run_topic_pipeline(spark: SparkSession, tables_dir: str, sinks: tuple[str, .
 
 
 def topic_pipeline_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The history the topic ingest stores."""
     pipeline = run_topic_pipeline(spark, tables_dir, ("history",))
     return pipeline.history_table().select(*MESSAGE_KEY, *RECORD_FIELDS, F.col("log_date").cast("date"))
 
 
 def stream_topic_to_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming ingest: every distinct message parsed, scored and stored by log_date."""
     return topic_pipeline_history(spark, tables_dir)
 
 
 def stream_topic_to_tail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming ingest: the live tail of the newest 1,000 messages once caught up."""
     pipeline = run_topic_pipeline(spark, tables_dir, ("tail",))
     return pipeline.final_tail().select("position", *MESSAGE_KEY, *RECORD_FIELDS)
 
 
 def stream_tail_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming ingest: anomalous against other entries of the final live tail."""
     pipeline = run_topic_pipeline(spark, tables_dir, ("tail",))
     return pipeline.tail_stats.read()
 
 
 def anomaly_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming ingest: one alert per anomalous message."""
     pipeline = run_topic_pipeline(spark, tables_dir, ("alerts",))
     alerts = pipeline.alerts_table()
     cols = [*MESSAGE_KEY, "pid", "level", "component", "message", "timestamp", "publish_ts"]
@@ -62,10 +68,12 @@ def anomaly_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_log_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming ingest: hourly counts by event time, late messages included."""
     return run_topic_pipeline(spark, tables_dir, ("trends",)).trends.read_or_empty()
 
 
 def stream_anomaly_by_pid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming ingest: the current ten pids with the most anomalous messages."""
     pipeline = run_topic_pipeline(spark, tables_dir, ("pids",))
     ranking = pipeline.pid_ranking.read()
     if ranking is None:
@@ -74,6 +82,7 @@ def stream_anomaly_by_pid(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_level_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming ingest: running message counts per level as written."""
     return run_topic_pipeline(spark, tables_dir, ("levels",)).levels.read_or_empty()
 
 

@@ -9,38 +9,47 @@ from logsieve.plans.common import history
 
 
 def log_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly records, errors and anomalies by stored timestamp."""
     return ops.log_trends(history(spark, tables_dir))
 
 
 def anomaly_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours with at least 5 anomalies and 3 times the previous day's hourly mean."""
     return ops.anomaly_spikes(history(spark, tables_dir), min_count=5, factor=3.0, window_hours=24)
 
 
 def busiest_error_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 minutes with the most ERROR records."""
     return ops.busiest_error_minutes(history(spark, tables_dir), k=20)
 
 
 def message_length_by_level(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact message length statistics per numeric level."""
     return ops.message_length_by_level(history(spark, tables_dir))
 
 
 def approx_msg_len_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate 50th, 90th and 99th message-length percentiles per level."""
     return ops.approx_msg_len_quantiles(history(spark, tables_dir))
 
 
 def daily_level_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records, errors or warnings and anomalies per UTC day and level."""
     return ops.daily_level_counts(history(spark, tables_dir))
 
 
 def pid_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pid: records, errors, anomalies and first and last timestamp."""
     return ops.pid_activity(history(spark, tables_dir))
 
 
 def component_level_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records and anomalies per component and level."""
     return ops.component_level_counts(history(spark, tables_dir))
 
 
 def anomaly_rate_by_component(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of scored records labelled anomalous, per component."""
     return ops.anomaly_rate_by_component(history(spark, tables_dir))
 
 
