@@ -165,20 +165,32 @@ class KeyedStore:
         """
         if self.keys != ["topic_partition", "msg_offset"]:
             raise ValueError("key look-up by offset ranges needs topic message keys")
-        batch = batch.dropDuplicates(self.keys)
+        # Offset ranges per topic partition (copies do not change them); a
+        # small table, cached until the batch's marks are recorded.
         ranges = batch.groupBy("topic_partition").agg(
             F.min("msg_offset").alias("lo"), F.max("msg_offset").alias("hi")
-        )
+        ).persist()
+        self._pending_marks = (batch_id, ranges)
+        batch = batch.dropDuplicates(self.keys)
         # One row per topic partition present in the batch; fetched only up to the cap.
         bounds = ranges.limit(_MAX_RANGE_PREDICATES + 1).collect()
-        self._pending_marks = (batch_id, [(r["topic_partition"], r["hi"]) for r in bounds])
         if not bounds:
             return batch
-        if len(bounds) <= _MAX_RANGE_PREDICATES and batch_id is not None:
+        if batch_id is not None and self._marks_cover_store(batch_id, ingest):
             marks = self.marks.read_before(batch_id)
-            high = {} if marks is None else {r["topic_partition"]: r["max_offset"] for r in marks.collect()}
-            overlapping = [r for r in bounds if r["topic_partition"] in high and r["lo"] <= high[r["topic_partition"]]]
-            if not overlapping and self._marks_cover_store(batch_id, ingest):
+            if marks is None:
+                return batch
+            if len(bounds) <= _MAX_RANGE_PREDICATES:
+                present = [r["topic_partition"] for r in bounds]
+                rows = marks.where(F.col("topic_partition").isin(present)).collect()
+                high = {r["topic_partition"]: r["max_offset"] for r in rows}
+                overlapping = any(
+                    r["topic_partition"] in high and r["lo"] <= high[r["topic_partition"]] for r in bounds
+                )
+            else:
+                hits = ranges.join(marks, "topic_partition").where(F.col("lo") <= F.col("max_offset"))
+                overlapping = bool(hits.limit(1).count())
+            if not overlapping:
                 return batch
         stored = self.read()
         if stored is None:
@@ -208,15 +220,16 @@ class KeyedStore:
 
     def record_marks(self) -> None:
         """After the batch is stored, publish the marks including its offsets."""
-        batch_id, highs = getattr(self, "_pending_marks", (None, []))
+        batch_id, ranges = getattr(self, "_pending_marks", (None, None))
         if batch_id is None:
             return
+        highs = ranges.select("topic_partition", F.col("hi").alias("max_offset"))
         previous = self.marks.read_before(batch_id)
-        merged = {} if previous is None else {r["topic_partition"]: r["max_offset"] for r in previous.collect()}
-        for tp, hi in highs:
-            merged[tp] = max(hi, merged.get(tp, hi))
-        rows = sorted(merged.items())
-        self.marks.publish(self.spark.createDataFrame(rows, _MARKS_SCHEMA), batch_id)
+        merged = highs if previous is None else previous.unionByName(highs)
+        merged = merged.groupBy("topic_partition").agg(F.max("max_offset").alias("max_offset"))
+        self.marks.publish(merged, batch_id)
+        ranges.unpersist()
+        self._pending_marks = (None, None)
 
     def write_batch(self, rows: DataFrame, ingest: str) -> bool:
         """Store this ingest's rows unless a complete attempt of it exists; True if written."""

@@ -62,3 +62,17 @@ def test_marks_skip_the_lookup_only_when_offsets_are_new(spark):
     # A redelivered offset below the marks is found and dropped.
     third = spark.createDataFrame([(0, 2), (0, 4), (2, 0), (2, 1)], schema)
     assert sorted(tuple(r) for r in store.unseen(third, "s-2", 2).collect()) == [(0, 4), (2, 1)]
+
+
+def test_marks_cover_batches_beyond_the_predicate_cap(spark, monkeypatch):
+    from logsieve.sources import store as store_module
+
+    monkeypatch.setattr(store_module, "_MAX_RANGE_PREDICATES", 2)
+    store = KeyedStore(spark, _root(spark), date_col=None)
+    schema = "topic_partition int, msg_offset long"
+    first = spark.createDataFrame([(p, o) for p in range(5) for o in range(3)], schema)
+    store.write_batch(store.unseen(first, "s-0", 0), "s-0")
+    store.record_marks()
+    assert sorted(tuple(r) for r in store.marks.read(0).collect()) == [(p, 2) for p in range(5)]
+    again = spark.createDataFrame([(4, 2), (4, 3), (0, 5), (1, 6)], schema)
+    assert sorted(tuple(r) for r in store.unseen(again, "s-1", 1).collect()) == [(0, 5), (1, 6), (4, 3)]
