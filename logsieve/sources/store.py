@@ -270,3 +270,19 @@ def fixed_width(col, width: int = 20):
 def batch_ingest(run: str, batch_id: int) -> str:
     """The ingest value of a micro-batch; stable across replays of that batch."""
     return f"{run}-{batch_id:012d}"
+
+
+class FormatSink:
+    """Appends each batch to any Spark data source (a document store's
+    connector, JDBC, ...), given its format name and options.
+
+    Such targets have no attempt folders, so a replayed micro-batch may be
+    appended twice (at-least-once); the Parquet stores above are the
+    exactly-once record.
+    """
+
+    def __init__(self, fmt: str, **options: str):
+        self.fmt, self.options = fmt, options
+
+    def write(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        rows.write.format(self.fmt).options(**self.options).mode("append").save()

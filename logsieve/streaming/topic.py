@@ -76,13 +76,15 @@ class TopicPipeline:
 
     def __init__(self, spark: SparkSession, model, root: str, sinks: Iterable[str] = ("history", "tail"),
                  run: str = "stream", tail_capacity: int = TAIL_CAPACITY, top_pids: int = 10,
-                 label: int = ANOMALY):
+                 label: int = ANOMALY, mirrors: Iterable = ()):
         unknown = set(sinks) - set(SINKS)
         if unknown:
             raise ValueError(f"unknown sinks {sorted(unknown)}")
         self.spark, self.model, self.root = spark, model, root.rstrip("/")
         self.sinks, self.run = set(sinks), run
         self.tail_capacity, self.top_pids, self.label = tail_capacity, top_pids, label
+        # Further targets that receive each batch's new history rows (FormatSink).
+        self.mirrors = list(mirrors)
         self.history = KeyedStore(spark, f"{self.root}/history")
         self.ledger = KeyedStore(spark, f"{self.root}/ledger", date_col=None)
         self.alerts = KeyedStore(spark, f"{self.root}/alerts", date_col=None)
@@ -111,6 +113,8 @@ class TopicPipeline:
                     fixed_width(F.col("msg_offset")),
                 ])
                 self.history.write_batch(stored.drop("publish_ts", "reason", "log_line"), ingest)
+                for mirror in self.mirrors:
+                    mirror.write(stored.drop("publish_ts", "reason", "log_line", "doc_id"), batch_id)
             else:
                 self.ledger.write_batch(fresh.select(*MESSAGE_KEY), ingest)
             ledger.record_marks()

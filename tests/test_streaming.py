@@ -187,3 +187,16 @@ def test_dashboard_reads_the_ingested_store(spark, scratch):
     assert [r["doc_id"].split("/")[0] for r in newest] == ["stream-000000000001"] * 3
     assert ops.total_logs(stored).first()[0] == len(rows)
     assert ops.anomaly_by_pid(stored).count() > 0
+
+
+def test_history_rows_are_mirrored_to_another_format(spark, scratch):
+    from logsieve.sources.store import FormatSink
+
+    rows = _messages()
+    mirror_path = f"{scratch}/mirror"
+    src = f"{scratch}/src"
+    _write_files(rows, src, [list(range(len(rows)))])
+    pipeline = TopicPipeline(spark, RuleModel(), f"{scratch}/out", sinks=("history",),
+                             mirrors=[FormatSink("json", path=mirror_path)])
+    pipeline.run_available(read_topic_archive(spark, src, streaming=True, glob="*.parquet"), f"{scratch}/ck")
+    assert spark.read.json(mirror_path).count() == pipeline.history_table().count() == len(rows)
