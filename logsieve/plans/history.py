@@ -31,7 +31,7 @@ def unified_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     history store, read back as the dashboard sees it."""
     pipeline = run_topic_pipeline(spark, tables_dir, ("history",))
     load_lines_into_history(tables(spark, tables_dir, "log_file_lines"), pipeline.history, "load-000000000000")
-    stored = pipeline.history.read()
+    stored = pipeline.history.read(merge_schema=True)
     origin = F.when(F.col("ingest").startswith("load-"), F.lit("file")).otherwise(F.lit("stream"))
     return stored.withColumn("origin", origin).select(*UNIFIED_COLUMNS)
 

@@ -142,14 +142,17 @@ class KeyedStore:
     def exists(self) -> bool:
         return bool(self._complete_batches())
 
-    def read(self) -> DataFrame | None:
-        """All stored rows of complete batches (without the attempt column);
-        batches of different shapes (streamed messages, bulk-loaded file
-        lines) are merged by column name."""
+    def read(self, merge_schema: bool = False) -> DataFrame | None:
+        """All stored rows of complete batches (without the attempt column).
+
+        ``merge_schema`` merges batches of different shapes (streamed
+        messages and bulk-loaded file lines) by column name; it reads every
+        file footer, so it is off for stores of one shape.
+        """
         paths = list(self._complete_batches().values())
         if not paths:
             return None
-        reader = self.spark.read.option("basePath", self.root).option("mergeSchema", "true")
+        reader = self.spark.read.option("basePath", self.root).option("mergeSchema", str(merge_schema).lower())
         return reader.parquet(*paths).drop("attempt")
 
     def unseen(self, batch: DataFrame, ingest: str, batch_id: int | None = None) -> DataFrame:
