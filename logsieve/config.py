@@ -28,6 +28,8 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+    # Request bodies are read as JSON usually is: a repeated key keeps its last value.
+    conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 

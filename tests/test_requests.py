@@ -134,3 +134,23 @@ def test_adhoc_rules(spark):
     assert sorted(r["doc_id"] for r in filter_adhoc(df, [{"key": "level_num", "value": [0]}]).collect()) == ["d"]
     assert filter_adhoc(df, [{"key": "nope", "value": "x"}]).count() == 0
     assert filter_adhoc(df, [{"key": "level_num", "value": 0}]).count() == 6
+
+
+def test_request_bodies_read_like_json(spark):
+    from logsieve.config import prepare_session
+    from logsieve.operators.requests import validate_requests
+
+    prepare_session(spark)
+    # Made-up request bodies: a repeated key (the last one counts), a reversed
+    # range, a truncated body and a JSON array.
+    rows = [
+        (1, "/query", '{"range":{"from":"x","to":"y"},"range":{"from":"2025-03-01T00:00:00Z","to":"2025-03-02T00:00:00Z"}}'),
+        (2, "/query", '{"range":{"from":"2025-03-02T00:00:00Z","to":"2025-03-01T00:00:00+05:30"}}'),
+        (3, "/annotations", '{"annotation":{"range":{"from":"2025-03-01T00:00:00Z"'),
+        (4, "/stats/total_logs", "[1, 2]"),
+        (5, "/stats/total_logs", "{}"),
+        (6, "/annotations", '{"annotation":{"range":{"from":1,"to":"2025-03-01T00:00:00Z"}}}'),
+    ]
+    df = spark.createDataFrame(rows, "request_id long, endpoint string, body string")
+    got = {r["request_id"]: r["problem"] for r in validate_requests(df).collect()}
+    assert got == {1: None, 2: "reversed_range", 3: "bad_json", 4: "bad_json", 5: None, 6: "missing_range"}
