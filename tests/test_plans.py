@@ -47,3 +47,12 @@ def test_time_range_prunes_history_partitions(spark):
     plan = _plan(picked)
     assert "PartitionFilters" in plan and "log_date" in plan.split("PartitionFilters")[1][:300]
     assert sorted(r["doc_id"] for r in picked.collect()) == ["d1", "d2"]
+
+
+def test_request_replay_reads_only_filtered_columns(spark, tables_root):
+    from logsieve.plans import requests
+
+    plan = _plan(requests.request_match_counts(spark, f"{tables_root}/sf0.01"))
+    scans = [line for line in plan.split("\n") if "FileScan" in line and "history_docs" in line]
+    read_schema = scans[0].split("ReadSchema:")[1]
+    assert "timestamp" in read_schema and "message" not in read_schema and "date:" not in read_schema
