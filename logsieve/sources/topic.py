@@ -68,16 +68,20 @@ def read_topic_archive(spark: SparkSession, path: str, streaming: bool = False,
 
 
 class KafkaSink:
-    """Keyless messages to a Kafka topic (at-least-once)."""
+    """Keyless messages to a Kafka topic (at-least-once).
 
-    def __init__(self, servers: str, topic: str):
+    Every in-sync replica must acknowledge a write (``acks=all``); extra
+    producer settings pass through as ``kafka.*`` options.
+    """
+
+    def __init__(self, servers: str, topic: str, **producer: str):
         self.servers, self.topic = servers, topic
+        self.producer = {"kafka.acks": "all", **producer}
 
     def write(self, messages: DataFrame, batch_id: int | None = None) -> None:
         out = messages.select(F.lit(None).cast("binary").alias("key"), "value")
-        out.write.format("kafka").option("kafka.bootstrap.servers", self.servers).option(
-            "topic", self.topic
-        ).save()
+        writer = out.write.format("kafka").option("kafka.bootstrap.servers", self.servers)
+        writer.option("topic", self.topic).options(**self.producer).save()
 
 
 class ArchiveSink:
