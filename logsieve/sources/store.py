@@ -142,18 +142,69 @@ class KeyedStore:
     def exists(self) -> bool:
         return bool(self._complete_batches())
 
+    def _latest_generation(self) -> tuple[str, set[str]] | None:
+        """(data path, covered ingests) of the newest complete compaction."""
+        gens = sorted(fs.list_dirs(self.spark, f"{self.root}/_generations"), reverse=True)
+        for name in gens:
+            base = f"{self.root}/_generations/{name}"
+            if _complete(self.spark, f"{base}/data") and _complete(self.spark, f"{base}/covers"):
+                covers = self.spark.read.parquet(f"{base}/covers").collect()
+                return f"{base}/data", {r["ingest"] for r in covers}
+        return None
+
     def read(self, merge_schema: bool = False) -> DataFrame | None:
         """All stored rows of complete batches (without the attempt column).
 
-        ``merge_schema`` merges batches of different shapes (streamed
+        The newest compacted generation, if any, stands in for the batches it
+        covers. ``merge_schema`` merges batches of different shapes (streamed
         messages and bulk-loaded file lines) by column name; it reads every
         file footer, so it is off for stores of one shape.
         """
-        paths = list(self._complete_batches().values())
-        if not paths:
+        batches = self._complete_batches()
+        generation = self._latest_generation()
+        covered = generation[1] if generation else set()
+        paths = [path for ingest, path in batches.items() if ingest not in covered]
+        merge = str(merge_schema).lower()
+        parts = []
+        if paths:
+            reader = self.spark.read.option("basePath", self.root).option("mergeSchema", merge)
+            parts.append(reader.parquet(*paths).drop("attempt"))
+        if generation:
+            parts.append(self.spark.read.option("mergeSchema", merge).parquet(generation[0]))
+        if not parts:
             return None
-        reader = self.spark.read.option("basePath", self.root).option("mergeSchema", str(merge_schema).lower())
-        return reader.parquet(*paths).drop("attempt")
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part, allowMissingColumns=True)
+        return out
+
+    def compact(self, generation: str) -> bool:
+        """Rewrite every complete batch into one compacted generation.
+
+        ``generation`` names it and must sort after earlier generations (for
+        example a zero-padded batch id or a UTC time stamp). The rows are
+        rebalanced by date and sorted by the keys, so a long-running stream's
+        many small batch files are read as few large ones. Nothing is
+        deleted: readers use the newest complete generation and the batches
+        written after it, and removing covered batch folders is left to the
+        operator. Returns False when there was nothing new to compact.
+        """
+        current = self._latest_generation()
+        batches = self._complete_batches()
+        if not batches or (current and set(batches) <= current[1]):
+            return False
+        rows = self.read(merge_schema=True)
+        base = f"{self.root}/_generations/{generation}-{_attempt_id()}"
+        out = rows.hint("rebalance", self.date_col) if self.date_col else rows
+        sort_cols = [c for c in [self.date_col, *self.keys] if c and c in rows.columns]
+        out = out.sortWithinPartitions(*sort_cols)
+        writer = out.write.partitionBy(self.date_col) if self.date_col else out.write
+        writer.parquet(f"{base}/data")
+        covered = sorted(set(batches) | (current[1] if current else set()))
+        self.spark.createDataFrame([(i,) for i in covered], "ingest string").coalesce(1).write.parquet(
+            f"{base}/covers"
+        )
+        return True
 
     def unseen(self, batch: DataFrame, ingest: str, batch_id: int | None = None) -> DataFrame:
         """Rows of ``batch`` whose key no other ingest has stored, one per key.

@@ -76,7 +76,7 @@ class TopicPipeline:
 
     def __init__(self, spark: SparkSession, model, root: str, sinks: Iterable[str] = ("history", "tail"),
                  run: str = "stream", tail_capacity: int = TAIL_CAPACITY, top_pids: int = 10,
-                 label: int = ANOMALY, mirrors: Iterable = ()):
+                 label: int = ANOMALY, mirrors: Iterable = (), compact_every: int | None = None):
         unknown = set(sinks) - set(SINKS)
         if unknown:
             raise ValueError(f"unknown sinks {sorted(unknown)}")
@@ -85,6 +85,8 @@ class TopicPipeline:
         self.tail_capacity, self.top_pids, self.label = tail_capacity, top_pids, label
         # Further targets that receive each batch's new history rows (FormatSink).
         self.mirrors = list(mirrors)
+        # Every this many batches, the history's batch folders are compacted.
+        self.compact_every = compact_every
         self.history = KeyedStore(spark, f"{self.root}/history")
         self.ledger = KeyedStore(spark, f"{self.root}/ledger", date_col=None)
         self.alerts = KeyedStore(spark, f"{self.root}/alerts", date_col=None)
@@ -134,6 +136,8 @@ class TopicPipeline:
             if "quarantine" in self.sinks:
                 rejected = fresh.where(F.col("reason").isNotNull()).select(*MESSAGE_KEY, "reason", "log_line")
                 self.quarantine.write_batch(rejected, ingest)
+            if "history" in self.sinks and self.compact_every and (batch_id + 1) % self.compact_every == 0:
+                self.history.compact(f"{batch_id:012d}")
         finally:
             fresh.unpersist()
 

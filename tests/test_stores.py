@@ -76,3 +76,24 @@ def test_marks_cover_batches_beyond_the_predicate_cap(spark, monkeypatch):
     assert sorted(tuple(r) for r in store.marks.read(0).collect()) == [(p, 2) for p in range(5)]
     again = spark.createDataFrame([(4, 2), (4, 3), (0, 5), (1, 6)], schema)
     assert sorted(tuple(r) for r in store.unseen(again, "s-1", 1).collect()) == [(0, 5), (1, 6), (4, 3)]
+
+
+def test_compaction_stands_in_for_covered_batches(spark):
+    import datetime as dt
+
+    store = KeyedStore(spark, _root(spark))
+    schema = "topic_partition int, msg_offset long, log_date date"
+    day = dt.date(2025, 3, 3)
+    for b in range(3):
+        rows = spark.createDataFrame([(0, 10 * b + i, day) for i in range(4)], schema)
+        store.write_batch(rows, f"s-{b:03d}")
+    before = sorted(tuple(r) for r in store.read().select("topic_partition", "msg_offset", "ingest").collect())
+    assert store.compact("g-001")
+    assert not store.compact("g-002")
+    after = sorted(tuple(r) for r in store.read().select("topic_partition", "msg_offset", "ingest").collect())
+    assert after == before
+    store.write_batch(spark.createDataFrame([(0, 99, day)], schema), "s-003")
+    assert store.read().count() == 13
+    fresh = spark.createDataFrame([(0, 5), (0, 99), (0, 100)], "topic_partition int, msg_offset long")
+    assert sorted(r["msg_offset"] for r in store.unseen(fresh, "s-004").collect()) == [5, 100]
+    assert store.compact("g-002") and store.read().count() == 13

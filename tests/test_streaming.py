@@ -61,10 +61,12 @@ def scratch(spark):
     return root
 
 
-def _run(spark, rows, splits, root, capacity=5, sinks=("history", "tail", "alerts", "trends", "pids", "levels")):
+def _run(spark, rows, splits, root, capacity=5, sinks=("history", "tail", "alerts", "trends", "pids", "levels"),
+         compact_every=None):
     src = f"{root}/src"
     _write_files(rows, src, splits)
-    pipeline = TopicPipeline(spark, RuleModel(), f"{root}/out", sinks=sinks, tail_capacity=capacity)
+    pipeline = TopicPipeline(spark, RuleModel(), f"{root}/out", sinks=sinks, tail_capacity=capacity,
+                             compact_every=compact_every)
     stream = read_topic_archive(spark, src, streaming=True, glob="*.parquet", max_files_per_trigger=1)
     pipeline.run_available(stream, f"{root}/out/_checkpoint")
     return pipeline
@@ -200,3 +202,13 @@ def test_history_rows_are_mirrored_to_another_format(spark, scratch):
                              mirrors=[FormatSink("json", path=mirror_path)])
     pipeline.run_available(read_topic_archive(spark, src, streaming=True, glob="*.parquet"), f"{scratch}/ck")
     assert spark.read.json(mirror_path).count() == pipeline.history_table().count() == len(rows)
+
+
+def test_compacting_while_streaming_keeps_the_history(spark, scratch):
+    rows = _messages()
+    rows_with_copies = rows + [rows[2], rows[30]]
+    n = len(rows)
+    splits = [list(range(0, 12)), list(range(12, 24)), list(range(24, n + 2))]
+    pipeline = _run(spark, rows_with_copies, splits, scratch, sinks=("history",), compact_every=2)
+    assert pipeline.history._latest_generation() is not None
+    assert _rows(pipeline.history_table(), COLS) == _rows(_expected_history(spark, rows), COLS)
