@@ -4,6 +4,8 @@ import datetime as dt
 import json
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from logsieve.operators.dashboard import effective_filters, filter_adhoc
 from logsieve.plans import requests as jobs
@@ -154,3 +156,44 @@ def test_request_bodies_read_like_json(spark):
     df = spark.createDataFrame(rows, "request_id long, endpoint string, body string")
     got = {r["request_id"]: r["problem"] for r in validate_requests(df).collect()}
     assert got == {1: None, 2: "reversed_range", 3: "bad_json", 4: "bad_json", 5: None, 6: "missing_range"}
+
+
+KEYS = ["level", "pid", "level_num", "is_anomaly", "component", "nope", "timestamp", ""]
+VALUES = [0, 1, -1, 2.0, 1.5, "0", "1", "INFO", "ERROR", "2716", "", [], [0], ["ERROR", "INFO"], [-1, "1"],
+          None, True, False, {}, {"a": 1}, [None], ["2716", 7]]
+
+
+def _made_up_history(spark):
+    """Made-up records covering each field type, NULLs included."""
+    base = dt.datetime(2025, 3, 10, 12, 0, 0)
+    rows = []
+    for i in range(24):
+        level = ["INFO", "WARN", "ERROR", "", None, "info"][i % 6]
+        level_num = {"INFO": 0, "WARN": 1, "ERROR": 2}.get(level)
+        rows.append((f"d{i:02d}", "100325", "170000", ["2716", "007", "7", ""][i % 4], level,
+                     ["a.B", "", None][i % 3], "m", 1, level_num, base + dt.timedelta(hours=i),
+                     [-1, 1, 0, None][i % 4]))
+    schema = ("doc_id string, date string, time string, pid string, level string, component string, "
+              "message string, msg_len int, level_num int, timestamp timestamp, is_anomaly int")
+    return spark.createDataFrame(rows, schema)
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(requests=st.lists(
+    st.lists(st.tuples(st.sampled_from(KEYS), st.sampled_from(VALUES)), max_size=4), min_size=1, max_size=8))
+def test_generated_filter_lists(spark, requests):
+    from logsieve.config import prepare_session
+    from logsieve.operators.requests import request_match_counts
+
+    prepare_session(spark)
+    history = _made_up_history(spark)
+    bodies = []
+    for i, filters in enumerate(requests):
+        body = {"range": {"from": "2025-03-10T00:00:00Z", "to": "2025-03-11T03:30:00+05:30"},
+                "adhocFilters": [{"key": k, "operator": "=", "value": v} for k, v in filters]}
+        bodies.append((i, "/query", json.dumps(body)))
+    reqs = spark.createDataFrame(bodies, "request_id long, endpoint string, body string")
+    got = {r["request_id"]: r["doc_count"] for r in request_match_counts(reqs, history).collect()}
+    docs = [r.asDict() for r in history.collect()]
+    want = {i: len(_matching(docs, json.loads(b))) for i, _, b in bodies}
+    assert got == want
