@@ -197,3 +197,31 @@ def test_generated_filter_lists(spark, requests):
     docs = [r.asDict() for r in history.collect()]
     want = {i: len(_matching(docs, json.loads(b))) for i, _, b in bodies}
     assert got == want
+
+
+def test_range_counts_cut_hours_exactly(spark):
+    from logsieve.operators.requests import range_counts
+
+    base = dt.datetime(2025, 3, 10, 0, 0, 0)
+    # Made-up event times: on hour boundaries, a microsecond either side, and in between.
+    times = []
+    for h in range(0, 50, 3):
+        for delta in (dt.timedelta(0), dt.timedelta(microseconds=1), dt.timedelta(minutes=59, seconds=59,
+                                                                                     microseconds=999999)):
+            times.append(base + dt.timedelta(hours=h) + delta)
+    rows = spark.createDataFrame([(t,) for t in times], "ts timestamp")
+    us = dt.timedelta(microseconds=1)
+    ranges = [
+        (base, base + dt.timedelta(hours=3)),
+        (base + us, base + dt.timedelta(hours=3) - us),
+        (base + dt.timedelta(minutes=30), base + dt.timedelta(minutes=40)),
+        (base + dt.timedelta(hours=3), base + dt.timedelta(hours=3)),
+        (base + dt.timedelta(hours=5), base + dt.timedelta(hours=1)),
+        (base - dt.timedelta(days=1), base + dt.timedelta(days=3)),
+        (base + dt.timedelta(hours=2, minutes=59, seconds=59, microseconds=999999), base + dt.timedelta(hours=6, microseconds=1)),
+    ]
+    reqs = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(ranges)],
+                                 "request_id long, range_from timestamp, range_to timestamp")
+    got = {r["request_id"]: r["_n"] for r in range_counts(reqs, rows, "ts", []).collect()}
+    want = {i: sum(1 for t in times if a <= t <= b) for i, (a, b) in enumerate(ranges)}
+    assert {i: got.get(i, 0) for i in want} == want
