@@ -81,6 +81,18 @@ def stream_anomaly_by_pid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranking
 
 
+def stream_late_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming ingest: one alert per message published more than a day after its event time."""
+    pipeline = run_topic_pipeline(spark, tables_dir, ("late",))
+    late = pipeline.late.read()
+    cols = [*MESSAGE_KEY, "pid", "level", "component", "timestamp", "publish_ts", "lag_seconds"]
+    if late is None:
+        return spark.createDataFrame([], "topic_partition int, msg_offset bigint, pid string, level string, "
+                                         "component string, timestamp timestamp, publish_ts timestamp, "
+                                         "lag_seconds double")
+    return late.select(*cols)
+
+
 def stream_level_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming ingest: running message counts per level as written."""
     return run_topic_pipeline(spark, tables_dir, ("levels",)).levels.read_or_empty()
@@ -125,3 +137,8 @@ FROM c ORDER BY n DESC, pid LIMIT 10"""
 STREAM_LEVEL_COUNTS_SQL = f"""WITH p AS (SELECT {HEADER_FIELDS_SQL}
            FROM (SELECT {DECODED_LINE_SQL} AS line FROM {_DISTINCT_MESSAGES_SQL}))
 SELECT level, count(*) AS messages FROM p GROUP BY level"""
+
+STREAM_LATE_ALERTS_SQL = _SCORED_DISTINCT_SQL + """
+SELECT topic_partition, msg_offset, pid, level, component, "timestamp", timezone('UTC', publish_ts) AS publish_ts,
+       (epoch_us(publish_ts) - epoch_us("timestamp")) / 1000000.0 AS lag_seconds
+FROM scored WHERE (epoch_us(publish_ts) - epoch_us("timestamp")) / 1000000.0 > 86400"""

@@ -11,7 +11,9 @@ enabled sink:
 * ``pids``     - anomalous message counts per pid and the current top ten;
 * ``levels``   - running message counts per level;
 * ``quarantine`` - messages whose header cannot be used, with the first rule
-  each breaks (they still flow to history unchanged).
+  each breaks (they still flow to history unchanged);
+* ``late``     - one alert per message published more than a day after the
+  event time in its line.
 
 All writes are idempotent per batch id, so the at-least-once replay of
 ``foreachBatch`` after a failure leaves every table unchanged. State lives in
@@ -46,7 +48,9 @@ def arrival_order() -> list:
     return [F.desc("publish_ts"), F.desc("topic_partition"), F.desc("msg_offset")]
 
 
-SINKS = ("history", "tail", "alerts", "trends", "pids", "levels", "quarantine")
+SINKS = ("history", "tail", "alerts", "trends", "pids", "levels", "quarantine", "late")
+# A message whose event time trails its publish time by more than this is late.
+LATE_AFTER_SECONDS = 86400
 
 TREND_SCHEMA = T.StructType([
     T.StructField("bucket_start", T.TimestampType()),
@@ -91,6 +95,7 @@ class TopicPipeline:
         self.ledger = KeyedStore(spark, f"{self.root}/ledger", date_col=None)
         self.alerts = KeyedStore(spark, f"{self.root}/alerts", date_col=None)
         self.quarantine = KeyedStore(spark, f"{self.root}/quarantine", date_col=None)
+        self.late = KeyedStore(spark, f"{self.root}/late", date_col=None)
         self.tail = SnapshotTable(spark, f"{self.root}/tail")
         self.tail_stats = SnapshotTable(spark, f"{self.root}/tail_stats")
         self.trends = SnapshotTable(spark, f"{self.root}/trends", TREND_SCHEMA)
@@ -136,6 +141,13 @@ class TopicPipeline:
             if "quarantine" in self.sinks:
                 rejected = fresh.where(F.col("reason").isNotNull()).select(*MESSAGE_KEY, "reason", "log_line")
                 self.quarantine.write_batch(rejected, ingest)
+            if "late" in self.sinks:
+                lag = (F.unix_micros("publish_ts") - F.unix_micros("timestamp")) / F.lit(1_000_000.0)
+                late = fresh.where(lag > F.lit(LATE_AFTER_SECONDS)).select(
+                    *MESSAGE_KEY, "pid", "level", "component", "timestamp", "publish_ts",
+                    lag.alias("lag_seconds"),
+                )
+                self.late.write_batch(late, ingest)
             if "history" in self.sinks and self.compact_every and (batch_id + 1) % self.compact_every == 0:
                 self.history.compact(f"{batch_id:012d}")
         finally:
