@@ -57,11 +57,6 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
 
 
-def utc_day_number(ts: Column) -> Column:
-    """Days since 1970-01-01 in UTC, used as an equi-join bucket for ranges."""
-    return F.floor(F.unix_seconds(ts) / 86400).cast("long")
-
-
 def iso_utc(ts: Column) -> Column:
     """``yyyy-MM-ddTHH:mm:ss+00:00``; the session runs in UTC (see config)."""
     return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss'+00:00'")

@@ -107,3 +107,26 @@ def test_access_log_stream_is_independent_of_file_batches(spark):
     assert got == want and len(got) == 4
     assert job.quarantine.read().count() == bad.count() == 3
     assert len(job.requests._complete_batches()) == 2
+
+
+def test_path_based_load_and_publish(spark):
+    from logsieve.plans.files import load_files_into_history, publish_files
+    from logsieve.sources.store import KeyedStore
+
+    root = _folder(spark)
+    # Made-up log file lines: one the loose grammar takes, one it drops, one blank.
+    _write(f"{root}/in/app.log", ["150124 103000 42 info a.B: up", " 150124 103000 42 INFO a.B: x", ""])
+    history = f"{root}/history"
+    load_files_into_history(spark, [f"{root}/in"], history, "load-1")
+    load_files_into_history(spark, [f"{root}/in"], history, "load-2")
+    stored = KeyedStore(spark, history, keys=["file_path", "line_no"]).read()
+    assert stored.count() == 2
+    assert {r["level"] for r in stored.collect()} == {"info"}
+    sink = ArchiveSink(f"{root}/topic")
+    publish_files(spark, [f"{root}/in"], sink)
+    values = sorted(bytes(r["value"]) for r in sink.read(spark).collect())
+    assert values == [b"150124 103000 42 INFO a.B: x", b"150124 103000 42 info a.B: up"]
+    import pytest
+
+    with pytest.raises(FileNotFoundError):
+        load_files_into_history(spark, [f"{root}/missing"], history, "load-3")
