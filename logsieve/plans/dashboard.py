@@ -115,7 +115,7 @@ TOTAL_LOGS_SQL = "SELECT count(*) AS total_count FROM history_docs"
 
 ANOMALY_COUNT_SQL = "SELECT count(*) FILTER (WHERE is_anomaly = -1) AS anomaly_count FROM history_docs"
 
-UNIQUE_PIDS_SQL = """SELECT count(DISTINCT pid) + max(CASE WHEN pid IS NULL THEN 1 ELSE 0 END) AS unique_pids
+UNIQUE_PIDS_SQL = """SELECT count(DISTINCT pid) + coalesce(max(CASE WHEN pid IS NULL THEN 1 ELSE 0 END), 0) AS unique_pids
 FROM history_docs"""
 
 LOGS_BY_LEVEL_SQL = 'SELECT level AS "Level", count(*) AS "Count" FROM history_docs GROUP BY level'

@@ -13,7 +13,9 @@ from logsieve.operators.parse import clean_lines as clean
 from logsieve.operators.parse import parse_access_logs as parse_access
 from logsieve.operators.parse import parse_logs_loose as parse_loose
 from logsieve.plans.common import UNICODE_WHITESPACE_SQL, tables
-from logsieve.schema import RECORD_FIELDS
+from pyspark.sql import types as T
+
+from logsieve.schema import ACCESS_SCHEMA, RECORD_FIELDS, record_columns_ddl
 from logsieve.sources import fs
 from logsieve.sources.files import read_log_files
 from logsieve.sources.store import KeyedStore, fixed_width, with_storage_id
@@ -84,7 +86,10 @@ def bulk_load_log_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     fs.require(spark, [table_path(tables_dir, "log_file_lines")])
     store = KeyedStore(spark, fresh_dir(spark, "history"), keys=LINE_KEY)
     load_lines_into_history(_lines(spark, tables_dir), store, "load-000000000000")
-    return store.read().select(*LINE_KEY, *RECORD_FIELDS)
+    stored = store.read()
+    if stored is None:
+        return spark.createDataFrame([], record_columns_ddl("file_path string", "line_no bigint"))
+    return stored.select(*LINE_KEY, *RECORD_FIELDS)
 
 
 def publish_log_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,7 +119,10 @@ def ingest_access_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     quarantine = KeyedStore(spark, f"{root}/quarantine", date_col=None, keys=LINE_KEY)
     requests.write_batch(good, "load-000000000000")
     quarantine.write_batch(bad, "load-000000000000")
-    return requests.read().select(*acc.REQUEST_COLUMNS, F.col("event_date").cast("date"))
+    stored = requests.read()
+    if stored is None:
+        return spark.createDataFrame([], T.StructType([*ACCESS_SCHEMA.fields, T.StructField("event_date", T.DateType())]))
+    return stored.select(*acc.REQUEST_COLUMNS, F.col("event_date").cast("date"))
 
 
 def access_traffic_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:

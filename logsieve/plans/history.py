@@ -11,10 +11,12 @@ from logsieve.plans.common import ENRICHED_MESSAGES_CTES_SQL, history, tables
 from logsieve.plans.files import PARSE_LOGS_LOOSE_SQL
 from logsieve.plans.files import load_lines_into_history
 from logsieve.plans.streams import run_topic_pipeline
-from logsieve.schema import RECORD_FIELDS
+from logsieve.schema import RECORD_FIELDS, record_columns_ddl
 from logsieve.sources.store import SnapshotTable
 
 UNIFIED_COLUMNS = ["origin", "topic_partition", "msg_offset", "file_path", "line_no", *RECORD_FIELDS]
+UNIFIED_DDL = record_columns_ddl("origin string", "topic_partition int", "msg_offset bigint", "file_path string",
+                                 "line_no bigint")
 
 
 def dedupe_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -32,6 +34,12 @@ def unified_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     pipeline = run_topic_pipeline(spark, tables_dir, ("history",))
     load_lines_into_history(tables(spark, tables_dir, "log_file_lines"), pipeline.history, "load-000000000000")
     stored = pipeline.history.read(merge_schema=True)
+    if stored is None:
+        return spark.createDataFrame([], UNIFIED_DDL)
+    for name, kind in (("topic_partition", "int"), ("msg_offset", "bigint"), ("file_path", "string"),
+                       ("line_no", "bigint")):
+        if name not in stored.columns:
+            stored = stored.withColumn(name, F.lit(None).cast(kind))
     origin = F.when(F.col("ingest").startswith("load-"), F.lit("file")).otherwise(F.lit("stream"))
     return stored.withColumn("origin", origin).select(*UNIFIED_COLUMNS)
 

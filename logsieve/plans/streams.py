@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from logsieve.config import fresh_dir, prepare_session
 from logsieve.plans.common import DECODED_LINE_SQL, ENRICHED_MESSAGES_CTES_SQL, HEADER_FIELDS_SQL, stored_forest
-from logsieve.schema import RECORD_FIELDS
+from logsieve.schema import RECORD_FIELDS, record_columns_ddl
 from logsieve.sources.topic import read_topic_archive
 from logsieve.streaming.topic import MESSAGE_KEY, TopicPipeline
 
@@ -32,10 +32,17 @@ def run_topic_pipeline(spark: SparkSession, tables_dir: str, sinks: tuple[str, .
     return pipeline
 
 
+HISTORY_DDL = record_columns_ddl("topic_partition int", "msg_offset bigint") + ", log_date date"
+TAIL_DDL = record_columns_ddl("position int", "topic_partition int", "msg_offset bigint")
+
+
 def topic_pipeline_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The history the topic ingest stores."""
     pipeline = run_topic_pipeline(spark, tables_dir, ("history",))
-    return pipeline.history_table().select(*MESSAGE_KEY, *RECORD_FIELDS, F.col("log_date").cast("date"))
+    stored = pipeline.history_table()
+    if stored is None:
+        return spark.createDataFrame([], HISTORY_DDL)
+    return stored.select(*MESSAGE_KEY, *RECORD_FIELDS, F.col("log_date").cast("date"))
 
 
 def stream_topic_to_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,13 +53,19 @@ def stream_topic_to_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_topic_to_tail(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming ingest: the live tail of the newest 1,000 messages once caught up."""
     pipeline = run_topic_pipeline(spark, tables_dir, ("tail",))
-    return pipeline.final_tail().select("position", *MESSAGE_KEY, *RECORD_FIELDS)
+    tail = pipeline.final_tail()
+    if tail is None:
+        return spark.createDataFrame([], TAIL_DDL)
+    return tail.select("position", *MESSAGE_KEY, *RECORD_FIELDS)
 
 
 def stream_tail_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming ingest: anomalous against other entries of the final live tail."""
     pipeline = run_topic_pipeline(spark, tables_dir, ("tail",))
-    return pipeline.tail_stats.read()
+    stats = pipeline.tail_stats.read()
+    if stats is None:
+        return spark.createDataFrame([(0, 0)], "anomaly bigint, normal bigint")
+    return stats
 
 
 def anomaly_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:

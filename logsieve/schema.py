@@ -84,3 +84,9 @@ ACCESS_SCHEMA = T.StructType(
         T.StructField("bytes", T.LongType()),
     ]
 )
+
+
+def record_columns_ddl(*leading: str) -> str:
+    """DDL of ``leading`` column definitions followed by the ten record fields."""
+    fields = [f"{f.name} {f.dataType.simpleString()}" for f in RECORD_SCHEMA.fields]
+    return ", ".join([*leading, *fields])

@@ -49,3 +49,11 @@ def modified(spark: SparkSession, path: str) -> int:
     while it.hasNext():
         latest = max(latest, int(it.next().getModificationTime()))
     return latest
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path``; empty when it does not exist."""
+    fs, p = _fs_and_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(p)]

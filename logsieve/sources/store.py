@@ -46,6 +46,11 @@ def _complete(spark: SparkSession, path: str) -> bool:
     return fs.exists(spark, f"{path}/_SUCCESS")
 
 
+def _has_rows(spark: SparkSession, path: str) -> bool:
+    """Whether a committed write left data behind (an empty partitioned write leaves only markers)."""
+    return any(not n.startswith(("_", ".")) for n in fs.list_names(spark, path))
+
+
 class SnapshotTable:
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType | None = None):
         self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
@@ -125,8 +130,12 @@ class KeyedStore:
         # Highest stored offset per topic partition, one version per batch.
         self.marks = SnapshotTable(spark, f"{self.root}/_marks", _MARKS_SCHEMA)
 
-    def _complete_batches(self) -> dict[str, str]:
-        """Ingest value -> path of its first complete attempt."""
+    def _complete_batches(self, with_rows: bool = False) -> dict[str, str]:
+        """Ingest value -> path of its first complete attempt.
+
+        ``with_rows`` leaves out batches that stored no rows (their attempt
+        holds only the commit marker), which have nothing to read.
+        """
         out: dict[str, str] = {}
         for name in sorted(fs.list_dirs(self.spark, self.root)):
             if not name.startswith("ingest="):
@@ -135,7 +144,8 @@ class KeyedStore:
             for attempt in sorted(fs.list_dirs(self.spark, batch)):
                 path = f"{batch}/{attempt}"
                 if attempt.startswith("attempt=") and _complete(self.spark, path):
-                    out[name[len("ingest="):]] = path
+                    if not with_rows or _has_rows(self.spark, path):
+                        out[name[len("ingest="):]] = path
                     break
         return out
 
@@ -160,7 +170,7 @@ class KeyedStore:
         messages and bulk-loaded file lines) by column name; it reads every
         file footer, so it is off for stores of one shape.
         """
-        batches = self._complete_batches()
+        batches = self._complete_batches(with_rows=True)
         generation = self._latest_generation()
         covered = generation[1] if generation else set()
         paths = [path for ingest, path in batches.items() if ingest not in covered]
@@ -194,6 +204,8 @@ class KeyedStore:
         if not batches or (current and set(batches) <= current[1]):
             return False
         rows = self.read(merge_schema=True)
+        if rows is None:
+            return False
         base = f"{self.root}/_generations/{generation}-{_attempt_id()}"
         out = rows.hint("rebalance", self.date_col) if self.date_col else rows
         sort_cols = [c for c in [self.date_col, *self.keys] if c and c in rows.columns]
