@@ -61,8 +61,10 @@ def scratch(spark):
     return root
 
 
-def _run(spark, rows, splits, root, capacity=5, sinks=("history", "tail", "alerts", "trends", "pids", "levels"),
-         compact_every=None):
+ALL_SINKS = ("history", "tail", "alerts", "trends", "pids", "levels", "quarantine", "late")
+
+
+def _run(spark, rows, splits, root, capacity=5, sinks=ALL_SINKS, compact_every=None):
     src = f"{root}/src"
     _write_files(rows, src, splits)
     pipeline = TopicPipeline(spark, RuleModel(), f"{root}/out", sinks=sinks, tail_capacity=capacity,
@@ -126,7 +128,10 @@ def test_replayed_batch_changes_nothing(spark, scratch):
         "alerts": _rows(pipeline.alerts_table(), ["topic_partition", "msg_offset"]),
         "trends": _rows(pipeline.trends.read(), ["bucket_start", "logs", "errors", "anomalies"]),
         "levels": _rows(pipeline.levels.read(), ["level", "messages"]),
+        "quarantine": _rows(pipeline.quarantine.read(), ["topic_partition", "msg_offset", "reason"]),
+        "late": _rows(pipeline.late.read(), ["topic_partition", "msg_offset", "lag_seconds"]),
     }
+    assert before["late"] and before["quarantine"]
     batch = spark.createDataFrame(rows, TOPIC_SCHEMA)
     pipeline.process_batch(batch, 0)
     after = {
@@ -135,6 +140,8 @@ def test_replayed_batch_changes_nothing(spark, scratch):
         "alerts": _rows(pipeline.alerts_table(), ["topic_partition", "msg_offset"]),
         "trends": _rows(pipeline.trends.read(), ["bucket_start", "logs", "errors", "anomalies"]),
         "levels": _rows(pipeline.levels.read(), ["level", "messages"]),
+        "quarantine": _rows(pipeline.quarantine.read(), ["topic_partition", "msg_offset", "reason"]),
+        "late": _rows(pipeline.late.read(), ["topic_partition", "msg_offset", "lag_seconds"]),
     }
     assert after == before
 
