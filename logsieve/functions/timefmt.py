@@ -58,8 +58,20 @@ def utc_date(ts: Column) -> Column:
 
 
 def iso_utc(ts: Column) -> Column:
-    """``yyyy-MM-ddTHH:mm:ss+00:00``; the session runs in UTC (see config)."""
-    return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss'+00:00'")
+    """``yyyy-MM-ddTHH:mm:ss+00:00`` in UTC, whatever the session time zone.
+
+    The date comes from the UTC day number and the clock from the seconds
+    into that day, so no session-zone rendering is involved.
+    """
+    secs = F.pmod(F.unix_seconds(ts), F.lit(86400))
+
+    def two(v: Column) -> Column:
+        return F.lpad(v.cast("int").cast("string"), 2, "0")
+
+    clock = F.concat_ws(":", two(F.floor(secs / 3600)), two(F.floor(F.pmod(secs, F.lit(3600)) / 60)),
+                        two(F.pmod(secs, F.lit(60))))
+    text = F.concat(F.date_format(utc_date(ts), "yyyy-MM-dd"), F.lit("T"), clock, F.lit("+00:00"))
+    return F.when(ts.isNotNull(), text)
 
 
 def parse_instant(text: Column) -> Column:

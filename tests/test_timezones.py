@@ -17,6 +17,8 @@ def _values(spark, zone):
             F.unix_micros(timefmt.hour_start(ts)).alias("hour"),
             F.unix_micros(timefmt.minute_start(ts)).alias("minute"),
             timefmt.utc_date(ts).alias("day"),
+            timefmt.iso_utc(ts).alias("iso"),
+            timefmt.iso_utc(F.lit(None).cast("timestamp")).alias("none"),
         ).first()
         return tuple(row)
     finally:
@@ -29,3 +31,4 @@ def test_same_results_in_any_session_zone(spark):
     event = dt.datetime(2024, 1, 15, 5, 0, tzinfo=dt.timezone.utc)
     assert utc[0] == int(event.timestamp() * 1_000_000)
     assert utc[1] == utc[0] and utc[3] == dt.date(2024, 1, 15)
+    assert utc[4] == "2024-01-15T05:00:00+00:00" and utc[5] is None
