@@ -20,6 +20,7 @@ ACCESS_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 
 
 def access_group(line: Column, name: str) -> Column:
+    """One capture group of the Common Log Format pattern."""
     return F.regexp_extract(line, ACCESS_PATTERN, ACCESS_GROUPS[name])
 
 
@@ -43,4 +44,5 @@ def request_parts(request: Column) -> list[Column]:
 
 
 def size_bytes(size: Column) -> Column:
+    """The response size as a number; '-' gives NULL."""
     return F.when(size != F.lit("-"), size.try_cast("long"))

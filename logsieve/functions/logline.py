@@ -54,6 +54,7 @@ LEVEL_CODES = {"INFO": 0, "WARN": 1, "ERROR": 2}
 
 
 def header_field(line: Column, field: str) -> Column:
+    """One header field of a line (see HEADER_PATTERNS)."""
     return F.regexp_extract(line, HEADER_PATTERNS[field], 1)
 
 
@@ -63,10 +64,12 @@ def header_fields(line: Column) -> list[Column]:
 
 
 def loose_match(line: Column) -> Column:
+    """Whether a line matches the bulk loader's grammar."""
     return line.rlike(LOOSE_PATTERN)
 
 
 def loose_fields(line: Column) -> list[Column]:
+    """date, time, pid, level and message of a line under the loose grammar."""
     return [
         F.regexp_extract(line, LOOSE_PATTERN, group).alias(name)
         for name, group in LOOSE_GROUPS.items()

@@ -40,6 +40,7 @@ def log_event_ts(date: Column, time: Column, date_order: str = "dmy",
 
 
 def epoch_millis(ts: Column) -> Column:
+    """Milliseconds since the epoch."""
     return F.unix_millis(ts)
 
 
@@ -49,6 +50,7 @@ def hour_start(ts: Column) -> Column:
 
 
 def minute_start(ts: Column) -> Column:
+    """Start of the UTC minute, independent of the session time zone."""
     return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 60) * 60)
 
 
@@ -80,4 +82,5 @@ def parse_instant(text: Column) -> Column:
 
 
 def literal_instant(text: str) -> Column:
+    """An ISO 8601 text constant as an instant."""
     return F.lit(text).try_cast("timestamp")

@@ -39,6 +39,7 @@ def access_traffic_by_hour(requests: DataFrame) -> DataFrame:
 
 
 def access_top_paths(requests: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most requested paths (ties by path) with their 404 counts."""
     counts = requests.where(F.col("path").isNotNull()).groupBy("path").agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_if(F.col("status") == 404).alias("not_found"),

@@ -104,10 +104,12 @@ def adhoc_predicate(logs: DataFrame, filters: Iterable[dict]) -> Column:
 
 
 def filter_adhoc(logs: DataFrame, filters: Iterable[dict]) -> DataFrame:
+    """Rows passing the ad-hoc filter list (see :func:`adhoc_predicate`)."""
     return logs.where(adhoc_predicate(logs, filters))
 
 
 def filter_anomalies(logs: DataFrame, label: int = ANOMALY) -> DataFrame:
+    """Rows whose model label equals ``label``; NULL never matches."""
     return logs.where(F.col("is_anomaly") == F.lit(label))
 
 
@@ -115,10 +117,12 @@ def filter_anomalies(logs: DataFrame, label: int = ANOMALY) -> DataFrame:
 
 
 def total_logs(logs: DataFrame) -> DataFrame:
+    """One row: the number of records, 0 when empty."""
     return logs.agg(F.count(F.lit(1)).alias("total_count"))
 
 
 def anomaly_count(logs: DataFrame, label: int = ANOMALY) -> DataFrame:
+    """One row: the number of records labelled ``label``."""
     return logs.agg(F.count_if(F.col("is_anomaly") == F.lit(label)).alias("anomaly_count"))
 
 
@@ -129,6 +133,7 @@ def unique_pids(logs: DataFrame) -> DataFrame:
 
 
 def logs_by_level(logs: DataFrame) -> DataFrame:
+    """Records per level value as written; NULL forms its own group."""
     return logs.groupBy(F.col("level").alias("Level")).agg(F.count(F.lit(1)).alias("Count"))
 
 
@@ -250,6 +255,7 @@ def metric_series(logs: DataFrame, targets: Sequence[str], start, end, filters=(
 
 
 def matching_count(logs: DataFrame, start, end, filters=()) -> DataFrame:
+    """One row: records in the inclusive range that pass the ad-hoc filters."""
     matched = filter_adhoc(filter_time_range(logs, start, end), filters)
     return matched.agg(F.count(F.lit(1)).alias("doc_count"))
 

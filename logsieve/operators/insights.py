@@ -22,6 +22,7 @@ BUCKET_SECONDS = 3600
 
 
 def message_template(message: Column) -> Column:
+    """The message with IPs, chunk ids, paths and numbers masked, in that order."""
     out = message
     for pattern, token in TEMPLATE_MASKS:
         out = F.regexp_replace(out, pattern, token)

@@ -23,6 +23,7 @@ REASONS = ["null_payload", "blank", "no_header", "bad_time", "unknown_level", "n
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
+    """One row per (topic_partition, msg_offset); redelivered copies are identical."""
     return messages.dropDuplicates(MESSAGE_KEY)
 
 
@@ -59,6 +60,7 @@ def quarantine_unparsable(messages: DataFrame) -> DataFrame:
 
 
 def parse_quality_report(messages: DataFrame) -> DataFrame:
+    """Per topic partition and reason ('ok' when usable), the number of distinct messages."""
     classified = classify_messages(messages)
     reasons = classified.select(*MESSAGE_KEY, F.coalesce(F.col("reason"), F.lit("ok")).alias("reason"))
     distinct = reasons.dropDuplicates(MESSAGE_KEY)
@@ -98,6 +100,7 @@ def resent_lines(messages: DataFrame) -> DataFrame:
 
 
 def lateness_bucket(lag_s: Column, ts: Column) -> Column:
+    """The lateness class of a lag in seconds; 'no_time' without an event time."""
     return (
         F.when(ts.isNull(), F.lit("no_time"))
         .when(lag_s < 0, F.lit("ahead"))

@@ -58,6 +58,7 @@ def anomaly_spikes(logs: DataFrame, min_count: int = 5, factor: float = 3.0,
 
 
 def busiest_error_minutes(logs: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` UTC minutes with the most ERROR records, ties by earlier minute."""
     errors = logs.where((F.col("level") == F.lit("ERROR")) & F.col("timestamp").isNotNull())
     counts = errors.groupBy(timefmt.minute_start(F.col("timestamp")).alias("minute")).agg(
         F.count(F.lit(1)).alias("errors")
@@ -67,6 +68,7 @@ def busiest_error_minutes(logs: DataFrame, k: int = 20) -> DataFrame:
 
 
 def daily_level_counts(logs: DataFrame, label: int = ANOMALY) -> DataFrame:
+    """Records, errors or warnings and anomalies per UTC day and level."""
     timed = logs.where(F.col("timestamp").isNotNull())
     return timed.groupBy(timefmt.utc_date(F.col("timestamp")).alias("log_date"), F.col("level")).agg(
         F.count(F.lit(1)).alias("records"),
@@ -76,6 +78,7 @@ def daily_level_counts(logs: DataFrame, label: int = ANOMALY) -> DataFrame:
 
 
 def pid_activity(logs: DataFrame, label: int = ANOMALY) -> DataFrame:
+    """Per pid: records, ERROR records, anomalies and first and last stored time."""
     return logs.where(F.col("pid").isNotNull()).groupBy("pid").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("level") == F.lit("ERROR")).alias("errors"),
@@ -86,6 +89,7 @@ def pid_activity(logs: DataFrame, label: int = ANOMALY) -> DataFrame:
 
 
 def component_level_counts(logs: DataFrame, label: int = ANOMALY) -> DataFrame:
+    """Records and anomalies per (component, level) of streamed records."""
     return logs.where(F.col("component").isNotNull()).groupBy("component", "level").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("is_anomaly") == F.lit(label)).alias("anomalies"),
@@ -93,6 +97,7 @@ def component_level_counts(logs: DataFrame, label: int = ANOMALY) -> DataFrame:
 
 
 def anomaly_rate_by_component(logs: DataFrame, label: int = ANOMALY) -> DataFrame:
+    """Scored records, anomalies and their share per component."""
     counts = logs.where(F.col("component").isNotNull()).groupBy("component").agg(
         F.count_if(F.col("is_anomaly").isin(-1, 1)).alias("scored"),
         F.count_if(F.col("is_anomaly") == F.lit(label)).alias("anomalies"),

@@ -52,6 +52,7 @@ def _has_rows(spark: SparkSession, path: str) -> bool:
 
 
 class SnapshotTable:
+    """A small table published as numbered, complete versions (see the module notes)."""
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType | None = None):
         self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
 

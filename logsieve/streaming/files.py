@@ -30,6 +30,7 @@ def _run(stream: DataFrame, handler, checkpoint: str, trigger: dict | None) -> S
 
 
 def await_done(query: StreamingQuery) -> None:
+    """Wait for a query to stop and raise its failure, if any."""
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
