@@ -19,7 +19,7 @@ SPACED_CHUNK = re.compile(f"[{UNICODE_SPACE}]*[^{UNICODE_SPACE}]+|[{UNICODE_SPAC
 CHUNK_START = re.compile(f"(?<=[^{UNICODE_SPACE}])[{UNICODE_SPACE}]")
 
 BLOCK_CHARS = 1_000_000
-MEMORY_CHUNKS = 1_000_000
+MEMORY_CHUNKS = 1_600_000
 
 
 def blocks(texts: Iterable[str]) -> Iterator[tuple[int, str]]:
@@ -36,14 +36,15 @@ class ChunkEncoder:
     """Encodes texts to token ids with ``encode_many``, which takes a list of
     chunks and returns the ids of each.
 
-    ``keep_space`` says whether white space is part of the tokens. At most
+    ``keep_space`` says whether white space is part of the tokens; if not, the
+    case of letters is not either. At most
     ``MEMORY_CHUNKS`` chunks are remembered; then the memory starts afresh.
     """
 
     def __init__(self, encode_many: Callable[[list[str]], Iterable[list[int]]], keep_space: bool):
         self.encode_many = encode_many
         self.keep_space = keep_space
-        self.split = SPACED_CHUNK.findall if keep_space else lambda text: text.encode().split()
+        self.split = SPACED_CHUNK.findall if keep_space else lambda text: text.encode().lower().split()
         self.marks = (",", ".") if keep_space else (b",", b".")
         self.known: dict[str | bytes, bytes] = {}
 

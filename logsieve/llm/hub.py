@@ -4,24 +4,46 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 
 from logsieve.llm.chunks import ChunkEncoder
 
+# Words of common Latin letters: no normaliser changes them and no pattern splits them.
+SPACED_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+LOWER_WORD = re.compile("[a-zß-öø-ÿ]+")
+
+
+def byte_letters() -> dict[int, str]:
+    """The letter that stands for each byte in byte-level vocabularies:
+    visible Latin-1 characters stand for themselves, the rest follow U+0100."""
+    seen = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = [b for b in range(256) if b not in seen]
+    return {b: chr(b) for b in seen} | {b: chr(0x100 + k) for k, b in enumerate(others)}
+
 
 @functools.lru_cache(maxsize=2)
 def library_encoder(path: str, keep_space: bool) -> ChunkEncoder:
-    """Encoder of a ``tokenizers`` JSON file.
+    """Encoder of a ``tokenizers`` JSON file with byte-level letters.
 
     The strings of special tokens in a text are ordinary text, so a document
-    cannot end itself. ``keep_space`` is true for byte-level vocabularies.
+    cannot end itself. ``keep_space`` is true for vocabularies with spaces, which
+    keep the case of letters; the others drop both. Simple words go to the
+    merging model straight away, all else through the whole tokenizer.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
+    whole = Tokenizer.from_file(path)
+    whole.encode_special_tokens = True
+    merger = Tokenizer(whole.model)
+    simple, letters = SPACED_WORD if keep_space else LOWER_WORD, byte_letters()
 
     def encode_many(chunks: list[str]) -> list[list[int]]:
-        return [e.ids for e in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
+        words = [c for c in chunks if simple.fullmatch(c)]
+        rest = [c for c in chunks if not simple.fullmatch(c)]
+        mapped = [w.encode().decode("latin-1").translate(letters) for w in words]
+        found = dict(zip(words, merger.encode_batch_fast(mapped, add_special_tokens=False), strict=True))
+        found |= zip(rest, whole.encode_batch_fast(rest, add_special_tokens=False), strict=True)
+        return [found[c].ids for c in chunks]
 
     return ChunkEncoder(encode_many, keep_space)
