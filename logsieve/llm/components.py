@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logsieve.llm.common import written
@@ -39,3 +39,22 @@ def connected(links: DataFrame) -> DataFrame:
         rows = written(_through_least(_toward_least(rows).distinct()).distinct(), "links")
     pairs = rows.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return pairs.unionByName(rows.select(F.col("b").alias("node"), F.col("b").alias("component"))).distinct()
+
+
+def open_pairs(entries: DataFrame, groups: DataFrame, attributes: DataFrame, condition: Column) -> DataFrame:
+    """Pairs (``a`` < ``b``) of nodes that share an entry but no group yet.
+
+    ``entries`` has ``token`` and ``node``, ``groups`` the components found so far.
+    Of each token's largest group, only pairs with other groups are formed, so a
+    token held by one large group costs nothing more. ``condition`` is on the
+    sides ``x`` and ``y``, which carry the ``attributes`` of their nodes.
+    """
+    placed = entries.join(groups, "node", "left").select("token", "node", F.coalesce("component", "node").alias("group"))
+    sizes = placed.groupBy("token", "group").agg(F.count("*").alias("k"))
+    largest = F.max_by("group", F.struct("k", "group")).alias("largest")
+    several = sizes.groupBy("token").agg(largest, F.count("*").alias("groups")).where("groups > 1")
+    rows = written(placed.join(several, "token").join(attributes, "node"), "open-entries")
+    apart = (F.col("x.token") == F.col("y.token")) & (F.col("x.group") != F.col("y.group"))
+    once = (F.col("y.group") == F.col("y.largest")) | (F.col("x.node") < F.col("y.node"))
+    pairs = rows.where(F.col("group") != F.col("largest")).alias("x").join(rows.alias("y"), apart & once & condition)
+    return pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logsieve.llm.common import documents, written
-from logsieve.llm.components import connected
+from logsieve.llm.components import connected, open_pairs
 from logsieve.llm.shingles import shingle_sets
 
 SIMILAR_PERCENT = 80
@@ -207,22 +207,10 @@ def link_sets(docs: DataFrame, described: DataFrame) -> DataFrame:
     first = written(verified(nearest, sets), "hub-links")
     groups = connected(first)
 
-    # Entries that still hold several groups; pairs of the largest one are settled.
-    placed = shared.join(groups, "node", "left").select("token", "node", F.coalesce("component", "node").alias("group"))
-    sizes = placed.groupBy("token", "group").agg(F.count("*").alias("k")).groupBy("token").agg(
-        F.max_by("group", F.struct("k", "group")).alias("largest"), F.count("*").alias("groups")
-    )
-    attributes = known.select("node", "n", "bitmap", "head")
-    open_rows = written(placed.join(sizes.where("groups > 1"), "token").join(attributes, "node"), "open-entries")
     common = F.array_intersect("x.head", "y.head")
-    pairs = (
-        open_rows.where(F.col("group") != F.col("largest")).alias("x")
-        .join(open_rows.alias("y"), (F.col("x.token") == F.col("y.token")) & (F.col("x.group") != F.col("y.group"))
-              & ((F.col("y.group") == F.col("y.largest")) | (F.col("x.node") < F.col("y.node"))) & _may_link("x", "y")
-              # A pair that agrees early is formed once, at its first common entry.
-              & ((F.size(common) == 0) | (F.get(common, F.lit(0)) == F.col("x.token"))))
-        .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
-    )
+    # A pair that agrees early is formed once, at its first common entry.
+    early = (F.size(common) == 0) | (F.get(common, F.lit(0)) == F.col("x.token"))
+    pairs = open_pairs(shared, groups, known.select("node", "n", "bitmap", "head"), _may_link("x", "y") & early)
     left, right = (
         known.select(F.col("node").alias(k), F.col("prefix").alias(f"{k}_prefix"), F.col("needed").alias(f"{k}_needed"))
         for k in "ab"

@@ -215,6 +215,18 @@ def score_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 50_000) ->
     return scored.withColumn("predicted", (F.col("score") >= KEEP_FROM).cast("int"))
 
 
+def keep_good(docs: DataFrame, labels: DataFrame, max_rows: int = 50_000) -> DataFrame:
+    """The rows of ``docs`` whose text scores 0.3 or more, unchanged."""
+    model = train_quality(written(feature_table(docs), "quality-features"), labels, max_rows)
+
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        rows = np.array([text_features(t or "") for t in texts], np.float32).reshape(-1, len(FEATURES))
+        return pd.Series(model.scores(rows.astype(np.float64)))
+
+    return docs.where(score("text") >= KEEP_FROM)
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A quality score for every document of the corpus."""
     return score_quality(documents(spark, tables_dir), read_table(spark, tables_dir, "labels"))
