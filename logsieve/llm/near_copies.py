@@ -30,7 +30,7 @@ from logsieve.llm.components import connected, open_pairs
 from logsieve.llm.shingles import shingle_sets
 
 SIMILAR_PERCENT = 80
-LONGEST_MATCH = 8
+MORE_MATCHES = 8
 VERIFY_COST = 4
 FREQUENT_PER_TASK = 1 << 15
 FREQUENT_TOTAL = 1 << 16
@@ -72,12 +72,17 @@ def frequent_sequences(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return tokens[order], top["n"].to_numpy(np.int64)[order]
 
 
+def least_matches(n):
+    """Entries that must agree at least, for a set of ``n`` (a number or column)."""
+    return n // 20 + 1 if isinstance(n, int) else F.floor(n / 20) + 1
+
+
 def ordered_prefix(found: np.ndarray, frequent: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, int]:
     """A set's prefix in the common order, and how many entries of it must agree.
 
     With a prefix ``m - 1`` longer than the shortest sound one, ``m`` entries
-    agree in any linked pair. ``m`` is chosen by the estimated cost: entries
-    looked up, plus pairs to verify.
+    agree in any linked pair. ``m`` is at least ``least_matches`` and chosen by
+    the estimated cost: entries looked up, plus pairs to verify.
     """
     n, weight = len(found), np.zeros(len(found), np.int64)
     if len(frequent):
@@ -87,9 +92,10 @@ def ordered_prefix(found: np.ndarray, frequent: np.ndarray, times: np.ndarray) -
             order = np.argsort(weight, kind="stable")
             found, weight = found[order], weight[order]
     shortest = n - -(-SIMILAR_PERCENT * n // 100)
-    matches = np.arange(1, min(LONGEST_MATCH, n - shortest) + 1)
+    first = least_matches(n)
+    matches = np.arange(first, min(first + MORE_MATCHES, n - shortest) + 1)
     met = np.cumsum(weight)[shortest + matches - 1]
-    best = int((shortest + matches + met + VERIFY_COST * met / matches).argmin()) + 1
+    best = int((shortest + matches + met + VERIFY_COST * met / matches).argmin()) + first
     return found[: shortest + best], best
 
 
@@ -153,8 +159,7 @@ def node_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
     same = texts["doc_id"].eqNullSafe(wanted["doc_id"]) & (texts["text_hash"] == wanted["text_hash"])
-    rows = texts.join(wanted, same).select("node", "text").mapInArrow(read, "node long, members binary")
-    return rows.dropDuplicates(["node"])
+    return texts.join(wanted, same).select("node", "text").mapInArrow(read, "node long, members binary")
 
 
 def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -171,7 +176,7 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         return pd.Series(out, dtype=bool)
 
     left, right = (sets.select(F.col("node").alias(k), F.col("members").alias(f"{k}_set")) for k in "ab")
-    return pairs.join(left, "a").join(right, "b").where(similar("a_set", "b_set")).select("a", "b")
+    return pairs.join(left, "a").join(right, "b").where(similar("a_set", "b_set")).select("a", "b").distinct()
 
 
 def _may_link(a: str, b: str) -> Column:
@@ -191,11 +196,14 @@ def link_sets(docs: DataFrame, described: DataFrame) -> DataFrame:
     shared = written(entries.where("k > 1").drop("k"), "shared-entries")
 
     met = shared.groupBy("node").agg(F.count("*").alias("met"))
-    known = nodes.join(met, "node").select(
+    # A linked set is at least 0.8 times as large, and asks for its own least matches.
+    enough = F.col("met") >= least_matches(F.ceil(F.col("n") * SIMILAR_PERCENT / 100))
+    known = nodes.join(met, "node").where(enough).select(
         "node", "n", "needed", "bitmap", "doc_id", "text_hash", F.slice("prefix", 1, HEAD).alias("head"), "prefix",
         (F.col("met") / F.size("prefix")).alias("share"),
     )
     known = written(known, "nodes")
+    shared = written(shared.join(known.select("node"), "node", "left_semi"), "shared-entries")
     sets = written(node_sets(docs, known.select("node", "doc_id", "text_hash")), "sets")
 
     # One comparison per node: with the most central node it shares entries with.
