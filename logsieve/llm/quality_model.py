@@ -143,7 +143,10 @@ def fit_additive(
     rate: float = 0.15,
     smooth: float = 5.0,
 ) -> AdditiveModel:
-    """Boost the features in turn, then the pairs that explain most of the rest."""
+    """Boost the features in turn, then the pairs that explain most of the rest.
+    Without rows, the model scores everything one half."""
+    if not len(rows):
+        return AdditiveModel([np.empty(0)] * rows.shape[1], 0.0, [np.zeros(1)] * rows.shape[1])
     model = AdditiveModel([np.unique(np.quantile(c, np.linspace(0, 1, max_bins + 1)[1:-1])) for c in rows.T])
     bins = model.bins(rows)
     sizes = [len(e) + 1 for e in model.edges]

@@ -116,7 +116,7 @@ def vote_weights(patterns: list[tuple[tuple[int, ...], int]], rounds: int = 50)
     direction.
     """
     outcomes = (GOOD, BAD, ABSTAIN)
-    n_rules = len(patterns[0][0]) if patterns else 0
+    n_rules = len(patterns[0][0])
     chance = [0.95 if BAD not in votes else 0.2 for votes, _ in patterns]
     start, weights = 0.0, [dict.fromkeys(outcomes, 0.0)] * n_rules
     for _ in range(rounds):
@@ -148,7 +148,7 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     votes = rules()
     measured = written(text_statistics(docs).withColumns(votes), "text-statistics")
     patterns = [(tuple(row[:-1]), row[-1]) for row in measured.groupBy(*votes).count().collect()]
-    start, weights = vote_weights(patterns)
+    start, weights = vote_weights(patterns or [((ABSTAIN,) * len(votes), 0)])
     odds = F.lit(start)
     for name, weight in zip(votes, weights, strict=True):
         odds = odds + F.when(F.col(name) == GOOD, weight[GOOD]).when(F.col(name) == BAD, weight[BAD]).otherwise(weight[ABSTAIN])
