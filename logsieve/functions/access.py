@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 ACCESS_PATTERN = (
     r'^([^ ]+) ([^ ]+) ([^ ]+) '
     r'\[([0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4})\] '
-    r'"([^"]*)" ([0-9]{3}) ([0-9]+|-)$'
+    r'"([^"]*)" ([0-9]{3}) ([0-9]+|-)\z'
 )
 ACCESS_GROUPS = {"host": 1, "ident": 2, "user": 3, "time": 4, "request": 5, "status": 6, "size": 7}
 ACCESS_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"

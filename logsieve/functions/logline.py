@@ -91,4 +91,4 @@ def message_length(message: Column) -> Column:
 
 def numeric_pid(pid: Column) -> Column:
     """The pid read as a decimal number ('007' is 7); NULL when not numeric."""
-    return F.when(pid.rlike(r"^[0-9]+$"), pid.try_cast("double"))
+    return F.when(pid.rlike(r"^[0-9]+\z"), pid.try_cast("double"))

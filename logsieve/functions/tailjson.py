@@ -30,7 +30,7 @@ _HAS_OFFSET = r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
 def whole_int(value: Column) -> Column:
     """A JSON number with a whole value as int; NaN, fractions and NULL give NULL."""
     ok = value.isNotNull() & ~F.isnan(value) & (value == F.floor(value))
-    return F.when(ok, value.cast("int"))
+    return F.when(ok, value.try_cast("int"))
 
 
 def tail_time(text: Column) -> Column:

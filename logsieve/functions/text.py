@@ -37,9 +37,9 @@ def is_blank(line: Column) -> Column:
 
 def strip_line_ending(line: Column) -> Column:
     """Drop trailing CR and LF characters only; leading blanks and tabs stay."""
-    return F.regexp_replace(line, r"[\r\n]+$", "")
+    return F.regexp_replace(line, r"[\r\n]+\z", "")
 
 
 def drop_one_trailing_cr(line: Column) -> Column:
     """What a text-mode reader of a CR LF file yields: the line minus one final CR."""
-    return F.regexp_replace(line, r"\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")

@@ -12,7 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SOURCE_OFFSET = "+0530"
-_SIX_DIGITS = r"^[0-9]{6}$"
+_SIX_DIGITS = r"^[0-9]{6}\z"
+# A whole date, with a time of day or without one; the time may name its zone.
+_INSTANT = r"^\s*[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?\s*(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?\s*\z"
 
 
 def _century(yy: Column) -> Column:
@@ -78,7 +80,7 @@ def iso_utc(ts: Column) -> Column:
 
 def parse_instant(text: Column) -> Column:
     """ISO 8601 text (``Z``, an offset or none, optional fraction) to an instant."""
-    return text.try_cast("timestamp")
+    return F.when(text.rlike(_INSTANT), text.try_cast("timestamp"))
 
 
 def literal_instant(text: str) -> Column:

@@ -30,6 +30,8 @@ from logsieve.schema import FOREST_SCHEMA
 
 FEATURES = ["pid", "msg_len", "level_num"]
 EULER_GAMMA = 0.5772156649
+# Rows a tree is grown on; scores are relative to a search among so many, however few there were.
+SAMPLE_SIZE = 256
 # Upper bound on stored forest rows accepted for broadcast: 1,000 trees of depth 8.
 MAX_FOREST_NODES = 1000 * 511
 
@@ -76,7 +78,6 @@ def _pack_forest(rows: pd.DataFrame) -> dict:
     leaf_h = depth + np.array([average_path_length(float(s)) for s in sizes])
     tree_ids = sorted({int(t) for t in trees})
     roots = np.array([key[(t, 0)] for t in tree_ids], dtype=np.int32)
-    root_size = float(max(sizes[roots]))
     cutoffs = rows["cutoff"].dropna().unique()
     levels = _structural_depth(roots, feat, left, right)
     full_feat, full_split, full_h = _complete_trees(roots, feat, split, left, right, leaf_h, levels)
@@ -85,7 +86,7 @@ def _pack_forest(rows: pd.DataFrame) -> dict:
         "full_feat": full_feat,
         "full_split": full_split,
         "full_h": full_h,
-        "norm": average_path_length(root_size),
+        "norm": average_path_length(SAMPLE_SIZE),
         "cutoff": float(cutoffs[0]) if len(cutoffs) else None,
     }
 
@@ -315,7 +316,7 @@ def train_isolation_forest(
     id_col: str,
     seed: int = 42,
     n_trees: int = 100,
-    sample_size: int = 256,
+    sample_size: int = SAMPLE_SIZE,
     max_depth: int = 8,
     contamination: float = 0.03,
     pool_rows: int = 1 << 18,

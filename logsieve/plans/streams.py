@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from logsieve.config import fresh_dir, prepare_session
 from logsieve.plans.common import DECODED_LINE_SQL, ENRICHED_MESSAGES_CTES_SQL, HEADER_FIELDS_SQL, stored_forest
 from logsieve.schema import RECORD_FIELDS, record_columns_ddl
+from logsieve.sources import fs
+from logsieve.sources.tables import table_path
 from logsieve.sources.topic import read_topic_archive
 from logsieve.streaming.topic import MESSAGE_KEY, TopicPipeline
 
@@ -27,7 +29,10 @@ def run_topic_pipeline(spark: SparkSession, tables_dir: str, sinks: tuple[str, .
     model = stored_forest(spark, tables_dir)
     root = fresh_dir(spark, "topic-ingest")
     pipeline = TopicPipeline(spark, model, root, sinks=sinks)
-    stream = read_topic_archive(spark, tables_dir, streaming=True, glob="log_messages.parquet", topic=LOG_TOPIC)
+    # A stream reads folders: the table's own, or the one that holds its single file.
+    table = table_path(tables_dir, "log_messages")
+    source, glob = (table, None) if fs.is_dir(spark, table) else (tables_dir, "log_messages.parquet")
+    stream = read_topic_archive(spark, source, streaming=True, glob=glob, topic=LOG_TOPIC)
     pipeline.run_available(stream, f"{root}/_checkpoint")
     return pipeline
 
@@ -37,8 +42,8 @@ TAIL_DDL = record_columns_ddl("position int", "topic_partition int", "msg_offset
 
 
 def topic_pipeline_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The history the topic ingest stores."""
-    pipeline = run_topic_pipeline(spark, tables_dir, ("history",))
+    """The history the topic ingest stores, while the same batches feed the live tail."""
+    pipeline = run_topic_pipeline(spark, tables_dir, ("history", "tail"))
     stored = pipeline.history_table()
     if stored is None:
         return spark.createDataFrame([], HISTORY_DDL)

@@ -163,13 +163,13 @@ class KeyedStore:
                 return f"{base}/data", {r["ingest"] for r in covers}
         return None
 
-    def read(self, merge_schema: bool = False) -> DataFrame | None:
+    def read(self, merge_schema: bool = True) -> DataFrame | None:
         """All stored rows of complete batches (without the attempt column).
 
         The newest compacted generation, if any, stands in for the batches it
         covers. ``merge_schema`` merges batches of different shapes (streamed
-        messages and bulk-loaded file lines) by column name; it reads every
-        file footer, so it is off for stores of one shape.
+        messages and bulk-loaded file lines) by column name. It reads every
+        file footer; a store known to hold one shape can turn it off.
         """
         batches = self._complete_batches(with_rows=True)
         generation = self._latest_generation()
