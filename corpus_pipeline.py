@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logsieve.llm.common import documents, tokenizer_file, written
+from logsieve.llm.common import documents, prepare_text_session, tokenizer_file, written
 from logsieve.llm.fuzzy_lines import dedupe_lines
 from logsieve.llm.near_copies import drop_near_copies
 from logsieve.llm.packing import pack_documents
@@ -19,6 +19,7 @@ from logsieve.sources.tables import read_table
 
 def quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the classifier, trained on the labels, does not reject."""
+    prepare_text_session(spark)
     return keep_good(docs, read_table(spark, tables_dir, "labels"))
 
 

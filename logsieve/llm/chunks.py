@@ -19,7 +19,7 @@ SPACED_CHUNK = re.compile(f"[{UNICODE_SPACE}]*[^{UNICODE_SPACE}]+|[{UNICODE_SPAC
 CHUNK_START = re.compile(f"(?<=[^{UNICODE_SPACE}])[{UNICODE_SPACE}]")
 
 BLOCK_CHARS = 1_000_000
-MEMORY_CHUNKS = 800_000
+MEMORY_CHUNKS = 500_000
 
 
 def blocks(texts: Iterable[str]) -> Iterator[tuple[int, str]]:

@@ -13,9 +13,18 @@ from logsieve.sources.tables import read_table
 WORD_SPACE = r"\x20\x09-\x0D"
 
 
+# Rows that reach a Python worker at once; texts are long.
+TEXT_ROWS = 1000
+
+
+def prepare_text_session(spark: SparkSession) -> None:
+    """Session settings for jobs that pass whole texts to Python workers."""
+    prepare_session(spark).conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXT_ROWS)
+
+
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents table, in a session prepared for the jobs."""
-    prepare_session(spark)
+    prepare_text_session(spark)
     return read_table(spark, tables_dir, "documents")
 
 
