@@ -109,8 +109,9 @@ def byte_bpe(path: str) -> ByteBpe:
     return ByteBpe(read_ranks(path))
 
 
-def encode_documents(docs: DataFrame, ranks: str) -> DataFrame:
-    """``doc_id`` and ``ids`` (little-endian unsigned 32-bit) of each document.
+def encode_documents(docs: DataFrame, ranks: str, with_decoded: bool = False) -> DataFrame:
+    """``doc_id`` and ``ids`` (little-endian unsigned 32-bit) of each document, and
+    with ``with_decoded`` the bytes that the ids decode to, from the same worker.
 
     A null or empty text has no ids. Rows stay as they come, repeated ones and
     null ``doc_id`` included; other columns are ignored.
@@ -119,9 +120,13 @@ def encode_documents(docs: DataFrame, ranks: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = list(byte_bpe(ranks).encode([t or "" for t in batch.column("text").to_pylist()]))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+            columns = {"doc_id": batch.column("doc_id"), "ids": pa.array(ids, pa.binary())}
+            if with_decoded:
+                columns["decoded"] = pa.array(map(byte_bpe(ranks).decode, ids), pa.binary())
+            yield pa.RecordBatch.from_pydict(columns)
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(encode, "doc_id long, ids binary")
+    fields = "doc_id long, ids binary" + ", decoded binary" * with_decoded
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(encode, fields)
 
 
 def decode_documents(encoded: DataFrame, ranks: str) -> DataFrame:
@@ -137,7 +142,7 @@ def decode_documents(encoded: DataFrame, ranks: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document encoded and decoded again, as counts and digests."""
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    both = decode_documents(encode_documents(documents(spark, tables_dir), ranks), ranks)
+    both = encode_documents(documents(spark, tables_dir), ranks, with_decoded=True)
     return both.select(
         "doc_id",
         (F.length("ids") / 4).cast("long").alias("n_tokens"),
