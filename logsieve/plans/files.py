@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from logsieve.schema import ACCESS_SCHEMA, RECORD_FIELDS, record_columns_ddl
 from logsieve.sources import fs
 from logsieve.sources.files import read_log_files
-from logsieve.sources.store import KeyedStore, fixed_width, with_storage_id
+from logsieve.sources.store import KeyedStore, fixed_width, history_store, with_storage_id
 from logsieve.sources.tables import table_path
 from logsieve.sources.topic import ArchiveSink
 
@@ -71,7 +71,7 @@ def load_lines_into_history(lines: DataFrame, store: KeyedStore, ingest: str) ->
 
 def load_files_into_history(spark: SparkSession, paths: list[str], history_root: str, ingest: str) -> None:
     """Backfill a history store from log files (missing paths are an error)."""
-    store = KeyedStore(spark, history_root, keys=LINE_KEY)
+    store = history_store(spark, history_root, keys=LINE_KEY)
     load_lines_into_history(read_log_files(spark, paths), store, ingest)
 
 
@@ -84,7 +84,7 @@ def publish_files(spark: SparkSession, paths: list[str], sink) -> None:
 def bulk_load_log_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append loosely parsed records to a history store, then read what was stored."""
     fs.require(spark, [table_path(tables_dir, "log_file_lines")])
-    store = KeyedStore(spark, fresh_dir(spark, "history"), keys=LINE_KEY)
+    store = history_store(spark, fresh_dir(spark, "history"), keys=LINE_KEY)
     load_lines_into_history(_lines(spark, tables_dir), store, "load-000000000000")
     stored = store.read()
     if stored is None:

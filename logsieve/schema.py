@@ -33,6 +33,19 @@ RECORD_SCHEMA = T.StructType(
     ]
 )
 
+# A record in the history store, whoever wrote it: topic messages carry their
+# topic key, lines of loaded or landed files their place in the file.
+HISTORY_SCHEMA = T.StructType(
+    [
+        T.StructField("doc_id", T.StringType()),
+        T.StructField("topic_partition", T.IntegerType()),
+        T.StructField("msg_offset", T.LongType()),
+        T.StructField("file_path", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        *RECORD_SCHEMA.fields,
+    ]
+)
+
 # Numeric record fields: the only ones that yield metric points.
 NUMERIC_FIELDS = ["msg_len", "level_num", "is_anomaly"]
 

@@ -17,12 +17,14 @@ stored by another batch can be dropped first (:meth:`KeyedStore.unseen`).
 
 from __future__ import annotations
 
+import time
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from logsieve.schema import HISTORY_SCHEMA
 from logsieve.sources import fs
 
 _PREFIX = "snapshot-"
@@ -122,11 +124,17 @@ class SnapshotTable:
 
 
 class KeyedStore:
-    """An append-only table keyed by ``keys`` (a topic message by default)."""
+    """An append-only table keyed by ``keys`` (a topic message by default).
+
+    With a ``schema`` (the data columns), every read returns exactly these
+    columns, NULL where a batch lacks them, and no file footer is read to
+    find out which columns exist.
+    """
 
     def __init__(self, spark: SparkSession, root: str, date_col: str | None = "log_date",
-                 keys: list[str] | None = None):
+                 keys: list[str] | None = None, schema: T.StructType | None = None):
         self.spark, self.root, self.date_col = spark, root.rstrip("/"), date_col
+        self.schema = schema
         self.keys = keys or ["topic_partition", "msg_offset"]
         # Highest stored offset per topic partition, one version per batch.
         self.marks = SnapshotTable(spark, f"{self.root}/_marks", _MARKS_SCHEMA)
@@ -169,19 +177,19 @@ class KeyedStore:
         The newest compacted generation, if any, stands in for the batches it
         covers. ``merge_schema`` merges batches of different shapes (streamed
         messages and bulk-loaded file lines) by column name. It reads every
-        file footer; a store known to hold one shape can turn it off.
+        file footer; a store known to hold one shape can turn it off, and one
+        with a fixed schema never needs it.
         """
         batches = self._complete_batches(with_rows=True)
         generation = self._latest_generation()
         covered = generation[1] if generation else set()
         paths = [path for ingest, path in batches.items() if ingest not in covered]
-        merge = str(merge_schema).lower()
         parts = []
         if paths:
-            reader = self.spark.read.option("basePath", self.root).option("mergeSchema", merge)
+            reader = self._reader(merge_schema, "attempt").option("basePath", self.root)
             parts.append(reader.parquet(*paths).drop("attempt"))
         if generation:
-            parts.append(self.spark.read.option("mergeSchema", merge).parquet(generation[0]))
+            parts.append(self._reader(merge_schema).parquet(generation[0]))
         if not parts:
             return None
         out = parts[0]
@@ -189,6 +197,15 @@ class KeyedStore:
             out = out.unionByName(part, allowMissingColumns=True)
         return out
 
+    def _reader(self, merge_schema: bool, *folders: str) -> DataFrameReader:
+        """A reader of the fixed schema, with the columns in folder names, or of what the files hold."""
+        if self.schema is None:
+            return self.spark.read.option("mergeSchema", str(merge_schema).lower())
+        fields = [*self.schema.fields, *(T.StructField(name, T.StringType()) for name in ("ingest", *folders))]
+        if self.date_col:
+            fields.append(T.StructField(self.date_col, T.DateType()))
+        return self.spark.read.schema(T.StructType(fields))
+
     def compact(self, generation: str) -> bool:
         """Rewrite every complete batch into one compacted generation.
 
@@ -317,10 +334,19 @@ class KeyedStore:
         return True
 
 
+def history_store(spark: SparkSession, root: str, keys: list[str] | None = None) -> KeyedStore:
+    """The log history under ``root``, the same table for every writer and reader:
+    the topic stream, landed files and bulk loads."""
+    return KeyedStore(spark, root, keys=keys, schema=HISTORY_SCHEMA)
+
+
 def with_storage_id(rows: DataFrame, ingest: str, order: list) -> DataFrame:
-    """Add ``doc_id``: text that sorts in storage order, the ingest first and
-    then ``order`` (columns rendered at fixed width so text order is value order)."""
-    parts = [F.lit(ingest)]
+    """Add ``doc_id``: text that sorts in storage order, whoever writes.
+
+    It starts with the time of the write in microseconds, then has the ingest and
+    ``order`` (columns rendered at fixed width so text order is value order).
+    """
+    parts = [F.lit(f"{time.time_ns() // 1000:017d}"), F.lit(ingest)]
     for col in order:
         if isinstance(col, str):
             parts.append(F.col(col))

@@ -19,7 +19,7 @@ from logsieve.operators.enrich import enrich_logs
 from logsieve.operators.parse import parse_logs
 from logsieve.schema import RECORD_FIELDS
 from logsieve.sources import files
-from logsieve.sources.store import KeyedStore, batch_ingest
+from logsieve.sources.store import KeyedStore, batch_ingest, fixed_width, history_store, with_storage_id
 
 LINE_KEY = ["file_path", "line_no"]
 
@@ -46,13 +46,15 @@ class LogDirToHistory:
     def __init__(self, spark: SparkSession, model, history_root: str, landing_root: str | None = None,
                  run: str = "files"):
         self.model, self.run, self.landing_root = model, run, landing_root
-        self.history = KeyedStore(spark, history_root, keys=LINE_KEY)
+        self.history = history_store(spark, history_root, keys=LINE_KEY)
 
     def process_batch(self, raw: DataFrame, batch_id: int) -> None:
         lines = files.relative_paths(files.number_lines(raw), self.landing_root)
         records = enrich_logs(parse_logs(lines), self.model)
         out = records.select(*LINE_KEY, *RECORD_FIELDS, timefmt.utc_date(F.col("timestamp")).alias("log_date"))
-        self.history.write_batch(out, batch_ingest(self.run, batch_id))
+        ingest = batch_ingest(self.run, batch_id)
+        out = with_storage_id(out, ingest, ["file_path", fixed_width(F.col("line_no"))])
+        self.history.write_batch(out, ingest)
 
     def start(self, spark: SparkSession, folder: str, checkpoint: str, glob: str = "*.log",
               trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:

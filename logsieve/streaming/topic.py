@@ -38,7 +38,14 @@ from logsieve.operators.live import TAIL_CAPACITY, newest_records, tail_stats
 from logsieve.operators.parse import decode_messages, parse_logs
 from logsieve.operators.quality import rejection_reason
 from logsieve.schema import RECORD_FIELDS
-from logsieve.sources.store import KeyedStore, SnapshotTable, batch_ingest, fixed_width, with_storage_id
+from logsieve.sources.store import (
+    KeyedStore,
+    SnapshotTable,
+    batch_ingest,
+    fixed_width,
+    history_store,
+    with_storage_id,
+)
 
 MESSAGE_KEY = ["topic_partition", "msg_offset"]
 
@@ -76,11 +83,15 @@ def enrich_messages(messages: DataFrame, model) -> DataFrame:
 
 
 class TopicPipeline:
-    """Parse, enrich and score topic messages into the enabled sinks under ``root``."""
+    """Parse, enrich and score topic messages into the enabled sinks under ``root``.
+
+    ``history_root`` names a history store elsewhere, which other jobs may fill too.
+    """
 
     def __init__(self, spark: SparkSession, model, root: str, sinks: Iterable[str] = ("history", "tail"),
                  run: str = "stream", tail_capacity: int = TAIL_CAPACITY, top_pids: int = 10,
-                 label: int = ANOMALY, mirrors: Iterable = (), compact_every: int | None = None):
+                 label: int = ANOMALY, mirrors: Iterable = (), compact_every: int | None = None,
+                 history_root: str | None = None):
         unknown = set(sinks) - set(SINKS)
         if unknown:
             raise ValueError(f"unknown sinks {sorted(unknown)}")
@@ -91,7 +102,7 @@ class TopicPipeline:
         self.mirrors = list(mirrors)
         # Every this many batches, the history's batch folders are compacted.
         self.compact_every = compact_every
-        self.history = KeyedStore(spark, f"{self.root}/history")
+        self.history = history_store(spark, history_root or f"{self.root}/history")
         self.ledger = KeyedStore(spark, f"{self.root}/ledger", date_col=None)
         self.alerts = KeyedStore(spark, f"{self.root}/alerts", date_col=None)
         self.quarantine = KeyedStore(spark, f"{self.root}/quarantine", date_col=None)

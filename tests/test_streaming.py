@@ -193,7 +193,7 @@ def test_dashboard_reads_the_ingested_store(spark, scratch):
     pipeline = _run(spark, rows, [list(range(0, 18)), list(range(18, len(rows)))], scratch, sinks=("history",))
     stored = pipeline.history_table()
     newest = ops.raw_logs(stored, n=3).orderBy("Rank").collect()
-    assert [r["doc_id"].split("/")[0] for r in newest] == ["stream-000000000001"] * 3
+    assert [r["doc_id"].split("/")[1] for r in newest] == ["stream-000000000001"] * 3
     assert ops.total_logs(stored).first()[0] == len(rows)
     assert ops.anomaly_by_pid(stored).count() > 0
 
@@ -219,3 +219,34 @@ def test_compacting_while_streaming_keeps_the_history(spark, scratch):
     pipeline = _run(spark, rows_with_copies, splits, scratch, sinks=("history",), compact_every=2)
     assert pipeline.history._latest_generation() is not None
     assert _rows(pipeline.history_table(), COLS) == _rows(_expected_history(spark, rows), COLS)
+
+
+def test_streams_and_loads_share_one_history(spark, scratch):
+    from logsieve.operators import dashboard as ops
+    from logsieve.plans.files import load_lines_into_history
+    from logsieve.streaming.files import LogDirToHistory
+
+    rows = _messages()
+    root = f"{scratch}/shared"
+    line = "030325 101112 77 INFO Loaded: made up for this test"
+    lines = spark.createDataFrame([("/a.log", 1, line), ("/a.log", 2, "no header")],
+                                  "file_path string, line_no long, log_line string")
+    pipeline = TopicPipeline(spark, RuleModel(), f"{scratch}/out", sinks=("history",), history_root=root)
+    # The store holds only loaded records when the first message arrives.
+    load_lines_into_history(lines, pipeline.history, "load-000000000000")
+    pipeline.process_batch(spark.createDataFrame(rows, TOPIC_SCHEMA), 0)
+    load_lines_into_history(lines, pipeline.history, "load-000000000001")
+    # Two messages arrive again, with a new one.
+    new = (1000, 0, "logs", BASE, b"030325 101113 78 INFO Late: made up for this test")
+    pipeline.process_batch(spark.createDataFrame([*rows[:2], new], TOPIC_SCHEMA), 1)
+    stored = pipeline.history_table()
+    assert stored.where("msg_offset IS NOT NULL").count() == len(rows) + 1
+    assert stored.where("file_path IS NOT NULL").count() == 2
+    assert [r["doc_id"].split("/")[1] for r in ops.raw_logs(stored, n=2).orderBy("Rank").collect()] == [
+        "stream-000000000001", "load-000000000001"]
+    # A landing folder's files go to the same table, and compacting keeps all of it.
+    landed = LogDirToHistory(spark, RuleModel(), root)
+    assert landed.history.schema == pipeline.history.schema
+    before = _rows(stored, ["doc_id", *COLS[2:]])
+    assert pipeline.history.compact("000000000001")
+    assert _rows(pipeline.history_table(), ["doc_id", *COLS[2:]]) == before
