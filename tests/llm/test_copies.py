@@ -71,6 +71,12 @@ def test_long_lines_with_a_changed_word_go(spark):
     assert rows[0] == 0 and rows[1] >= 17
 
 
+def test_lines_just_similar_enough_go(spark):
+    lines = ["garden flowers bloom early in", "garden flowers bloom early at", "garden flowers bloom on it"]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    assert {r.doc_id: r.n_removed for r in dedupe_lines(docs).collect()} == {0: 0, 1: 1, 2: 0}
+
+
 def test_repeated_lines_go(spark, odd_documents):
     out = dedupe_lines(odd_documents)
     assert out.columns == [*odd_documents.columns, "n_removed"]
