@@ -68,7 +68,40 @@ def test_long_lines_with_a_changed_word_go(spark):
     changed = [[*line[:60], "another", *line[61:]] for line in lines]
     docs = [(k, "\n".join(map(" ".join, some))) for k, some in enumerate((lines, changed))]
     rows = {r.doc_id: r.n_removed for r in dedupe_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
-    assert rows[0] == 0 and rows[1] >= 17
+    assert rows == {0: 0, 1: 20}
+
+
+def edits_apart(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_removed_lines_equal_comparing_all_pairs(spark):
+    """Made-up lines with words changed, dropped and added, up to a fifth of them and more."""
+    draw = random.Random(8)
+    word = lambda: "".join(draw.choices("abcdefghij", k=draw.randint(1, 9)))
+    lines = []
+    for n in (3, 4, 5, 6, 9, 10, 12, 14, 15, 19, 20, 30, 44, 60, 100):
+        words = [word() for _ in range(n)]
+        lines.append(words)
+        for edits in (n // 10, n // 5, n // 5, n // 4, n // 4 + 1):
+            copy = list(words)
+            for _ in range(edits):
+                at = draw.randrange(len(copy))
+                copy[at : at + draw.choice((0, 1, 1, 1))] = [word()] * draw.choice((0, 1, 1, 1))
+            lines.append(copy or words)
+    group = list(range(len(lines)))
+    for i, a in enumerate(lines):
+        for j, b in enumerate(lines[:i]):
+            if 5 * edits_apart(a, b) <= max(len(a), len(b)):
+                group = [group[j] if g == group[i] else g for g in group]
+    docs = spark.createDataFrame([(k, " ".join(words)) for k, words in enumerate(lines)], "doc_id long, text string")
+    removed = {r.doc_id for r in dedupe_lines(docs).collect() if r.n_removed}
+    assert removed == {k for k, g in enumerate(group) if g in group[:k]}
 
 
 def test_lines_just_similar_enough_go(spark):
@@ -83,7 +116,7 @@ def test_repeated_lines_go(spark, odd_documents):
     rows = {r.doc_id: r for r in out.collect()}
     assert out.count() == odd_documents.count()
     assert rows[1].n_removed == 0 and rows[2].text == ""
-    assert rows[3].n_removed == 1 and "garden" in rows[3].text  # the same words in another case
+    assert rows[3].n_removed == 2 and rows[3].text == ""  # one of 16 words changed, and the same words in another case
     assert rows[4].text is None and rows[5].text == "" and rows[6].text == " \n\t "
     assert rows[10].text == "line one has words\n\n12 34"
     assert dedupe_lines(odd_documents.where("false")).count() == 0
