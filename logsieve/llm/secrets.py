@@ -29,16 +29,26 @@ SECRET_FROM = 0.5
 MASK = "[secret]"
 CONTEXT_CHARS = 40
 
+KEY_START = r"AKIA|ASIA|gh[pousr]_|glpat-|xox[abp]-|sk[-_]|AIza|eyJ"
 CANDIDATE = re.compile(
-    r"-----BEGIN [A-Z ]*PRIVATE KEY-----[^-]*-----END [A-Z ]*PRIVATE KEY-----"
+    r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY[A-Z ]*-----[^-]*(?:-(?!----(?:BEGIN|END) )[^-]*)*-----END [A-Z0-9 ]*PRIVATE KEY[A-Z ]*-----"
     r"|(?:(?<=[=:])|(?<=[=:][ \"'])|(?<=[=:] [\"']))[^\s\"'=:,;]{8,}"
+    rf"|(?<![A-Za-z0-9_+/.-])(?:{KEY_START})[A-Za-z0-9_+/.-]{{12,}}={{0,2}}"
     r"|(?<![A-Za-z0-9_+/.-])(?=[A-Za-z_+/.-]*[0-9])[A-Za-z0-9_+/.-]{16,}={0,2}"
 )
+#: A value of any length after the name of a credential: all between quotes, or up to white space.
+NAMED_VALUE = re.compile(
+    r"(?:password|passwd|passphrase|passcode|pwd|secret|token|(?:api|access|secret|private|auth)[_ .-]?key|credentials?"
+    r"|(?<![a-z])(?:pass|auth))[\"']?\s{0,3}[=:]\s{0,3}"
+    r"(?:\"((?:\\.|[^\"\\\n])+)\"|'((?:\\.|[^'\\\n])+)'|[\"']?([^\s\"']\S*(?<![,;\"'])))",
+    re.I,
+)
 SECRET_WORDS = re.compile(r"pass|pwd|secret|token|api.?key|access.?key|auth|bearer|credential|private|login", re.I)
 HARMLESS_WORDS = re.compile(
     r"commit|sha|md5|digest|checksum|hash|uuid|guid|\bid\b|example|version|build|file|image|http|www|isbn|doi|order|phone", re.I
 )
-KEY_PREFIX = re.compile(r"-----BEGIN|AKIA|ASIA|gh[pousr]_|glpat-|xox[abp]-|sk[-_]|AIza|eyJ")
+KEY_PREFIX = re.compile(rf"-----BEGIN|{KEY_START}")
+PLAIN_WORDS = "required reset string none true null expired invalid missing optional changed value learn model field your this with".split()
 
 
 @functools.lru_cache(maxsize=1)
@@ -103,6 +113,7 @@ def made_up_findings(each: int = 150, seed: int = 11) -> pd.DataFrame:
     plain = lambda: " ".join(some(word, draw.randint(2, 9)) for _ in range(3)) + " "
     assign = lambda: plain() + named() + draw.choice(["=", ": ", ' = "', '="'])
     digits = lambda *sizes: draw.choice(sizes)
+    words = lambda low, high, between: between.join(draw.choices(PLAIN_WORDS, k=draw.randint(low, high)))
     formats: list[tuple[int, Callable[[], tuple[str, str]]]] = [
         (1, lambda: (plain(), "AKIA" + some(upper, 16))),
         (1, lambda: (plain(), draw.choice(["ghp_", "gho_", "glpat-", "sk-", "xoxb-", "AIza"]) + some(alnum, 36))),
@@ -110,6 +121,14 @@ def made_up_findings(each: int = 150, seed: int = 11) -> pd.DataFrame:
         (1, lambda: (assign(), some(alnum + "!#%+_-", draw.randint(8, 40)))),
         (1, lambda: (plain() + "authorization: bearer ", some(alnum + "_-", draw.randint(24, 120)))),
         (1, lambda: (plain(), f"-----BEGIN PRIVATE KEY-----{some(alnum + '+/', 800)}-----END PRIVATE KEY-----")),
+        (1, lambda: (plain(), f"-----BEGIN RSA PRIVATE KEY-----\nProc-Type: 4,ENCRYPTED\n\n{some(alnum + '+/', 800)}\n-----END RSA PRIVATE KEY-----")),
+        (1, lambda: (plain(), "AKIA" + some(string.ascii_uppercase, 16))),
+        (1, lambda: (assign(), some(word, draw.randint(2, 5)) + some(string.digits + "!#:=,;", draw.randint(1, 4)))),
+        (1, lambda: (assign(), some(alnum + "!#%+_-:=,;'", draw.randint(4, 20)))),
+        (1, lambda: (assign(), "".join(words(1, 1, "") + some(string.digits, draw.randint(1, 3)) for _ in range(draw.randint(1, 3))))),
+        (0, lambda: (assign(), words(1, 1, ""))),
+        (0, lambda: (assign(), words(2, 12, " "))),
+        (0, lambda: (plain(), "sk-" + words(3, 5, "-"))),
         (0, lambda: (plain() + draw.choice(["commit ", "sha256:", "md5 ", "checksum "]), some(hexa, digits(32, 40, 64)))),
         (0, lambda: (plain() + draw.choice(["", "id=", "uuid: "]), "-".join(some(hexa, n) for n in (8, 4, 4, 4, 12)))),
         (0, lambda: (plain(), some(string.digits, digits(16, 18, 20)))),
@@ -179,18 +198,26 @@ def train_forest(findings: pd.DataFrame, words: frozenset[str], trees: int = 40,
     return Forest([grow_tree(rows, labels, draw, depth) for _ in range(trees)])
 
 
+def candidates(text: str) -> list[tuple[int, int]]:
+    """``(start, end)`` of all strings to judge; some lie within others."""
+    found = {match.span() for match in CANDIDATE.finditer(text)}
+    return sorted(found | {match.span(match.lastindex) for match in NAMED_VALUE.finditer(text)})
+
+
 def find_secrets(texts: list[str | None], forest: Forest, words: frozenset[str]) -> list[list[tuple[int, int, float]]]:
-    """``(start, end, score)`` of the secrets in each text."""
+    """``(start, end, score)`` of the secrets in each text; those that overlap are one."""
     places, rows = [], []
     for k, text in enumerate(texts):
-        for found in CANDIDATE.finditer(text or ""):
-            a, b = found.span()
+        for a, b in candidates(text or ""):
             places.append((k, a, b))
-            rows.append(describe(text[max(0, a - CONTEXT_CHARS) : a], found[0], text[b : b + CONTEXT_CHARS], words))
+            rows.append(describe(text[max(0, a - CONTEXT_CHARS) : a], text[a:b], text[b : b + CONTEXT_CHARS], words))
     out: list[list[tuple[int, int, float]]] = [[] for _ in texts]
     if rows:
         for (k, a, b), score in zip(places, forest.scores(np.array(rows)), strict=True):
             if score >= SECRET_FROM:
+                if out[k] and a < out[k][-1][1]:
+                    start, end, best = out[k].pop()
+                    a, b, score = start, max(b, end), max(score, best)
                 out[k].append((a, b, float(score)))
     return out
 
