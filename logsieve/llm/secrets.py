@@ -78,23 +78,22 @@ def _kind(c: str) -> str:
 
 def describe(before: str, candidate: str, after: str, words: frozenset[str]) -> list[float]:
     """The forest's features of one candidate in its context."""
-    shown = candidate[:256]
-    kinds = [_kind(c) for c in shown]
+    kinds = [_kind(c) for c in candidate]
     changes = sum(a != b for a, b in zip(kinds, kinds[1:]))
-    n = len(shown)
+    n = len(candidate)
     return [
         min(len(candidate), 4096),
         changes / n,
-        len(set(shown)) / n,
+        len(set(candidate)) / n,
         kinds.count("0") / n,
         kinds.count("A") / n,
         kinds.count("-") / n,
-        covered(shown, words),
-        float("/" in before[-1:] or "://" in before or bool(re.search(r"\w/\w|\.\w{2,4}$", shown))),
+        covered(candidate, words),
+        float("/" in before[-1:] or "://" in before or bool(re.search(r"\w/\w|\.\w{2,4}$", candidate))),
         float(bool(SECRET_WORDS.search(before[-24:]))),
         float(bool(HARMLESS_WORDS.search(before[-24:] + " " + after[:12]))),
         float(before.rstrip(" \"'")[-1:] in ("=", ":")),
-        float(bool(KEY_PREFIX.match(shown))),
+        float(bool(KEY_PREFIX.match(candidate))),
     ]
 
 
