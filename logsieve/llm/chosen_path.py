@@ -4,21 +4,24 @@ Two documents link when their sets of two-word sequences have a Jaccard
 similarity of 0.8 or more. The search is a chosen-path set similarity join:
 
 * A tree picks two minwise tokens of every document; each leads to the branch of
-  the documents that picked the same one. Similar documents agree in a minwise
-  token as often as their sets do, so they share a branch with 96% or more.
-* A small branch is compared exhaustively. A large one branches again by other
-  tokens, until its documents have been told apart. What is left at the greatest
-  depth is compared, too.
+  the documents that picked the same one, which branches in two again by other
+  tokens. Documents agree in a minwise token as often as their sets do, so similar
+  ones share a branch with 92% or more, and others hardly ever.
+* A small branch is compared exhaustively. A large one branches again, until its
+  documents have been told apart. What is left at the greatest depth is compared,
+  too.
 * Several independent trees repeat this, so that hardly any link is missed.
 
 Documents with equal sets are one node. Each node is first compared with the most
-central one it shares branches with; large groups of copies are connected then,
-and count in a branch only with the documents that are not in the group yet.
-Candidates are confirmed on their whole sets.
+central ones it shares branches with, and with some others of large branches.
+Large groups of copies are connected then, and count in a branch only with the
+documents that are still apart.
+Candidates whose minwise tokens agree often enough are confirmed on their whole sets.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,11 +34,17 @@ from logsieve.llm.components import connected, open_pairs
 from logsieve.llm.near_copies import BITMAP_WORDS, SIMILAR_PERCENT, parity_bitmap, set_hash, verified
 from logsieve.llm.shingles import BLOCK_BYTES, mix, word_hashes
 
-TREES = 6
-DEPTH = 4
+TREES = 5
 BRANCHES = 2
+#: Tokens on the shortest and on the longest path.
+FIRST_DEPTH = 2
+DEPTH = 4
 #: A branch is small if at most so many documents lie outside its largest group.
-SMALL = 64
+SMALL = 16
+#: Documents that each one is compared with before groups are known.
+NEAREST = 4
+#: Of all 40 minwise tokens, linked documents agree in 32 on average, and in fewer than this once in 30 million pairs.
+LEAST_AGREED = 17
 
 _draw = np.random.default_rng(13)
 _FLIPS, _FACTORS = _draw.integers(1, 2**63, (2, TREES * DEPTH * BRANCHES), dtype=np.uint64)
@@ -97,18 +106,19 @@ def whole_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
     same = texts["doc_id"].eqNullSafe(wanted["doc_id"]) & (texts["text_hash"] == wanted["text_hash"])
-    return texts.join(wanted, same).select("node", "text").mapInArrow(read, "node long, members binary")
+    # The wanted documents grow with the corpus, so both sides are dealt by key at every size.
+    return texts.join(wanted.hint("merge"), same).select("node", "text").mapInArrow(read, "node long, members binary")
 
 
 def branches(entries: DataFrame, depth: int) -> DataFrame:
-    """``tree``, ``path`` and ``node`` of the branches that ``entries`` (``tree``,
-    ``path``, ``node``, ``tokens``) lead to at ``depth``."""
+    """``entries`` (``tree``, ``path``, ``node``, ``tokens``) moved on to the branches
+    that their tokens lead to at ``depth``."""
 
     def branch(k: int) -> Column:
         token = F.get("tokens", F.col("tree") * (DEPTH * BRANCHES) + depth * BRANCHES + k)
         return F.xxhash64("tree", "path", F.lit(k), token)
 
-    return entries.select("tree", F.explode(F.array(*map(branch, range(BRANCHES)))).alias("path"), "node")
+    return entries.select("tree", F.explode(F.array(*map(branch, range(BRANCHES)))).alias("path"), "node", "tokens")
 
 
 def _may_link() -> Column:
@@ -120,29 +130,57 @@ def _may_link() -> Column:
     )
 
 
+def likely(known: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The ``pairs`` (``a``, ``b``) that agree in enough minwise tokens."""
+    left, right = (known.select(F.col("node").alias(k), F.col("tokens").alias(f"{k}_tokens")) for k in "ab")
+    places = F.sequence(F.lit(0), F.lit(TREES * DEPTH * BRANCHES - 1))
+    agreed = F.size(F.filter(places, lambda i: F.get("a_tokens", i) == F.get("b_tokens", i)))
+    return written(pairs.join(left, "a").join(right, "b").where(agreed >= LEAST_AGREED).select("a", "b"), "candidates")
+
+
+def paired_sets(docs: DataFrame, known: DataFrame, pairs: DataFrame, present: DataFrame | None = None) -> DataFrame:
+    """The whole sets of the nodes in ``pairs``; those ``present`` are not read again."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    if present is not None:
+        wanted = wanted.join(present.select("node"), "node", "left_anti")
+    wanted = written(known.join(wanted, "node").select("node", "doc_id", "text_hash"), "wanted")
+    return written(whole_sets(docs, wanted), "sets")
+
+
+def first_partners(entries: DataFrame, known: DataFrame) -> DataFrame:
+    """Pairs (``a``, ``b``) that may link: each node with the central ones it shares most branches
+    with, and with some others of large branches."""
+    random = F.max_by("node", F.xxhash64("path", "node"))
+    offered = F.array_compact(F.array(F.max_by("node", F.struct("met", "node")), F.when(F.count("*") > SMALL, random)))
+    others = entries.join(known.select("node", "met"), "node").groupBy("path").agg(offered.alias("others"))
+    shared = entries.join(others, "path").select("node", F.explode("others").alias("other")).where("node != other")
+    # At most two for each of the node's branches.
+    ranked = F.sort_array(F.collect_list(F.struct("k", "other")), asc=False)
+    nearest = shared.groupBy("node", "other").agg(F.count("*").alias("k")).groupBy("node").agg(F.slice(ranked, 1, NEAREST).alias("nearest"))
+    pairs = nearest.select("node", F.explode("nearest.other").alias("other"))
+    x, y = (known.select("node", "n", "bitmap").alias(side) for side in "xy")
+    met = pairs.join(x, F.col("x.node") == pairs["node"]).join(y, (F.col("y.node") == F.col("other")) & _may_link())
+    return met.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+
+
 def linked_sets(docs: DataFrame, described: DataFrame) -> DataFrame:
     """``node`` and ``component`` of the nodes of ``described`` that have a link."""
     nodes = described.where("node is not null").dropDuplicates(["node"])
-    trunks = nodes.select(F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"), F.lit(0).alias("path"), "node", "tokens")
-    first = branches(trunks, 0)
-    crowds = first.groupBy("path").agg(F.count("*").alias("crowd")).where("crowd > 1")
-    entries = written(first.join(crowds, "path"), "branches")
-
-    # One comparison per node: with the most central node it shares branches with.
-    central = entries.groupBy("node").agg(F.sum("crowd").alias("met"))
-    known = written(nodes.join(central, "node"), "nodes")
-    hubs = entries.join(central, "node").groupBy("path").agg(F.max_by("node", F.struct("met", "node")).alias("hub"))
-    shared = entries.join(hubs, "path").where("node != hub").groupBy("node", "hub").agg(F.count("*").alias("k"))
-    nearest = shared.groupBy("node").agg(F.max_by("hub", F.struct("k", "hub")).alias("hub"))
-    sides = [known.select("node", "n", "bitmap").alias(side) for side in "xy"]
-    stars = nearest.join(sides[0], F.col("x.node") == nearest["node"]).join(sides[1], (F.col("y.node") == F.col("hub")) & _may_link())
-    stars = written(stars.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")), "candidates")
-    sets = written(whole_sets(docs, known.select("node", "doc_id", "text_hash")), "sets")
-    links = written(verified(stars, sets), "links")
+    paths = nodes.select(F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"), F.lit(0).cast("long").alias("path"), "node", "tokens")
+    for depth in range(FIRST_DEPTH):
+        paths = branches(paths, depth)
+    paths = paths.drop("tokens")
+    crowds = paths.groupBy("path").agg(F.count("*").alias("crowd")).where("crowd > 1")
+    entries = written(paths.join(crowds, "path"), "branches")
+    known = written(nodes.join(entries.groupBy("node").agg(F.sum("crowd").alias("met")), "node"), "nodes")
+
+    first = likely(known, first_partners(entries, known))
+    sets = paired_sets(docs, known, first)
+    links = written(verified(first, sets), "links")
     groups = written(connected(links), "linked-groups")
 
     small = []
-    for depth in range(1, DEPTH + 1):
+    for depth in range(FIRST_DEPTH, DEPTH + 1):
         placed = entries.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
         sizes = placed.groupBy("path", "group").agg(F.count("*").alias("k"))
         apart = sizes.groupBy("path").agg((F.sum("k") - F.max("k")).alias("apart")).where("apart > 0")
@@ -152,11 +190,13 @@ def linked_sets(docs: DataFrame, described: DataFrame) -> DataFrame:
         if depth < DEPTH:
             crowded = entries.where(F.col("apart") > SMALL).join(known.select("node", "tokens"), "node")
             entries = branches(crowded, depth)
-    compared = small[0]
-    for more in small[1:]:
-        compared = compared.unionByName(more)
-    pairs = open_pairs(compared, groups, known.select("node", "n", "bitmap"), _may_link())
-    return connected(links.unionByName(verified(written(pairs, "candidates"), sets)))
+    compared = functools.reduce(DataFrame.unionByName, small)
+    # A pair is formed once, at the first of the branches that it shares.
+    met = compared.groupBy("node").agg(F.sort_array(F.collect_list("token")).alias("branches"))
+    once = F.get(F.array_intersect("x.branches", "y.branches"), F.lit(0)) == F.col("x.token")
+    rest = likely(known, open_pairs(compared, groups, known.select("node", "n", "bitmap").join(met, "node"), _may_link() & once))
+    sets = sets.unionByName(paired_sets(docs, known, rest, present=sets))
+    return connected(links.unionByName(verified(rest, sets)))
 
 
 def copy_groups(docs: DataFrame) -> DataFrame:
