@@ -12,13 +12,18 @@ old version or a whole new one, never a mix, and nothing is deleted.
 
 ``KeyedStore`` appends micro-batches to a Parquet table laid out as
 ``<root>/ingest=<batch>/attempt=<id>/<date>=<d>``; rows whose key is already
-stored by another batch can be dropped first (:meth:`KeyedStore.unseen`).
+stored by another batch can be dropped first (:meth:`KeyedStore.unseen`). Its
+manifest lists the folders in use. Small files are merged day by day into
+``<root>/merged/part=<id>/<date>=<d>``; one change of the manifest then puts the
+merged folders in the place of the old ones, which no reader opens or lists again.
 """
 
 from __future__ import annotations
 
+import functools
 import time
 import uuid
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +31,11 @@ from pyspark.sql import types as T
 
 from logsieve.schema import HISTORY_SCHEMA
 from logsieve.sources import fs
+from logsieve.sources.manifest import Manifest
 
 _PREFIX = "snapshot-"
+# Merged files have about this size; folders below it are merged again when more arrives.
+FILE_BYTES = 128 << 20
 # Batches touching more topic partitions than this look up stored keys by a
 # join with their offset ranges instead of a pushed-down OR predicate.
 _MAX_RANGE_PREDICATES = 512
@@ -48,11 +56,6 @@ def _complete(spark: SparkSession, path: str) -> bool:
     return fs.exists(spark, f"{path}/_SUCCESS")
 
 
-def _has_rows(spark: SparkSession, path: str) -> bool:
-    """Whether a committed write left data behind (an empty partitioned write leaves only markers)."""
-    return any(not n.startswith(("_", ".")) for n in fs.list_names(spark, path))
-
-
 class SnapshotTable:
     """A small table published as numbered, complete versions (see the module notes)."""
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType | None = None):
@@ -136,66 +139,34 @@ class KeyedStore:
         self.spark, self.root, self.date_col = spark, root.rstrip("/"), date_col
         self.schema = schema
         self.keys = keys or ["topic_partition", "msg_offset"]
+        self.manifest = Manifest(spark, self.root)
         # Highest stored offset per topic partition, one version per batch.
         self.marks = SnapshotTable(spark, f"{self.root}/_marks", _MARKS_SCHEMA)
 
-    def _complete_batches(self, with_rows: bool = False) -> dict[str, str]:
-        """Ingest value -> path of its first complete attempt.
-
-        ``with_rows`` leaves out batches that stored no rows (their attempt
-        holds only the commit marker), which have nothing to read.
-        """
-        out: dict[str, str] = {}
-        for name in sorted(fs.list_dirs(self.spark, self.root)):
-            if not name.startswith("ingest="):
-                continue
-            batch = f"{self.root}/{name}"
-            for attempt in sorted(fs.list_dirs(self.spark, batch)):
-                path = f"{batch}/{attempt}"
-                if attempt.startswith("attempt=") and _complete(self.spark, path):
-                    if not with_rows or _has_rows(self.spark, path):
-                        out[name[len("ingest="):]] = path
-                    break
-        return out
-
     def exists(self) -> bool:
-        return bool(self._complete_batches())
-
-    def _latest_generation(self) -> tuple[str, set[str]] | None:
-        """(data path, covered ingests) of the newest complete compaction."""
-        gens = sorted(fs.list_dirs(self.spark, f"{self.root}/_generations"), reverse=True)
-        for name in gens:
-            base = f"{self.root}/_generations/{name}"
-            if _complete(self.spark, f"{base}/data") and _complete(self.spark, f"{base}/covers"):
-                covers = self.spark.read.parquet(f"{base}/covers").collect()
-                return f"{base}/data", {r["ingest"] for r in covers}
-        return None
-
-    def read(self, merge_schema: bool = True) -> DataFrame | None:
-        """All stored rows of complete batches (without the attempt column).
-
-        The newest compacted generation, if any, stands in for the batches it
-        covers. ``merge_schema`` merges batches of different shapes (streamed
-        messages and bulk-loaded file lines) by column name. It reads every
-        file footer; a store known to hold one shape can turn it off, and one
-        with a fixed schema never needs it.
-        """
-        batches = self._complete_batches(with_rows=True)
-        generation = self._latest_generation()
-        covered = generation[1] if generation else set()
-        paths = [path for ingest, path in batches.items() if ingest not in covered]
+        """Whether the store holds any rows."""
+        return bool(self.manifest.read()[1])
+
+    def _parts(self, merge_schema: bool, folders: Iterable[str] | None = None) -> list[DataFrame]:
+        """The live ``folders`` (all by default): batches as written, and merged ones."""
+        live = sorted(self.manifest.read()[1] if folders is None else folders)
         parts = []
-        if paths:
-            reader = self._reader(merge_schema, "attempt").option("basePath", self.root)
-            parts.append(reader.parquet(*paths).drop("attempt"))
-        if generation:
-            parts.append(self._reader(merge_schema).parquet(generation[0]))
-        if not parts:
-            return None
-        out = parts[0]
-        for part in parts[1:]:
-            out = out.unionByName(part, allowMissingColumns=True)
-        return out
+        for base, column, own in ((f"{self.root}/merged", "part", True), (self.root, "attempt", False)):
+            paths = [f"{self.root}/{p}" for p in live if p.startswith("merged/") == own]
+            if paths:
+                parts.append(self._reader(merge_schema, column).option("basePath", base).parquet(*paths))
+        return parts
+
+    def read(self, merge_schema: bool = True, folders: Iterable[str] | None = None) -> DataFrame | None:
+        """All stored rows, or those of some live ``folders``; None if there are none.
+
+        ``merge_schema`` merges batches of different shapes (streamed messages and
+        bulk-loaded file lines) by column name. It reads every file footer; a store
+        known to hold one shape can turn it off, and one with a fixed schema never
+        needs it.
+        """
+        parts = [part.drop("attempt", "part") for part in self._parts(merge_schema, folders)]
+        return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts) if parts else None
 
     def _reader(self, merge_schema: bool, *folders: str) -> DataFrameReader:
         """A reader of the fixed schema, with the columns in folder names, or of what the files hold."""
@@ -206,35 +177,84 @@ class KeyedStore:
             fields.append(T.StructField(self.date_col, T.DateType()))
         return self.spark.read.schema(T.StructType(fields))
 
-    def compact(self, generation: str) -> bool:
-        """Rewrite every complete batch into one compacted generation.
-
-        ``generation`` names it and must sort after earlier generations (for
-        example a zero-padded batch id or a UTC time stamp). The rows are
-        rebalanced by date and sorted by the keys, so a long-running stream's
-        many small batch files are read as few large ones. Nothing is
-        deleted: readers use the newest complete generation and the batches
-        written after it, and removing covered batch folders is left to the
-        operator. Returns False when there was nothing new to compact.
+    def file_report(self) -> DataFrame:
+        """``records``, ``files`` and ``bytes`` of each date, from the files that readers use."""
+        if not self.date_col:
+            raise ValueError("the store has no dates")
+        columns = [F.col(self.date_col).cast("date").alias(self.date_col), "_metadata.file_path", "_metadata.file_size"]
+        parts = [part.select(*columns) for part in self._parts(merge_schema=False)]
+        if not parts:
+            return self.spark.createDataFrame([], f"{self.date_col} date, records long, files long, bytes long")
+        files = functools.reduce(DataFrame.unionByName, parts).groupBy(self.date_col, "file_path", "file_size").agg(F.count("*").alias("n"))
+        return files.groupBy(self.date_col).agg(F.sum("n").alias("records"), F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
+
+    def compact(self, name: str = "merged") -> bool:
+        """Merge each date's small files; True if there were any.
+
+        Dates whose files are few and large are left as they are, so a run rewrites
+        only what has arrived since the last one, and at most one file's worth of
+        older rows a date. Readers see the old files until all dates are merged,
+        then the new ones. Writers may go on meanwhile. A run that stops halfway
+        changes nothing, and another run that merged the same files first wins.
+        Replaced files stay until an operator removes them.
         """
-        current = self._latest_generation()
-        batches = self._complete_batches()
-        if not batches or (current and set(batches) <= current[1]):
+        small: dict[str, list[tuple[str, int, int]]] = {}
+        for folder, (files, size) in self.manifest.read()[1].items():
+            if size < FILE_BYTES:
+                day = folder.rsplit("/", 1)[1] if self.date_col else ""
+                small.setdefault(day, []).append((folder, files, size))
+        chosen = [found for found in small.values() if sum(files for _, files, _ in found) > 1]
+        old = [folder for found in chosen for folder, _, _ in found]
+        rows = self.read(folders=old)
+        if rows is None:
             return False
-        rows = self.read(merge_schema=True)
+        # A date with more than one file's worth of rows is dealt to several tasks.
+        most = -(-max(sum(size for _, _, size in found) for found in chosen) // FILE_BYTES)
+        share = [F.lit(0)]
+        if most > 1:
+            days = {found[0][0].rsplit("=", 1)[1]: -(-sum(size for _, _, size in found) // FILE_BYTES) for found in chosen}
+            several = [F.lit(x) for day, n in days.items() if n > 1 for x in (day, n)]
+            day = F.coalesce(F.col(self.date_col).cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__")) if self.date_col else F.lit(next(iter(days)))
+            parts = F.coalesce(F.try_element_at(F.create_map(*several), day), F.lit(1))
+            share = [F.pmod(F.xxhash64(*(k for k in self.keys if k in rows.columns)), parts)]
+        tasks = 1 + 2 * sum(size for found in chosen for _, _, size in found) // FILE_BYTES
+        return self._replace(rows.repartition(tasks, *([self.date_col] if self.date_col else []), *share), old, name)
+
+    def rewrite(self, change: Callable[[DataFrame], DataFrame], name: str = "rewritten") -> bool:
+        """Put ``change`` of all rows in the place of the rows, in one step.
+
+        False, with nothing changed, if other files were replaced meanwhile. Batches
+        that arrive meanwhile stay as they are. An empty store stays empty.
+        """
+        old = list(self.manifest.read()[1])
+        rows = self.read(folders=old)
         if rows is None:
             return False
-        base = f"{self.root}/_generations/{generation}-{_attempt_id()}"
-        out = rows.hint("rebalance", self.date_col) if self.date_col else rows
+        changed = change(rows)
+        return self._replace(changed.hint("rebalance", self.date_col) if self.date_col else changed, old, name)
+
+    def _replace(self, rows: DataFrame, old: list[str], name: str) -> bool:
+        # A replayed batch must find that it was stored, although its folder is not live any more.
+        for batch in {folder.split("/")[0] for folder in old if not folder.startswith("merged/")}:
+            fs.create_text(self.spark, f"{self.root}/{batch}/_LISTED", "")
+        folder = f"merged/part={name}-{_attempt_id()}"
+        self._write(rows, folder)
+        return self.manifest.commit(self._sizes(folder), old)
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        # Sorting inside each task keeps one open file per task and makes
+        # the key columns' Parquet statistics selective.
         sort_cols = [c for c in [self.date_col, *self.keys] if c and c in rows.columns]
-        out = out.sortWithinPartitions(*sort_cols)
-        writer = out.write.partitionBy(self.date_col) if self.date_col else out.write
-        writer.parquet(f"{base}/data")
-        covered = sorted(set(batches) | (current[1] if current else set()))
-        self.spark.createDataFrame([(i,) for i in covered], "ingest string").coalesce(1).write.parquet(
-            f"{base}/covers"
-        )
-        return True
+        writer = rows.sortWithinPartitions(*sort_cols).write
+        (writer.partitionBy(self.date_col) if self.date_col else writer).parquet(f"{self.root}/{folder}")
+
+    def _sizes(self, folder: str) -> dict[str, list[int]]:
+        """The folders with data that one write left: one for each date, if the store has dates."""
+        found = [folder]
+        if self.date_col:
+            found = [f"{folder}/{day}" for day in fs.list_dirs(self.spark, f"{self.root}/{folder}") if not day.startswith(("_", "."))]
+        sizes = {f: fs.data_size(self.spark, f"{self.root}/{f}") for f in found}
+        return {f: size for f, size in sizes.items() if size[0]}
 
     def unseen(self, batch: DataFrame, ingest: str, batch_id: int | None = None) -> DataFrame:
         """Rows of ``batch`` whose key no other ingest has stored, one per key.
@@ -300,7 +320,7 @@ class KeyedStore:
         a store has one streaming writer), or nothing is stored yet."""
         if batch_id > 0:
             return self.marks._attempt(batch_id - 1) is not None
-        return not any(b != ingest for b in self._complete_batches())
+        return all(folder.startswith(f"ingest={ingest}/") for folder in self.manifest.read()[1])
 
     def record_marks(self) -> None:
         """After the batch is stored, publish the marks including its offsets."""
@@ -316,22 +336,25 @@ class KeyedStore:
         self._pending_marks = (None, None)
 
     def write_batch(self, rows: DataFrame, ingest: str) -> bool:
-        """Store this ingest's rows unless a complete attempt of it exists; True if written."""
-        if fs.glob_dirs(self.spark, f"{self.root}/ingest={ingest}/attempt=*/_SUCCESS"):
-            return False
-        out = rows
-        if self.date_col:
+        """Store this ingest's rows unless they are stored already; True if stored now."""
+        done = fs.glob_dirs(self.spark, f"{self.root}/ingest={ingest}/attempt=*/_SUCCESS")
+        if done:
+            # An earlier run wrote the rows; it may have stopped before listing them. The order matters:
+            # a batch that is replaced meanwhile is marked before it leaves the manifest.
+            folder = f"ingest={ingest}/{done[0].rsplit('/', 2)[1]}"
+            live = self.manifest.read()[1]
+            if any(f.startswith(folder) for f in live) or fs.exists(self.spark, f"{self.root}/ingest={ingest}/_LISTED"):
+                return False
+        else:
+            folder = f"ingest={ingest}/attempt={_attempt_id()}"
             # Rebalance by date: adaptive execution merges small dates into
             # one task and splits a busy date over several, so each batch
             # writes few files per date without one task holding a hot day.
-            out = out.hint("rebalance", self.date_col)
-        # Sorting inside each task keeps one open file per task and makes
-        # the key columns' Parquet statistics selective.
-        sort_cols = [c for c in [self.date_col, *self.keys] if c and c in out.columns]
-        out = out.sortWithinPartitions(*sort_cols)
-        writer = out.write.partitionBy(self.date_col) if self.date_col else out.write
-        writer.parquet(f"{self.root}/ingest={ingest}/attempt={_attempt_id()}")
-        return True
+            self._write(rows.hint("rebalance", self.date_col) if self.date_col else rows, folder)
+        sizes = self._sizes(folder)
+        if sizes:
+            self.manifest.commit(sizes)
+        return not done or bool(sizes)
 
 
 def history_store(spark: SparkSession, root: str, keys: list[str] | None = None) -> KeyedStore:

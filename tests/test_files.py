@@ -106,7 +106,7 @@ def test_access_log_stream_is_independent_of_file_batches(spark):
     want = sorted(tuple(r) for r in good.drop("event_date").collect())
     assert got == want and len(got) == 4
     assert job.quarantine.read().count() == bad.count() == 3
-    assert len(job.requests._complete_batches()) == 2
+    assert len({folder.split("/")[0] for folder in job.requests.manifest.read()[1]}) == 2
 
 
 def test_path_based_load_and_publish(spark):

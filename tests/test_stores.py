@@ -4,6 +4,8 @@ import os
 import uuid
 
 from logsieve.config import work_root
+from logsieve.sources import store as store_module
+from logsieve.sources.manifest import FULL_EVERY, Manifest
 from logsieve.sources.store import KeyedStore, SnapshotTable
 
 
@@ -97,3 +99,125 @@ def test_compaction_stands_in_for_covered_batches(spark):
     fresh = spark.createDataFrame([(0, 5), (0, 99), (0, 100)], "topic_partition int, msg_offset long")
     assert sorted(r["msg_offset"] for r in store.unseen(fresh, "s-004").collect()) == [5, 100]
     assert store.compact("g-002") and store.read().count() == 13
+
+
+def test_changes_of_several_writers_all_count(spark):
+    root = _root(spark)
+    one, other = Manifest(spark, root), Manifest(spark, root)
+    assert one.read() == (0, {})
+    for k in range(FULL_EVERY + 3):
+        assert (one, other)[k % 2].commit({f"f{k}": [1, k]})
+    assert one.commit({"both": [2, 5]}, remove=["f0", "f21"])
+    assert not other.commit({"again": [1, 1]}, remove=["f0"])
+    version, live = other.read()
+    assert version == FULL_EVERY + 4
+    assert live == {f"f{k}": [1, k] for k in range(FULL_EVERY + 3) if k not in (0, 21)} | {"both": [2, 5]}
+
+
+def test_a_taken_number_is_tried_again(spark, monkeypatch):
+    """Another writer commits between reading the last version and writing the next one."""
+    root = _root(spark)
+    mine, other = Manifest(spark, root), Manifest(spark, root)
+    read = mine.read
+    calls = []
+
+    def read_then_lose():
+        found = read()
+        calls.append(found)
+        if len(calls) == 1:
+            other.commit({"theirs": [1, 1]})
+        return found
+
+    monkeypatch.setattr(mine, "read", read_then_lose)
+    assert mine.commit({"mine": [1, 1]})
+    assert len(calls) == 2 and set(other.read()[1]) == {"theirs", "mine"}
+
+
+DAYS = "topic_partition int, msg_offset long, log_date date"
+
+
+def _store_of_days(spark, batches=3):
+    """A made-up store: every batch has rows of two days and one row without a date."""
+    import datetime as dt
+
+    store = KeyedStore(spark, _root(spark))
+    for b in range(batches):
+        days = (dt.date(2025, 3, 3), dt.date(2025, 3, 4), None)
+        rows = [(0, 10 * b + i, days[i % 3]) for i in range(7)]
+        store.write_batch(spark.createDataFrame(rows, DAYS), f"s-{b:03d}")
+    return store
+
+
+def _all(store):
+    return sorted(map(str, store.read().select("topic_partition", "msg_offset", "log_date", "ingest").collect()))
+
+
+def test_file_report_equals_what_lies_in_storage(spark):
+    store = _store_of_days(spark)
+    stored = {}
+    for folder, _, names in os.walk(store.root):
+        data = [n for n in names if n.endswith(".parquet")]
+        if data:
+            found = stored.setdefault(folder.rsplit("=", 1)[1], [0, 0])
+            found[0] += len(data)
+            found[1] += sum(os.path.getsize(f"{folder}/{n}") for n in data)
+    report = {str(r.log_date or "__HIVE_DEFAULT_PARTITION__"): r for r in store.file_report().collect()}
+    assert {day: [r.files, r.bytes] for day, r in report.items()} == stored
+    assert sorted(r.records for r in report.values()) == [6, 6, 9]
+    assert store.compact()
+    assert {r.files for r in store.file_report().collect()} == {1}
+    assert KeyedStore(spark, _root(spark)).file_report().count() == 0
+
+
+def test_only_dates_with_several_small_files_are_merged(spark, monkeypatch):
+    store = _store_of_days(spark)
+    before = _all(store)
+    assert store.compact() and _all(store) == before
+    merged = set(store.manifest.read()[1])
+    import datetime as dt
+
+    store.write_batch(spark.createDataFrame([(0, 99, dt.date(2025, 3, 3))], DAYS), "s-099")
+    assert store.compact()
+    # The other dates keep the files they have.
+    assert len(merged & set(store.manifest.read()[1])) == 2
+    # Files above the wanted size stay; a date that needs more than one is dealt to several.
+    size = max(size for _, size in store.manifest.read()[1].values())
+    monkeypatch.setattr(store_module, "FILE_BYTES", size)
+    other = _store_of_days(spark, 5)
+    before = _all(other)
+    assert other.compact() and _all(other) == before
+    assert max(files for files, _ in other.manifest.read()[1].values()) > 1
+
+
+def test_compaction_that_stops_or_loses_changes_nothing(spark, monkeypatch):
+    store = _store_of_days(spark)
+    before, live = _all(store), store.manifest.read()
+    monkeypatch.setattr(store.manifest, "commit", lambda *a: 1 / 0)
+    try:
+        store.compact()
+    except ZeroDivisionError:
+        pass
+    assert _all(store) == before and Manifest(spark, store.root).read() == live
+    # The replay of a batch whose files another run has merged meanwhile adds nothing.
+    again = KeyedStore(spark, store.root)
+    assert again.compact()
+    assert not again.write_batch(spark.createDataFrame([(0, 0, None)], DAYS), "s-000")
+    assert _all(again) == before
+
+
+def test_a_batch_written_but_not_listed_is_listed_by_its_replay(spark, monkeypatch):
+    store = KeyedStore(spark, _root(spark), date_col=None)
+    rows = spark.createDataFrame([(0, 1)], "topic_partition int, msg_offset long")
+    with monkeypatch.context() as stopped:
+        stopped.setattr(store.manifest, "commit", lambda *a: None)
+        store.write_batch(rows, "s-000")
+    assert store.read() is None
+    assert store.write_batch(rows, "s-000") and not store.write_batch(rows, "s-000")
+    assert store.read().count() == 1
+
+
+def test_rewriting_puts_changed_rows_in_place(spark):
+    store = _store_of_days(spark)
+    assert store.rewrite(lambda rows: rows.where("msg_offset < 10"))
+    assert store.read().count() == 7
+    assert not KeyedStore(spark, _root(spark)).rewrite(lambda rows: rows)

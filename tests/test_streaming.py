@@ -217,7 +217,7 @@ def test_compacting_while_streaming_keeps_the_history(spark, scratch):
     n = len(rows)
     splits = [list(range(0, 12)), list(range(12, 24)), list(range(24, n + 2))]
     pipeline = _run(spark, rows_with_copies, splits, scratch, sinks=("history",), compact_every=2)
-    assert pipeline.history._latest_generation() is not None
+    assert any(folder.startswith("merged/") for folder in pipeline.history.manifest.read()[1])
     assert _rows(pipeline.history_table(), COLS) == _rows(_expected_history(spark, rows), COLS)
 
 
