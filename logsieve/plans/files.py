@@ -92,18 +92,20 @@ def bulk_load_log_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored.select(*LINE_KEY, *RECORD_FIELDS)
 
 
-def publish_log_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish every non-blank stripped line as a keyless UTF-8 message.
-
-    Without a broker here, messages go to a topic archive; a
-    :class:`~logsieve.sources.topic.KafkaSink` takes the same DataFrame.
-    """
+def published_lines(spark: SparkSession, tables_dir: str) -> ArchiveSink:
+    """A new topic archive with every non-blank stripped line of the files as a
+    keyless UTF-8 message. A :class:`~logsieve.sources.topic.KafkaSink` takes the
+    same DataFrame."""
     fs.require(spark, [table_path(tables_dir, "log_file_lines")])
     lines = clean(_lines(spark, tables_dir))
-    messages = lines.select(*LINE_KEY, text.encode_utf8(F.col("line")).alias("value"))
     sink = ArchiveSink(fresh_dir(spark, "topic"))
-    sink.write(messages.sortWithinPartitions(*LINE_KEY), batch_id=0)
-    return sink.read(spark).select(*LINE_KEY, "value")
+    sink.write(lines.select(*LINE_KEY, text.encode_utf8(F.col("line")).alias("value")), batch_id=0)
+    return sink
+
+
+def publish_log_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the log files' lines, in the order of each file."""
+    return published_lines(spark, tables_dir).read(spark).select(*LINE_KEY, "value")
 
 
 def parse_access_logs(spark: SparkSession, tables_dir: str) -> DataFrame:

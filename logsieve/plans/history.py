@@ -1,18 +1,25 @@
-"""History maintenance jobs: de-duplicating repeated loads and the unified view."""
+"""Jobs over the shared history store: filling it from the topic and from files,
+answering panels from it, and its maintenance."""
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsieve.config import fresh_dir
+from logsieve.operators import dashboard as panels
 from logsieve.operators.history import dedupe_history as dedupe
-from logsieve.plans.common import ENRICHED_MESSAGES_CTES_SQL, history, tables
-from logsieve.plans.files import PARSE_LOGS_LOOSE_SQL
-from logsieve.plans.files import load_lines_into_history
-from logsieve.plans.streams import run_topic_pipeline
+from logsieve.plans.common import ENRICHED_LINES_CTES_SQL, ENRICHED_MESSAGES_CTES_SQL, history, stored_forest, tables
+from logsieve.plans.dashboard import ANOMALY_BY_PID_SQL, ANOMALY_COUNT_SQL, LOGS_BY_LEVEL_SQL, TOTAL_LOGS_SQL, UNIQUE_PIDS_SQL
+from logsieve.plans.files import PARSE_LOGS_LOOSE_SQL, PUBLISH_LOG_FILES_SQL
+from logsieve.plans.files import load_lines_into_history, published_lines
+from logsieve.plans.streams import HISTORY_DDL, run_topic_pipeline
 from logsieve.schema import RECORD_FIELDS, record_columns_ddl
-from logsieve.sources.store import SnapshotTable
+from logsieve.sources.store import KeyedStore, SnapshotTable
+from logsieve.sources.topic import read_topic_archive
+from logsieve.streaming.topic import MESSAGE_KEY, TopicPipeline
 
 UNIFIED_COLUMNS = ["origin", "topic_partition", "msg_offset", "file_path", "line_no", *RECORD_FIELDS]
 UNIFIED_DDL = record_columns_ddl("origin string", "topic_partition int", "msg_offset bigint", "file_path string",
@@ -40,6 +47,67 @@ def unified_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored.withColumn("origin", origin).select(*UNIFIED_COLUMNS)
 
 
+def ship_files_to_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the log files' lines to the topic, then stream what was published
+    into the history store. Returns the stored records."""
+    sink = published_lines(spark, tables_dir)
+    pipeline = TopicPipeline(spark, stored_forest(spark, tables_dir), fresh_dir(spark, "shipped"), sinks=("history",))
+    consume_archive(pipeline, sink.path)
+    stored = pipeline.history_table()
+    if stored is None:
+        return spark.createDataFrame([], HISTORY_DDL)
+    return stored.select(*MESSAGE_KEY, *RECORD_FIELDS, F.col("log_date").cast("date"))
+
+
+def consume_archive(pipeline: TopicPipeline, archive: str) -> None:
+    """Take everything published to a topic archive since the last call."""
+    stream = read_topic_archive(pipeline.spark, archive, streaming=True)
+    pipeline.run_available(stream, f"{pipeline.root}/_checkpoint")
+
+
+def panel_values(logs: DataFrame) -> DataFrame:
+    """``panel``, ``item`` and ``value`` of the dashboard's stat and count panels."""
+    value = lambda df, panel, item, n: df.select(F.lit(panel).alias("panel"), item.alias("item"), F.col(n).cast("long").alias("value"))
+    found = [value(getattr(panels, name)(logs), name, F.lit(""), column) for name, column in
+             (("total_logs", "total_count"), ("anomaly_count", "anomaly_count"), ("unique_pids", "unique_pids"))]
+    found.append(value(panels.logs_by_level(logs), "logs_by_level", F.col("Level"), "Count"))
+    found.append(value(panels.anomaly_by_pid(logs), "anomaly_by_pid", F.col("PID"), "Count"))
+    return functools.reduce(DataFrame.unionByName, found)
+
+
+def dashboard_from_shared_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The panels over one history that the topic stream and a file load both fill;
+    the stream goes on after the load."""
+    pipeline = run_topic_pipeline(spark, tables_dir, ("history",))
+    load_lines_into_history(tables(spark, tables_dir, "log_file_lines"), pipeline.history, "load-000000000000")
+    run_topic_pipeline(spark, tables_dir, ("history",), pipeline)
+    stored = pipeline.history.read()
+    return panel_values(spark.createDataFrame([], UNIFIED_DDL) if stored is None else stored)
+
+
+def compacted(store: KeyedStore) -> DataFrame:
+    """Merge a store's small files; per date its ``records`` and the number of
+    files that readers use before and after."""
+    before = store.file_report().select("log_date", F.col("files").alias("files_before"))
+    # The report is computed before the files that it describes are replaced.
+    before = store.spark.createDataFrame(before.collect(), before.schema)
+    store.compact()
+    after = store.file_report().select(F.col("log_date").alias("day"), "records", F.col("files").alias("files_after"))
+    return after.join(F.broadcast(before), F.col("day").eqNullSafe(F.col("log_date")), "left").select(
+        F.col("day").alias("log_date"), "records", "files_before", "files_after"
+    )
+
+
+def compact_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fill the history from the topic, then merge the files its batches left."""
+    return compacted(run_topic_pipeline(spark, tables_dir, ("history",)).history)
+
+
+def history_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per date of the history that the topic stream fills: records, files and bytes."""
+    return run_topic_pipeline(spark, tables_dir, ("history",)).history.file_report()
+
+
 # Reference SQL (DuckDB over the tables registered as views).
 
 DEDUPE_HISTORY_SQL = """SELECT min(doc_id) AS doc_id, count(*) AS copies FROM history_docs
@@ -59,3 +127,22 @@ UNION ALL
 SELECT 'file', NULL, NULL, file_path, line_no, date, time, pid, level, NULL, message, NULL, NULL, NULL, NULL
 FROM loose"""
 )
+
+DASHBOARD_FROM_SHARED_HISTORY_SQL = (
+    UNIFIED_HISTORY_SQL.replace("\nSELECT 'stream' AS origin", ",\nhistory_docs AS (SELECT 'stream' AS origin", 1)
+    + f""")
+SELECT 'total_logs' AS panel, '' AS item, total_count AS value FROM ({TOTAL_LOGS_SQL})
+UNION ALL SELECT 'anomaly_count', '', anomaly_count FROM ({ANOMALY_COUNT_SQL})
+UNION ALL SELECT 'unique_pids', '', unique_pids FROM ({UNIQUE_PIDS_SQL})
+UNION ALL SELECT 'logs_by_level', "Level", "Count" FROM ({LOGS_BY_LEVEL_SQL})
+UNION ALL SELECT 'anomaly_by_pid', "PID", "Count" FROM ({ANOMALY_BY_PID_SQL})"""
+)
+
+# Without the partition and offset that publishing gives each line.
+SHIPPED_RECORDS_SQL = (
+    "WITH RECURSIVE "
+    + ENRICHED_LINES_CTES_SQL.replace("__KEYS__", "file_path, line_no").replace("__SOURCE__", f"({PUBLISH_LOG_FILES_SQL})")
+    + """
+SELECT date, time, pid, level, component, message, msg_len, level_num, "timestamp", label AS is_anomaly,
+       CAST("timestamp" AS DATE) AS log_date FROM scored"""
+)

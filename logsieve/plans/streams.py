@@ -16,24 +16,24 @@ from logsieve.plans.common import DECODED_LINE_SQL, ENRICHED_MESSAGES_CTES_SQL,
 from logsieve.schema import RECORD_FIELDS, record_columns_ddl
 from logsieve.sources import fs
 from logsieve.sources.tables import table_path
-from logsieve.sources.topic import read_topic_archive
+from logsieve.sources.topic import LOG_TOPIC, read_topic_archive
 from logsieve.streaming.topic import MESSAGE_KEY, TopicPipeline
 
-# The topic the storage nodes publish their log lines to.
-LOG_TOPIC = "chunkstore-logs"
 
+def run_topic_pipeline(spark: SparkSession, tables_dir: str, sinks: tuple[str, ...],
+                       pipeline: TopicPipeline | None = None) -> TopicPipeline:
+    """Stream the stored topic through the ingest with the given sinks, to completion.
 
-def run_topic_pipeline(spark: SparkSession, tables_dir: str, sinks: tuple[str, ...]) -> TopicPipeline:
-    """Stream the stored topic through the ingest with the given sinks, to completion."""
+    With a ``pipeline`` that ran before, it goes on where that one stopped.
+    """
     prepare_session(spark)
-    model = stored_forest(spark, tables_dir)
-    root = fresh_dir(spark, "topic-ingest")
-    pipeline = TopicPipeline(spark, model, root, sinks=sinks)
+    if pipeline is None:
+        pipeline = TopicPipeline(spark, stored_forest(spark, tables_dir), fresh_dir(spark, "topic-ingest"), sinks=sinks)
     # A stream reads folders: the table's own, or the one that holds its single file.
     table = table_path(tables_dir, "log_messages")
     source, glob = (table, None) if fs.is_dir(spark, table) else (tables_dir, "log_messages.parquet")
     stream = read_topic_archive(spark, source, streaming=True, glob=glob, topic=LOG_TOPIC)
-    pipeline.run_available(stream, f"{root}/_checkpoint")
+    pipeline.run_available(stream, f"{pipeline.root}/_checkpoint")
     return pipeline
 
 
