@@ -26,10 +26,18 @@ def enrich_logs(parsed: DataFrame, model, date_order: str = "dmy") -> DataFrame:
 
 
 def score_records(records: DataFrame, model, label_col: str = "is_anomaly") -> DataFrame:
-    """Label records with ``model``; 0 where the features cannot be formed."""
+    """Label records with ``model``; 0 where the features cannot be formed.
+
+    A model gives its labels as a column, or adds them to the rows itself
+    (``add_labels``, see :mod:`logsieve.operators.models`).
+    """
     pid = logline.numeric_pid(F.col("pid"))
     msg_len = F.col("msg_len").cast("double")
     level = F.col("level_num").cast("double")
-    label = model.label(pid, msg_len, level)
     valid = pid.isNotNull() & msg_len.isNotNull() & level.isNotNull()
+    if hasattr(model, "add_labels"):
+        records = model.add_labels(records, {"pid": pid, "msg_len": msg_len, "level_num": level}, label_col)
+        label = F.col(label_col)
+    else:
+        label = model.label(pid, msg_len, level)
     return records.withColumn(label_col, F.when(valid, label).otherwise(F.lit(0)).cast("int"))

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logsieve.functions import timefmt
 from logsieve.operators.dashboard import ANOMALY
 
 # Masks applied in order to turn a message into its template: IPv4 addresses
@@ -17,6 +18,9 @@ TEMPLATE_MASKS = [
     (r"[0-9]+(\.[0-9]+)?", "<n>"),
 ]
 
+# A chunk id that no letter, digit or underscore precedes.
+CHUNK_ID = r"(?<![A-Za-z0-9_])ck_-?[0-9]+"
+
 # Width of the time buckets anomaly runs are first found in.
 BUCKET_SECONDS = 3600
 
@@ -29,6 +33,28 @@ def message_template(message: Column) -> Column:
     return out
 
 
+def chunk_traces(logs: DataFrame, label: int = ANOMALY) -> DataFrame:
+    """Per chunk id that messages name: records, errors, anomalies, components and
+    time span.
+
+    A record counts once for each id it names. Event times come from ``date`` and
+    ``time``, so records without a stored timestamp count too. Ids that many records
+    name are combined before the shuffle.
+    """
+    named = logs.select(
+        F.explode(F.array_distinct(F.regexp_extract_all("message", F.lit(CHUNK_ID), F.lit(0)))).alias("chunk_id"),
+        "level", "component", "is_anomaly", timefmt.log_event_ts(F.col("date"), F.col("time")).alias("event_ts"),
+    )
+    return named.groupBy("chunk_id").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("level") == F.lit("ERROR")).alias("errors"),
+        F.count_if(F.col("is_anomaly") == F.lit(label)).alias("anomalies"),
+        F.sort_array(F.collect_set(F.when(F.col("component") != F.lit(""), F.col("component")))).alias("components"),
+        F.min("event_ts").alias("first_ts"),
+        F.max("event_ts").alias("last_ts"),
+    )
+
+
 def message_templates(logs: DataFrame, label: int = ANOMALY) -> DataFrame:
     """Records per (component, message template): volume, errors, anomalies
     and the first and last stored timestamp. Hot templates are combined on

@@ -8,11 +8,14 @@ rather than by sorting a group in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsieve.functions import timefmt
 from logsieve.operators.dashboard import ANOMALY, ranked
+from logsieve.schema import NUMERIC_FIELDS
 
 _SECONDS_PER_HOUR = 3600
 
@@ -142,3 +145,41 @@ def approx_msg_len_quantiles(logs: DataFrame, accuracy: int = 10000) -> DataFram
         F.col("q")[1].cast("int").alias("p90"),
         F.col("q")[2].cast("int").alias("p99"),
     )
+
+
+RESOLUTIONS = ("minute", "hour", "day")
+_ROLLUP_KEYS = ["level", "component", "metric"]
+
+
+def minute_rollups(logs: DataFrame, metrics: Sequence[str] = NUMERIC_FIELDS) -> DataFrame:
+    """Per UTC minute, level, component and metric: ``points``, ``min_value``,
+    ``max_value`` and ``sum_value`` of the values that are not NULL."""
+    timed = logs.where(F.col("timestamp").isNotNull())
+    points = timed.select(
+        F.date_trunc("minute", "timestamp").alias("bucket_start"), "level", "component",
+        F.explode(F.array(*(F.struct(F.lit(m).alias("metric"), F.col(m).cast("int").alias("value")) for m in metrics))).alias("point"),
+    )
+    values = points.select("bucket_start", "level", "component", "point.*").where(F.col("value").isNotNull())
+    return values.groupBy("bucket_start", *_ROLLUP_KEYS).agg(
+        F.count("value").alias("points"), F.min("value").alias("min_value"), F.max("value").alias("max_value"),
+        F.sum(F.col("value").cast("long")).alias("sum_value"),
+    )
+
+
+def coarser_rollups(rollups: DataFrame, unit: str) -> DataFrame:
+    """Rollups of a longer ``unit`` from those of a shorter one."""
+    return rollups.groupBy(F.date_trunc(unit, "bucket_start").alias("bucket_start"), *_ROLLUP_KEYS).agg(
+        F.sum("points").alias("points"), F.min("min_value").alias("min_value"), F.max("max_value").alias("max_value"),
+        F.sum("sum_value").alias("sum_value"),
+    )
+
+
+def rollup_series(rollups: DataFrame, metric: str, resolution: str, condition: Column | None = None) -> DataFrame:
+    """A panel's series from stored rollups: per bucket the ``points`` and the mean,
+    least and greatest value of a metric, over the rows that ``condition`` selects
+    by level, component and time."""
+    rows = rollups.where((F.col("resolution") == resolution) & (F.col("metric") == metric))
+    return (rows if condition is None else rows.where(condition)).groupBy("bucket_start").agg(
+        F.sum("points").alias("points"), (F.sum("sum_value") / F.sum("points")).alias("mean_value"),
+        F.min("min_value").alias("min_value"), F.max("max_value").alias("max_value"),
+    )

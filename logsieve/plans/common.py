@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from logsieve.config import prepare_session
+from logsieve.config import fresh_dir, prepare_session
 from logsieve.functions.text import UNICODE_WHITESPACE
+from logsieve.functions.timefmt import utc_date
 from logsieve.operators.forest import ForestModel
+from logsieve.schema import RECORD_FIELDS, record_columns_ddl
 from logsieve.sources import fs
+from logsieve.sources.store import KeyedStore, history_store
 from logsieve.sources.tables import read_table, table_path
 
 
@@ -22,6 +26,22 @@ def history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables(spark, tables_dir, "history_docs")
 
 
+def imported_history(spark: SparkSession, tables_dir: str) -> KeyedStore:
+    """A new history store holding the stored collection."""
+    store = history_store(spark, fresh_dir(spark, "history"), keys=["doc_id"])
+    rows = history(spark, tables_dir).select("doc_id", *RECORD_FIELDS)
+    store.write_batch(rows.withColumn("log_date", utc_date(F.col("timestamp"))), "load-000000000000")
+    return store
+
+
+def stored_records(store: KeyedStore) -> DataFrame:
+    """``doc_id`` and the record fields of all rows of a history store."""
+    rows = store.read()
+    if rows is None:
+        return store.spark.createDataFrame([], record_columns_ddl("doc_id string"))
+    return rows.select("doc_id", *RECORD_FIELDS)
+
+
 _FORESTS: dict[tuple, ForestModel] = {}
 
 

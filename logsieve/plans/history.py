@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from logsieve.config import fresh_dir
 from logsieve.operators import dashboard as panels
 from logsieve.operators.history import dedupe_history as dedupe
-from logsieve.plans.common import ENRICHED_LINES_CTES_SQL, ENRICHED_MESSAGES_CTES_SQL, history, stored_forest, tables
+from logsieve.plans.common import (
+    ENRICHED_LINES_CTES_SQL, ENRICHED_MESSAGES_CTES_SQL, imported_history, stored_forest, stored_records, tables,
+)
 from logsieve.plans.dashboard import ANOMALY_BY_PID_SQL, ANOMALY_COUNT_SQL, LOGS_BY_LEVEL_SQL, TOTAL_LOGS_SQL, UNIQUE_PIDS_SQL
 from logsieve.plans.files import PARSE_LOGS_LOOSE_SQL, PUBLISH_LOG_FILES_SQL
 from logsieve.plans.files import load_lines_into_history, published_lines
@@ -26,13 +28,18 @@ UNIFIED_DDL = record_columns_ddl("origin string", "topic_partition int", "msg_of
                                  "line_no bigint")
 
 
+def dedupe_store(store: KeyedStore) -> DataFrame:
+    """Remove repeated records from the history that readers use, in one step.
+    Returns the ``doc_id`` of each kept record, the earliest, with its ``copies``."""
+    kept = SnapshotTable(store.spark, fresh_dir(store.spark, "kept-records"))
+    kept.publish(dedupe(stored_records(store)).select("doc_id", "copies"), version=1, partitions=None)
+    store.rewrite(lambda rows: rows.join(kept.read().select("doc_id"), "doc_id", "left_semi"), "deduplicated")
+    return kept.read()
+
+
 def dedupe_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keep the earliest copy of each repeated record, publish the rewritten
-    history as a new version, and return each kept id with its group size."""
-    kept = dedupe(history(spark, tables_dir))
-    store = SnapshotTable(spark, fresh_dir(spark, "history"))
-    store.publish(kept.select("doc_id", *RECORD_FIELDS, "copies"), version=1, partitions=None)
-    return store.read().select("doc_id", "copies")
+    """Keep the earliest copy of each repeated record of the stored history."""
+    return dedupe_store(imported_history(spark, tables_dir))
 
 
 def unified_history(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logsieve.operators import insights as ops
-from logsieve.plans.common import history
+from logsieve.plans.common import EVENT_TS_SQL, history
 
 SESSION_GAP_SECONDS = 1800
 QUIET_HOURS = 24.0
@@ -26,6 +26,11 @@ def silent_pids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.silent_pids(history(spark, tables_dir), QUIET_HOURS)
 
 
+def chunk_traces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The records, errors, components and time span of every storage chunk."""
+    return ops.chunk_traces(history(spark, tables_dir))
+
+
 # Reference SQL (DuckDB over the tables registered as views); times are naive UTC.
 
 MESSAGE_TEMPLATES_SQL = r"""WITH t AS (
@@ -55,3 +60,13 @@ p AS (SELECT pid, count(*) AS records, max(ts) AS last_ts FROM t GROUP BY pid)
 SELECT pid, records, last_ts,
        (epoch_us((SELECT max(ts) FROM t)) - epoch_us(last_ts)) / 3600000000.0 AS quiet_hours
 FROM p WHERE (epoch_us((SELECT max(ts) FROM t)) - epoch_us(last_ts)) / 3600000000.0 >= 24.0"""
+
+CHUNK_TRACES_SQL = rf"""WITH named AS (
+  SELECT unnest(list_distinct(regexp_extract_all(message, '(^|[^A-Za-z0-9_])(ck_-?[0-9]+)', 2))) AS chunk_id,
+         level, component, is_anomaly, {EVENT_TS_SQL} AS event_ts
+  FROM history_docs WHERE message IS NOT NULL)
+SELECT chunk_id, count(*) AS records, count(*) FILTER (WHERE level = 'ERROR') AS errors,
+       count(*) FILTER (WHERE is_anomaly = -1) AS anomalies,
+       coalesce(list_sort(list(DISTINCT component) FILTER (WHERE component <> '')), []) AS components,
+       min(event_ts) AS first_ts, max(event_ts) AS last_ts
+FROM named GROUP BY chunk_id"""

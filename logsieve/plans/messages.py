@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsieve.config import fresh_dir
 from logsieve.operators import quality
 from logsieve.operators.enrich import enrich_logs as enrich
 from logsieve.operators.parse import decode_messages as decode
@@ -21,6 +20,7 @@ from logsieve.plans.common import (
     stored_forest,
     tables,
 )
+from logsieve.plans.streams import run_topic_pipeline
 from logsieve.schema import RECORD_FIELDS
 
 MESSAGE_KEY = ["topic_partition", "msg_offset"]
@@ -51,11 +51,12 @@ def enrich_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_unparsable_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write rejected messages to a quarantine table and return it."""
-    rejected = quality.quarantine_unparsable(_messages(spark, tables_dir))
-    target = fresh_dir(spark, "quarantine")
-    rejected.write.parquet(target)
-    return spark.read.parquet(target)
+    """Set unusable messages aside in a quarantine table while all messages go on
+    to the history, and return the quarantine."""
+    stored = run_topic_pipeline(spark, tables_dir, ("history", "quarantine")).quarantine.read()
+    if stored is None:
+        return spark.createDataFrame([], "topic_partition int, msg_offset long, reason string, log_line string")
+    return stored.select(*MESSAGE_KEY, "reason", "log_line")
 
 
 def parse_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from logsieve.config import fresh_dir
 from logsieve.operators import trends as ops
 from logsieve.plans.common import history
+from logsieve.sources.store import SnapshotTable
 
 
 def log_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,6 +58,21 @@ def anomaly_rate_by_component(spark: SparkSession, tables_dir: str) -> DataFrame
     return ops.anomaly_rate_by_component(history(spark, tables_dir))
 
 
+def metric_rollups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minute, hour and day summaries of the dashboard's metrics, each level built
+    from the stored one below it, in one table that panels can read."""
+    rollups, below = [], None
+    for unit in ops.RESOLUTIONS:
+        level = ops.minute_rollups(history(spark, tables_dir)) if below is None else ops.coarser_rollups(below, unit)
+        table = SnapshotTable(spark, fresh_dir(spark, f"rollups-{unit}"))
+        table.publish(level, version=1, partitions=None)
+        below = table.read()
+        rollups.append(below.select(F.lit(unit).alias("resolution"), "*"))
+    stored = SnapshotTable(spark, fresh_dir(spark, "rollups"))
+    stored.publish(functools.reduce(DataFrame.unionByName, rollups), version=1, partitions=None)
+    return stored.read()
+
+
 # Reference SQL (DuckDB over the tables registered as views); times are naive UTC.
 
 LOG_TRENDS_SQL = """SELECT date_trunc('hour', timezone('UTC', "timestamp")) AS bucket_start, count(*) AS logs,
@@ -99,3 +119,11 @@ ANOMALY_RATE_BY_COMPONENT_SQL = """SELECT component, scored, anomalies,
 MESSAGE_LENGTH_BY_LEVEL_SQL = """SELECT level_num, count(*) AS records, min(msg_len) AS min_len, max(msg_len) AS max_len,
        avg(msg_len) AS mean_len, CAST(quantile_disc(msg_len, 0.5) AS INT) AS median_len
 FROM history_docs WHERE msg_len IS NOT NULL AND level_num IS NOT NULL GROUP BY level_num"""
+
+METRIC_ROLLUPS_SQL = """WITH points AS (
+  SELECT timezone('UTC', "timestamp") AS ts, level, component, unnest(['msg_len', 'level_num', 'is_anomaly']) AS metric,
+         unnest([msg_len, level_num, is_anomaly]) AS value
+  FROM history_docs WHERE "timestamp" IS NOT NULL)
+SELECT resolution, CAST(date_trunc(resolution, ts) AS TIMESTAMP) AS bucket_start, level, component, metric, count(*) AS points,
+       min(value) AS min_value, max(value) AS max_value, CAST(sum(value) AS BIGINT) AS sum_value
+FROM points, (VALUES ('minute'), ('hour'), ('day')) r(resolution) WHERE value IS NOT NULL GROUP BY ALL"""
