@@ -8,6 +8,9 @@ parsed together with an explicit ``+0530`` offset.
 
 from __future__ import annotations
 
+import datetime as dt
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -41,6 +44,25 @@ def log_event_ts(date: Column, time: Column, date_order: str = "dmy",
     return F.when(valid, parsed)
 
 
+def zone_instant(wall: Column, zone: str) -> Column:
+    """UTC instant of a wall time in a named zone, given as if it were UTC.
+
+    Where clocks show a time twice in autumn, or skip it in spring, it is read with
+    the standard-time offset.
+    """
+    first = F.to_utc_timestamp(wall, zone)
+    # Of a repeated hour (or half hour) the conversion takes the earlier, summer-time reading.
+    for minutes in (30, 60):
+        again = F.timestamp_micros(F.unix_micros(first) + minutes * 60_000_000)
+        first = F.when(F.from_utc_timestamp(again, zone) == wall, again).otherwise(first)
+    return first
+
+
+def bucket_start(ts: Column, seconds: int) -> Column:
+    """Start of the UTC minute, hour or day, independent of the session time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / seconds) * seconds)
+
+
 def epoch_millis(ts: Column) -> Column:
     """Milliseconds since the epoch."""
     return F.unix_millis(ts)
@@ -84,5 +106,8 @@ def parse_instant(text: Column) -> Column:
 
 
 def literal_instant(text: str) -> Column:
-    """An ISO 8601 text constant as an instant."""
-    return F.lit(text).try_cast("timestamp")
+    """An ISO 8601 text constant as an instant; anything else is a ValueError."""
+    if not re.match(_INSTANT.replace(r"\z", r"\Z"), text):
+        raise ValueError(f"{text!r} is no ISO 8601 instant")
+    dt.datetime.fromisoformat(re.sub(r"\s+(?=Z|[+-])", "", text.strip()))  # a date or time that no calendar has is an error, too
+    return F.lit(text).cast("timestamp")

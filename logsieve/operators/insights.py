@@ -107,6 +107,28 @@ def anomaly_sessions(logs: DataFrame, gap_seconds: int = 1800, label: int = ANOM
     )
 
 
+def merge_runs(runs: DataFrame, gap_seconds: int, *keys: str) -> DataFrame:
+    """Join the runs (``start``, ``end``, ``anomalies``) of each key that overlap or
+    lie at most ``gap_seconds`` apart. The result does not depend on the order in
+    which runs were found, nor on how they were joined before."""
+    in_order = Window.partitionBy(*keys).orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.coalesce(F.unix_micros("start") - F.unix_micros(reached) > gap_seconds * 1_000_000, F.lit(True))
+    numbered = runs.withColumn("_apart", apart.cast("int")).withColumn("_run", F.sum("_apart").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy(*keys, "_run").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), F.sum("anomalies").alias("anomalies")
+    ).drop("_run")
+
+
+def anomaly_runs(logs: DataFrame, gap_seconds: int, label: int = ANOMALY) -> DataFrame:
+    """Runs of anomalous records per pid, found per hour first, so that a busy pid is
+    spread over tasks; they still have to be merged across hours."""
+    hits = logs.where((F.col("is_anomaly") == F.lit(label)) & F.col("timestamp").isNotNull())
+    points = hits.select("pid", timefmt.hour_start(F.col("timestamp")).alias("hour"), F.col("timestamp").alias("start"),
+                         F.col("timestamp").alias("end"), F.lit(1).cast("long").alias("anomalies"))
+    return merge_runs(points, gap_seconds, "pid", "hour").drop("hour")
+
+
 def silent_pids(logs: DataFrame, quiet_hours: float = 24.0) -> DataFrame:
     """Pids whose latest stored timestamp is at least ``quiet_hours`` before
     the latest timestamp in the whole history."""

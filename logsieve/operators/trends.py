@@ -147,7 +147,8 @@ def approx_msg_len_quantiles(logs: DataFrame, accuracy: int = 10000) -> DataFram
     )
 
 
-RESOLUTIONS = ("minute", "hour", "day")
+# Seconds of each resolution of the stored rollups.
+RESOLUTIONS = {"minute": 60, "hour": 3600, "day": 86400}
 _ROLLUP_KEYS = ["level", "component", "metric"]
 
 
@@ -156,7 +157,7 @@ def minute_rollups(logs: DataFrame, metrics: Sequence[str] = NUMERIC_FIELDS) ->
     ``max_value`` and ``sum_value`` of the values that are not NULL."""
     timed = logs.where(F.col("timestamp").isNotNull())
     points = timed.select(
-        F.date_trunc("minute", "timestamp").alias("bucket_start"), "level", "component",
+        timefmt.minute_start(F.col("timestamp")).alias("bucket_start"), "level", "component",
         F.explode(F.array(*(F.struct(F.lit(m).alias("metric"), F.col(m).cast("int").alias("value")) for m in metrics))).alias("point"),
     )
     values = points.select("bucket_start", "level", "component", "point.*").where(F.col("value").isNotNull())
@@ -166,9 +167,9 @@ def minute_rollups(logs: DataFrame, metrics: Sequence[str] = NUMERIC_FIELDS) ->
     )
 
 
-def coarser_rollups(rollups: DataFrame, unit: str) -> DataFrame:
-    """Rollups of a longer ``unit`` from those of a shorter one."""
-    return rollups.groupBy(F.date_trunc(unit, "bucket_start").alias("bucket_start"), *_ROLLUP_KEYS).agg(
+def coarser_rollups(rollups: DataFrame, resolution: str) -> DataFrame:
+    """Rollups of a longer ``resolution`` from those of a shorter one."""
+    return rollups.groupBy(timefmt.bucket_start(F.col("bucket_start"), RESOLUTIONS[resolution]).alias("bucket_start"), *_ROLLUP_KEYS).agg(
         F.sum("points").alias("points"), F.min("min_value").alias("min_value"), F.max("max_value").alias("max_value"),
         F.sum("sum_value").alias("sum_value"),
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from logsieve.config import fresh_dir
 from logsieve.operators import dashboard as panels
+from logsieve.operators import history as ops
 from logsieve.operators.history import dedupe_history as dedupe
 from logsieve.plans.common import (
     ENRICHED_LINES_CTES_SQL, ENRICHED_MESSAGES_CTES_SQL, imported_history, stored_forest, stored_records, tables,
@@ -42,6 +43,21 @@ def dedupe_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dedupe_store(imported_history(spark, tables_dir))
 
 
+def retime_store(store: KeyedStore, zone: str) -> None:
+    """Put the history that readers use right for sources on the clock of ``zone``, in one step."""
+    store.rewrite(lambda rows: ops.retime_history(rows, zone), "retimed")
+
+
+def retime_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Timestamps and dates of the stored history for sources on New York's clock."""
+    store = imported_history(spark, tables_dir)
+    retime_store(store, "America/New_York")
+    stored = store.read()
+    if stored is None:
+        return spark.createDataFrame([], "doc_id string, timestamp timestamp, log_date date")
+    return stored.select("doc_id", "timestamp", F.col("log_date").cast("date"))
+
+
 def unified_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streamed records (the topic ingest) and bulk-loaded file records in one
     history store, read back as the dashboard sees it."""

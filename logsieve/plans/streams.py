@@ -55,6 +55,12 @@ def stream_topic_to_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topic_pipeline_history(spark, tables_dir)
 
 
+def anomaly_burst_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming job: one alert per burst of a process's anomalies, kept current."""
+    bursts = run_topic_pipeline(spark, tables_dir, ("bursts",)).bursts.read_or_empty()
+    return bursts.select("pid", F.col("start").alias("burst_start"), F.col("end").alias("burst_end"), "anomalies")
+
+
 def stream_topic_to_tail(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming ingest: the live tail of the newest 1,000 messages once caught up."""
     pipeline = run_topic_pipeline(spark, tables_dir, ("tail",))
@@ -160,3 +166,16 @@ STREAM_LATE_ALERTS_SQL = _SCORED_DISTINCT_SQL + """
 SELECT topic_partition, msg_offset, pid, level, component, "timestamp", timezone('UTC', publish_ts) AS publish_ts,
        (epoch_us(publish_ts) - epoch_us("timestamp")) / 1000000.0 AS lag_seconds
 FROM scored WHERE (epoch_us(publish_ts) - epoch_us("timestamp")) / 1000000.0 > 86400"""
+
+ANOMALY_BURST_ALERTS_SQL = (
+    "WITH RECURSIVE "
+    + ENRICHED_MESSAGES_CTES_SQL.replace(
+        "__SOURCE__", "(SELECT DISTINCT ON (topic_partition, msg_offset) * FROM log_messages)"
+    )
+    + """,
+hits AS (SELECT pid, "timestamp" AS ts, CASE WHEN "timestamp" <= lag("timestamp") OVER w + INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS apart
+  FROM scored WHERE label = -1 AND "timestamp" IS NOT NULL WINDOW w AS (PARTITION BY pid ORDER BY "timestamp")),
+runs AS (SELECT pid, ts, sum(apart) OVER (PARTITION BY pid ORDER BY ts) AS run FROM hits)
+SELECT pid, min(ts) AS burst_start, max(ts) AS burst_end, count(*) AS anomalies FROM runs
+GROUP BY pid, run HAVING count(*) >= 3"""
+)

@@ -12,6 +12,7 @@ enabled sink:
 * ``levels``   - running message counts per level;
 * ``quarantine`` - messages whose header cannot be used, with the first rule
   each breaks (they still flow to history unchanged);
+* ``bursts``   - one alert per burst of anomalies of a pid, which grows with it;
 * ``late``     - one alert per message published more than a day after the
   event time in its line.
 
@@ -34,6 +35,7 @@ from pyspark.sql.streaming import StreamingQuery
 from logsieve.functions import timefmt
 from logsieve.operators.dashboard import ANOMALY, ranked
 from logsieve.operators.enrich import enrich_logs
+from logsieve.operators.insights import anomaly_runs, merge_runs
 from logsieve.operators.live import TAIL_CAPACITY, newest_records, tail_stats
 from logsieve.operators.parse import decode_messages, parse_logs
 from logsieve.operators.quality import rejection_reason
@@ -55,7 +57,10 @@ def arrival_order() -> list:
     return [F.desc("publish_ts"), F.desc("topic_partition"), F.desc("msg_offset")]
 
 
-SINKS = ("history", "tail", "alerts", "trends", "pids", "levels", "quarantine", "late")
+SINKS = ("history", "tail", "alerts", "trends", "pids", "levels", "quarantine", "late", "bursts")
+# A pid's anomalies at most so far apart are one run; a run of so many is a burst.
+BURST_GAP_SECONDS = 1800
+BURST_ANOMALIES = 3
 # A message whose event time trails its publish time by more than this is late.
 LATE_AFTER_SECONDS = 86400
 
@@ -65,6 +70,12 @@ TREND_SCHEMA = T.StructType([
     T.StructField("errors", T.LongType()),
     T.StructField("anomalies", T.LongType()),
 ])
+RUN_SCHEMA = T.StructType([
+    T.StructField("pid", T.StringType()),
+    T.StructField("start", T.TimestampType()),
+    T.StructField("end", T.TimestampType()),
+    T.StructField("anomalies", T.LongType()),
+])
 PID_COUNT_SCHEMA = T.StructType([T.StructField("pid", T.StringType()), T.StructField("count", T.LongType())])
 LEVEL_COUNT_SCHEMA = T.StructType([T.StructField("level", T.StringType()), T.StructField("messages", T.LongType())])
 
@@ -112,6 +123,9 @@ class TopicPipeline:
         self.trends = SnapshotTable(spark, f"{self.root}/trends", TREND_SCHEMA)
         self.pid_counts = SnapshotTable(spark, f"{self.root}/pid_counts", PID_COUNT_SCHEMA)
         self.pid_ranking = SnapshotTable(spark, f"{self.root}/pid_ranking")
+        # All runs, as late messages may still complete or join them, and those long enough for an alert.
+        self.runs = SnapshotTable(spark, f"{self.root}/anomaly_runs", RUN_SCHEMA)
+        self.bursts = SnapshotTable(spark, f"{self.root}/bursts", RUN_SCHEMA)
         self.levels = SnapshotTable(spark, f"{self.root}/level_counts", LEVEL_COUNT_SCHEMA)
 
     # ------------------------------------------------------------ per batch
@@ -149,6 +163,8 @@ class TopicPipeline:
                 self._update_pids(fresh, batch_id)
             if "levels" in self.sinks:
                 self._update_levels(fresh, batch_id)
+            if "bursts" in self.sinks:
+                self._update_bursts(fresh, batch_id)
             if "quarantine" in self.sinks:
                 rejected = fresh.where(F.col("reason").isNotNull()).select(*MESSAGE_KEY, "reason", "log_line")
                 self.quarantine.write_batch(rejected, ingest)
@@ -208,6 +224,13 @@ class TopicPipeline:
         )
         self.pid_ranking.publish(top.select("Rank", "PID", "Count"), batch_id)
 
+    def _update_bursts(self, fresh: DataFrame, batch_id: int) -> None:
+        runs = anomaly_runs(fresh, BURST_GAP_SECONDS, self.label)
+        previous = self.runs.read_before(batch_id)
+        runs = runs if previous is None else previous.unionByName(runs)
+        self.runs.publish(merge_runs(runs, BURST_GAP_SECONDS, "pid"), batch_id, partitions=None)
+        self.bursts.publish(self.runs.read(batch_id).where(F.col("anomalies") >= BURST_ANOMALIES), batch_id, partitions=None)
+
     def _update_levels(self, fresh: DataFrame, batch_id: int) -> None:
         counts = fresh.groupBy("level").agg(F.count(F.lit(1)).alias("messages"))
         self._merge_counts(self.levels, counts, ["level"], batch_id)
