@@ -250,18 +250,20 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each group: the one of smallest ``doc_id``.
-    Documents without words all stay."""
+    Documents without words or text all stay, and so do all columns. Of repeated
+    rows with the same id and text one stays; an empty table stays empty."""
     rows = written(near_copy_groups(docs), "groups").where("component is not null")
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
     best = rows.groupBy("component").agg(F.min(order).alias("best"), F.count("*").alias("k")).where("k > 1")
-    copies = rows.join(best, "component").select(
-        F.col("doc_id").alias("copy_id"), "text_hash", (order == F.col("best")).alias("first")
-    ).groupBy("copy_id", "text_hash").agg(F.max("first").alias("first"), F.count("*").alias("k"))
-    key = docs["doc_id"].cast("long").eqNullSafe(copies["copy_id"]) & (F.xxhash64(docs["text"]) == copies["text_hash"])
-    marked = docs.join(copies, key, "left").where(F.coalesce("first", F.lit(True)))
+    copies = rows.join(best, "component").select("doc_id", "text_hash", (order == F.col("best")).alias("first"))
+    copies = copies.groupBy("doc_id", "text_hash").agg(F.max("first").alias("first"), F.count("*").alias("k"))
+    # The row travels as one column, so that no name of its columns can clash.
+    whole = docs.select(F.struct(*docs.columns).alias("row"))
+    key = F.col("row.doc_id").cast("long").eqNullSafe(copies["doc_id"]) & (F.xxhash64("row.text") == copies["text_hash"])
+    marked = whole.join(copies, key, "left").where(F.coalesce("first", F.lit(True)))
     once = marked.where(F.coalesce("k", F.lit(1)) == 1)
-    again = marked.where("k > 1").dropDuplicates(["copy_id", "text_hash"])
-    return once.unionByName(again).select(*docs.columns)
+    again = marked.where("k > 1").dropDuplicates(["doc_id", "text_hash"])
+    return once.unionByName(again).select("row.*")
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -120,3 +120,32 @@ def test_repeated_lines_go(spark, odd_documents):
     assert rows[4].text is None and rows[5].text == "" and rows[6].text == " \n\t "
     assert rows[10].text == "line one has words\n\n12 34"
     assert dedupe_lines(odd_documents.where("false")).count() == 0
+
+
+def test_changed_lines_are_found(spark):
+    """Made-up lines with up to a fifth of the words changed: nearly all share a part with the original."""
+    draw = random.Random(1)
+    word = lambda: "".join(draw.choices("abcdefghij", k=draw.randint(1, 9)))
+    docs, expected = [], 0
+    for n in (5, 8, 12, 20, 30, 50, 100):
+        for edits in {max(1, n // 20), max(1, n // 10), n // 5}:
+            for _ in range(30):
+                words = [word() for _ in range(n)]
+                copy = list(words)
+                for at in draw.sample(range(n), edits):
+                    copy[at] = word()
+                docs += [" ".join(words), " ".join(copy)]
+                expected += 1
+    rows = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
+    removed = {r.doc_id for r in dedupe_lines(rows).collect() if r.n_removed}
+    assert all(i % 2 for i in removed)
+    assert len(removed) >= 0.95 * expected
+
+
+def test_extra_columns_pass_through(spark):
+    names = ["removed", "places", "first", "k", "hash", "shard", "page", "node", "group"]
+    rows = [(i, "one line that several documents have", *range(len(names))) for i in range(3)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", *names])
+    for out in (dedupe_lines(docs), drop_near_copies(docs)):
+        assert {tuple(r[n] for n in names) for r in out.collect()} == {tuple(range(len(names)))}
+    assert drop_near_copies(docs).columns == docs.columns
