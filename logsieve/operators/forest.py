@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from logsieve.config import work_root
 from logsieve.functions import logline
 from logsieve.schema import FOREST_SCHEMA
 
@@ -263,12 +264,6 @@ def score_with_forest(records: DataFrame, model: ForestModel) -> DataFrame:
     return scored.drop("_f_pid", "_f_msg_len", "_f_level_num")
 
 
-def _unit_hash(*cols: Column) -> Column:
-    """A uniform value in [0, 1) from a 64-bit hash of the columns."""
-    h = F.xxhash64(*cols)
-    return (F.shiftrightunsigned(h, 11).cast("double")) / F.lit(float(2 ** 53))
-
-
 def _grow_schema() -> T.StructType:
     return T.StructType([f for f in FOREST_SCHEMA.fields if f.name != "cutoff"])
 
@@ -319,16 +314,15 @@ def train_isolation_forest(
     sample_size: int = SAMPLE_SIZE,
     max_depth: int = 8,
     contamination: float = 0.03,
-    pool_rows: int = 1 << 18,
 ) -> DataFrame:
     """Grow an isolation forest on ``(pid, msg_len, level_num)`` of scoreable records.
 
     ``id_col`` must identify rows uniquely; it seeds the sampling. Each tree
     is grown from the ``min(sample_size, n)`` rows with the smallest seeded
-    hash for that tree, drawn from a hash-sampled pool of about ``pool_rows``
-    rows, so no step scans more than the pool per tree. The cut-off is set so
-    that about ``contamination`` of the training rows score above it.
-    Returns the node table (``FOREST_SCHEMA``); it is not yet stored.
+    hash for that tree, so every row can be drawn and the forest does not
+    depend on partitions. The cut-off is set so that about ``contamination``
+    of all training rows score above it. Returns the node table
+    (``FOREST_SCHEMA``); it is not yet stored.
     """
     spark = records.sparkSession
     feats = feature_columns(records).select(
@@ -340,54 +334,49 @@ def train_isolation_forest(
     if n == 0:
         raise ValueError("no scoreable training rows")
     k = min(sample_size, n)
-    fraction = min(1.0, pool_rows / n)
-    # The pool is a seeded hash sample of about pool_rows rows (all rows when
-    # fewer); it is small and bounded, so it is cached for the steps below.
-    pool = feats.where(_unit_hash(F.col("_id"), F.lit(seed)) < F.lit(fraction)) if fraction < 1.0 else feats
-    pool = pool.persist()
 
     def draw(threshold: float) -> DataFrame:
+        # A key is uniform over 53 bits, which a double holds exactly.
         per_tree = F.transform(
             F.sequence(F.lit(0), F.lit(n_trees - 1)),
-            lambda t: F.struct(t.alias("tree"), F.xxhash64(F.col("_id"), F.lit(seed), t).alias("key")),
+            lambda t: F.struct(
+                t.alias("tree"), F.shiftrightunsigned(F.xxhash64(F.col("_id"), F.lit(seed), t), 11).alias("key")
+            ),
         )
-        kept = F.filter(
-            per_tree,
-            lambda s: (F.shiftrightunsigned(s["key"], 11).cast("double") / F.lit(float(2 ** 53))) < F.lit(threshold),
-        )
-        cand = pool.select("_id", "_f_pid", "_f_msg_len", "_f_level_num", F.explode(kept).alias("_s"))
+        kept = F.filter(per_tree, lambda s: s["key"] < F.lit(int(threshold * 2 ** 53)))
+        cand = feats.select("*", F.explode(kept).alias("_s"))
         cand = cand.select("*", F.col("_s.tree").alias("tree"), F.col("_s.key").alias("_key")).drop("_s")
         rank = F.row_number().over(Window.partitionBy("tree").orderBy("_key", "_id"))
         return cand.withColumn("_rank", rank).where(F.col("_rank") <= k).drop("_rank")
 
-    pool_n = pool.count()
-    if pool_n < k:
-        pool.unpersist()
-        pool, pool_n = feats, n
     def grow(threshold: float) -> pd.DataFrame:
         grown = draw(threshold).groupBy("tree").applyInPandas(_tree_grower(seed, max_depth), _grow_schema())
         # The grown forest is bounded by n_trees * (2 ** (max_depth + 1) - 1) rows.
         return grown.toPandas()
 
-    # Each tree keeps pool rows under a per-tree hash threshold that leaves
-    # about 8k candidates for its k-row sample; in the rare case a tree gets
-    # fewer than k, the draw is repeated with every pool row a candidate.
-    threshold = min(1.0, 8.0 * k / pool_n + 1e-9)
+    # A tree's candidates are the rows under a hash threshold that leaves about 8k of
+    # them. In the rare case that a tree gets fewer than k, the threshold is doubled.
+    threshold = min(1.0, 8.0 * k / n + 1e-9)
     node_rows = grow(threshold)
-    roots = node_rows[node_rows["node"] == 0]
-    if threshold < 1.0 and (len(roots) < n_trees or roots["node_size"].min() < k):
-        node_rows = grow(1.0)
+    while threshold < 1.0 and not _fully_sampled(node_rows, n_trees, k):
+        threshold = min(1.0, 2.0 * threshold)
+        node_rows = grow(threshold)
     node_rows["cutoff"] = np.nan
     model = ForestModel(spark, _pack_forest(node_rows))
-    # The cut-off comes from the pool's scores: a uniform sample of the
-    # training rows (all of them when there are at most pool_rows).
-    scored = pool.select(model.score(F.col("_f_pid"), F.col("_f_msg_len"), F.col("_f_level_num")).alias("score"))
-    node_rows["cutoff"] = _choose_cutoff(scored, contamination)
-    pool.unpersist()
+    # Every training row is scored once, into a one-column table that the cut-off's passes read.
+    work_root(spark)
+    scored = feats.select(model.score(F.col("_f_pid"), F.col("_f_msg_len"), F.col("_f_level_num")).alias("score"))
+    node_rows["cutoff"] = _choose_cutoff(scored.checkpoint(eager=True), contamination)
     node_rows = node_rows.sort_values(["tree", "node"]).reset_index(drop=True)
     return spark.createDataFrame(_node_tuples(node_rows), FOREST_SCHEMA)
 
 
+def _fully_sampled(node_rows: pd.DataFrame, n_trees: int, k: int) -> bool:
+    """Whether each tree has grown from ``k`` rows."""
+    roots = node_rows[node_rows["node"] == 0]
+    return len(roots) == n_trees and roots["node_size"].min() == k
+
+
 def _node_tuples(rows: pd.DataFrame) -> list[tuple]:
     """Node rows as Python values, NULL where a leaf has no split."""
     def opt(v, kind):

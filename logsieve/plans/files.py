@@ -137,6 +137,11 @@ def access_top_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     return acc.access_top_paths(parse_access(_access(spark, tables_dir)), k=10)
 
 
+def web_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits per host, ended by more than 30 minutes without a request."""
+    return acc.web_visits(parse_access(_access(spark, tables_dir)))
+
+
 # Reference SQL (DuckDB over the tables registered as views).
 
 CLEAN_LINES_SQL = f"""SELECT file_path, line_no, trim(log_line, {UNICODE_WHITESPACE_SQL}) AS line
@@ -204,3 +209,12 @@ ACCESS_TOP_PATHS_SQL = f"""WITH c AS (SELECT path, count(*) AS requests, count(*
            FROM ({PARSE_ACCESS_LOGS_SQL}) WHERE path IS NOT NULL GROUP BY path)
 SELECT CAST(row_number() OVER (ORDER BY requests DESC, path) AS INT) AS rank, path, requests, not_found
 FROM c ORDER BY requests DESC, path LIMIT 10"""
+
+WEB_VISITS_SQL = f"""WITH r AS (
+  SELECT *, CASE WHEN event_ts <= lag(event_ts) OVER w + INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS apart
+  FROM ({PARSE_ACCESS_LOGS_SQL}) WINDOW w AS (PARTITION BY host ORDER BY event_ts, file_path, line_no)),
+v AS (SELECT *, sum(apart) OVER (PARTITION BY host ORDER BY event_ts, file_path, line_no) AS visit FROM r)
+SELECT host, min(event_ts) AS visit_start, max(event_ts) AS visit_end, count(*) AS requests,
+       CAST(coalesce(sum(bytes), 0) AS BIGINT) AS bytes, count(*) FILTER (WHERE status BETWEEN 400 AND 599) AS errors,
+       list(path ORDER BY event_ts, file_path, line_no)[1] AS entry_path
+FROM v GROUP BY host, visit"""

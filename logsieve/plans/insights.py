@@ -4,8 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logsieve.operators import incidents, sequences
 from logsieve.operators import insights as ops
-from logsieve.plans.common import EVENT_TS_SQL, history
+from logsieve.operators.parse import parse_access_logs
+from logsieve.plans.common import EVENT_TS_SQL, history, tables
+from logsieve.plans.files import PARSE_ACCESS_LOGS_SQL
+from logsieve.plans.history import DEDUPE_HISTORY_SQL
 
 SESSION_GAP_SECONDS = 1800
 QUIET_HOURS = 24.0
@@ -31,6 +35,17 @@ def chunk_traces(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.chunk_traces(history(spark, tables_dir))
 
 
+def unusual_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How surprising the order of each process's records is, per day."""
+    return sequences.unusual_sequences(history(spark, tables_dir))
+
+
+def incident_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stretch of time in which errors pile up, with what failed meanwhile."""
+    requests = parse_access_logs(tables(spark, tables_dir, "web_access_lines"))
+    return incidents.incident_report(history(spark, tables_dir), requests)
+
+
 # Reference SQL (DuckDB over the tables registered as views); times are naive UTC.
 
 MESSAGE_TEMPLATES_SQL = r"""WITH t AS (
@@ -70,3 +85,29 @@ SELECT chunk_id, count(*) AS records, count(*) FILTER (WHERE level = 'ERROR') AS
        coalesce(list_sort(list(DISTINCT component) FILTER (WHERE component <> '')), []) AS components,
        min(event_ts) AS first_ts, max(event_ts) AS last_ts
 FROM named GROUP BY chunk_id"""
+
+UNUSUAL_SEQUENCES_SQL = """WITH r AS (
+  SELECT pid, timezone('UTC', "timestamp") AS ts, doc_id, (level, component) AS kind FROM history_docs
+  WHERE "timestamp" IS NOT NULL AND level IS NOT NULL AND pid <> '' AND component <> ''),
+s AS (SELECT pid, CAST(ts AS DATE) AS day, kind AS b, lag(kind) OVER (PARTITION BY pid ORDER BY ts, doc_id) AS a,
+             row_number() OVER (PARTITION BY pid ORDER BY ts, doc_id) AS place FROM r),
+n AS (SELECT a, b, count(*) AS n_ab, sum(count(*)) OVER (PARTITION BY a) AS n_a FROM s WHERE place > 1 GROUP BY a, b)
+SELECT pid, day, count(*) AS steps,
+       avg(ln((n_a + (SELECT count(DISTINCT kind) FROM r)) / (n_ab + 1))) AS mean_surprise,
+       max(ln((n_a + (SELECT count(DISTINCT kind) FROM r)) / (n_ab + 1))) AS max_surprise
+FROM s JOIN n USING (a, b) WHERE place > 1 GROUP BY pid, day"""
+
+INCIDENT_REPORT_SQL = f"""WITH e AS (
+  SELECT pid, component, {EVENT_TS_SQL} AS ts FROM history_docs
+  WHERE level = 'ERROR' AND doc_id IN (SELECT doc_id FROM ({DEDUPE_HISTORY_SQL}))),
+c AS (SELECT time_bucket(INTERVAL 10 MINUTE, ts) AS slot, count(*) AS n FROM e WHERE ts IS NOT NULL GROUP BY 1),
+d AS (SELECT day + to_minutes(10 * i) AS slot, day FROM (SELECT DISTINCT date_trunc('day', slot) AS day FROM c), range(144) t(i)),
+m AS (SELECT day, slot, coalesce(n, 0) AS n, median(coalesce(n, 0)) OVER (PARTITION BY day) AS mid FROM d LEFT JOIN c USING (slot)),
+h AS (SELECT slot, slot - to_minutes(10 * row_number() OVER (ORDER BY slot)) AS run FROM m WHERE n >= 5 AND n >= 5 * mid),
+i AS (SELECT min(slot) AS lo, max(slot) + INTERVAL 10 MINUTE AS hi FROM h GROUP BY run),
+f AS (SELECT lo, component, min(ts) AS first_ts FROM i JOIN e ON ts >= lo AND ts < hi WHERE component <> '' GROUP BY ALL)
+SELECT lo AS incident_start, hi AS incident_end, count(*) AS errors, count(DISTINCT CASE WHEN pid <> '' THEN pid END) AS pids,
+       coalesce((SELECT list(component ORDER BY first_ts, component) FROM f WHERE f.lo = i.lo), []) AS components,
+       (SELECT count(*) FROM ({PARSE_ACCESS_LOGS_SQL}) WHERE event_ts >= i.lo AND event_ts < i.hi) AS web_requests,
+       (SELECT count(*) FROM ({PARSE_ACCESS_LOGS_SQL}) WHERE event_ts >= i.lo AND event_ts < i.hi AND status BETWEEN 500 AND 599) AS web_failures
+FROM i JOIN e ON ts >= lo AND ts < hi GROUP BY lo, hi"""
