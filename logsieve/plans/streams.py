@@ -38,6 +38,8 @@ def run_topic_pipeline(spark: SparkSession, tables_dir: str, sinks: tuple[str, .
 
 
 HISTORY_DDL = record_columns_ddl("topic_partition int", "msg_offset bigint") + ", log_date date"
+OUTCOMES_DDL = ("topic_partition int, msg_offset bigint, level string, timestamp timestamp, is_anomaly int, "
+                "log_date date, tail_position int, alerts bigint")
 TAIL_DDL = record_columns_ddl("position int", "topic_partition int", "msg_offset bigint")
 
 
@@ -55,6 +57,28 @@ def stream_topic_to_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topic_pipeline_history(spark, tables_dir)
 
 
+def message_outcomes(pipeline: TopicPipeline) -> DataFrame:
+    """Every stored message with its place in the live tail, if any, and its number of alerts."""
+    spark = pipeline.spark
+    stored, tail, alerts = pipeline.history_table(), pipeline.final_tail(), pipeline.alerts_table()
+    if stored is None:
+        return spark.createDataFrame([], OUTCOMES_DDL)
+    key_ddl = "topic_partition int, msg_offset bigint"
+    tail = spark.createDataFrame([], f"{key_ddl}, position int") if tail is None else tail
+    alerts = spark.createDataFrame([], key_ddl) if alerts is None else alerts
+    raised = alerts.groupBy(*MESSAGE_KEY).agg(F.count(F.lit(1)).alias("alerts"))
+    places = tail.select(*MESSAGE_KEY, F.col("position").alias("tail_position"))
+    return stored.join(places, MESSAGE_KEY, "left").join(raised, MESSAGE_KEY, "left").select(
+        *MESSAGE_KEY, "level", "timestamp", "is_anomaly", F.col("log_date").cast("date"), "tail_position",
+        F.coalesce("alerts", F.lit(0)).alias("alerts"),
+    )
+
+
+def run_live_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole live job: one run over the topic feeds history, live tail and alerts."""
+    return message_outcomes(run_topic_pipeline(spark, tables_dir, ("history", "tail", "alerts")))
+
+
 def anomaly_burst_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming job: one alert per burst of a process's anomalies, kept current."""
     bursts = run_topic_pipeline(spark, tables_dir, ("bursts",)).bursts.read_or_empty()
@@ -140,6 +164,11 @@ tail AS (SELECT CAST(row_number() OVER (ORDER BY publish_ts DESC, topic_partitio
 
 STREAM_TOPIC_TO_TAIL_SQL = _TAIL_SQL + "\nSELECT * FROM tail"
 
+RUN_LIVE_INGEST_SQL = _TAIL_SQL + """
+SELECT topic_partition, msg_offset, s.level, s."timestamp", s.label AS is_anomaly, CAST(s."timestamp" AS DATE) AS log_date,
+       t.position AS tail_position, CASE WHEN s.label = -1 THEN 1 ELSE 0 END AS alerts
+FROM scored s LEFT JOIN tail t USING (topic_partition, msg_offset)"""
+
 STREAM_TAIL_STATS_SQL = _TAIL_SQL + """
 SELECT count(*) FILTER (WHERE is_anomaly = -1) AS anomaly,
        count(*) - count(*) FILTER (WHERE is_anomaly = -1) AS normal FROM tail"""

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from logsieve.operators import forest
 from logsieve.plans import model as model_jobs
+from logsieve.plans.common import imported_history
+from logsieve.sources.store import SnapshotTable
 from logsieve.sources.tables import read_table
 
 
@@ -77,3 +79,39 @@ def test_score_threshold_rank_is_close(spark, tables_root, table_set):
     hi = sum(1 for s in scores if s <= row["threshold"])
     assert lo - 0.001 * n <= exact_rank <= hi + 0.001 * n
     assert row["flagged"] == sum(1 for s in scores if s > row["threshold"])
+
+
+def test_refreshed_model_is_in_use_and_labels_the_history(spark, tables_root, tmp_path):
+    store = imported_history(spark, f"{tables_root}/odd")
+    before = store.read().count()
+    in_use = SnapshotTable(spark, str(tmp_path / "forest"))
+    model_jobs.refresh_model(store, in_use, seed=1)
+    model_jobs.refresh_model(store, in_use, seed=2)
+    assert in_use.versions() == [0, 1]
+    loaded = forest.ForestModel.from_table(spark, in_use.read())
+    rows = forest.score_with_forest(store.read(), loaded).where("msg_len IS NOT NULL")
+    assert store.read().count() == before
+    assert rows.where("NOT is_anomaly <=> label").count() == 0
+
+
+def test_refresh_laws(spark, tables_root):
+    tables_dir = f"{tables_root}/sf0.01"
+    got = model_jobs.refresh_anomaly_model(spark, tables_dir).join(read_table(spark, tables_dir, "history_docs"), "doc_id").cache()
+    assert got.where("msg_len IS NULL AND (score IS NOT NULL OR label IS NOT NULL)").count() == 0
+    assert got.where("msg_len IS NOT NULL AND score IS NULL AND NOT label <=> 0").count() == 0
+    flagged, lowest, highest = got.where("score IS NOT NULL").selectExpr(
+        "avg(int(label = -1))", "min(CASE WHEN label = -1 THEN score END)", "max(CASE WHEN label = 1 THEN score END)"
+    ).first()
+    assert 0.02 <= flagged <= 0.04 and lowest > highest
+
+
+def test_every_row_can_be_drawn_for_a_large_history(spark):
+    """300,000 made-up records: each tree gets its full sample, and the cut-off holds over all of them."""
+    rows = spark.range(300_000).selectExpr(
+        "CAST(id AS STRING) AS doc_id", "CAST(id % 977 AS STRING) AS pid",
+        "CAST(20 + pmod(xxhash64(id), 100) + IF(id % 50 = 0, 900, 0) AS INT) AS msg_len", "CAST(id % 3 AS INT) AS level_num",
+    )
+    nodes = forest.train_isolation_forest(rows, "doc_id", seed=3)
+    assert nodes.where("node = 0 AND node_size = 256").count() == 100
+    scored = forest.score_with_forest(rows, forest.ForestModel.from_table(spark, nodes))
+    assert 0.02 <= scored.selectExpr("avg(int(label = -1))").first()[0] <= 0.04
