@@ -75,6 +75,19 @@ def load_files_into_history(spark: SparkSession, paths: list[str], history_root:
     load_lines_into_history(read_log_files(spark, paths), store, ingest)
 
 
+def load_requests_into_history(lines: DataFrame, store: KeyedStore, quarantine: KeyedStore, ingest: str) -> None:
+    """Append the requests of web access lines to a history store as one ingest, under
+    their own time; lines that do not parse go to the quarantine.
+
+    The store gets the columns of requests first. Loading the same ingest again adds nothing.
+    """
+    good, bad = acc.split_access_lines(lines)
+    requests = good.withColumnsRenamed({"event_ts": "timestamp", "event_date": "log_date"})
+    store.widen(T.StructType([f for f in ACCESS_SCHEMA.fields if f.name != "event_ts"]))
+    store.write_batch(with_storage_id(requests, ingest, ["file_path", fixed_width(F.col("line_no"))]), ingest)
+    quarantine.write_batch(bad, ingest)
+
+
 def publish_files(spark: SparkSession, paths: list[str], sink) -> None:
     """Send every non-blank stripped line of the files to a topic sink."""
     lines = clean(read_log_files(spark, paths))

@@ -7,6 +7,7 @@ import functools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from logsieve.config import fresh_dir
 from logsieve.operators import dashboard as panels
@@ -16,10 +17,10 @@ from logsieve.plans.common import (
     ENRICHED_LINES_CTES_SQL, ENRICHED_MESSAGES_CTES_SQL, imported_history, stored_forest, stored_records, tables,
 )
 from logsieve.plans.dashboard import ANOMALY_BY_PID_SQL, ANOMALY_COUNT_SQL, LOGS_BY_LEVEL_SQL, TOTAL_LOGS_SQL, UNIQUE_PIDS_SQL
-from logsieve.plans.files import PARSE_LOGS_LOOSE_SQL, PUBLISH_LOG_FILES_SQL
-from logsieve.plans.files import load_lines_into_history, published_lines
-from logsieve.plans.streams import HISTORY_DDL, run_topic_pipeline
-from logsieve.schema import RECORD_FIELDS, record_columns_ddl
+from logsieve.plans.files import INGEST_ACCESS_LOGS_SQL, PARSE_LOGS_LOOSE_SQL, PUBLISH_LOG_FILES_SQL
+from logsieve.plans.files import load_lines_into_history, load_requests_into_history, published_lines
+from logsieve.plans.streams import HISTORY_DDL, STREAM_TOPIC_TO_HISTORY_SQL, run_topic_pipeline
+from logsieve.schema import ACCESS_SCHEMA, HISTORY_SCHEMA, RECORD_FIELDS, record_columns_ddl
 from logsieve.sources.store import KeyedStore, SnapshotTable
 from logsieve.sources.topic import read_topic_archive
 from logsieve.streaming.topic import MESSAGE_KEY, TopicPipeline
@@ -70,6 +71,35 @@ def unified_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored.withColumn("origin", origin).select(*UNIFIED_COLUMNS)
 
 
+# The columns that web requests add to the history.
+REQUEST_FIELDS = T.StructType([f for f in ACCESS_SCHEMA.fields if f.name not in ("file_path", "line_no", "event_ts")])
+MIXED_COLUMNS = ["topic_partition", "msg_offset", "file_path", "line_no", *RECORD_FIELDS,
+                 *REQUEST_FIELDS.names]
+
+
+def logs_and_requests(store: KeyedStore) -> DataFrame:
+    """All rows of a history store that holds node logs and web requests, with their ``source``."""
+    store.widen(REQUEST_FIELDS)
+    stored = store.read()
+    if stored is None:
+        fields = [*HISTORY_SCHEMA.fields, *REQUEST_FIELDS.fields, T.StructField("log_date", T.DateType())]
+        stored = store.spark.createDataFrame([], T.StructType(fields))
+    # Every parsed request names its host; no log record has one.
+    source = F.when(F.col("host").isNotNull(), F.lit("access")).otherwise(F.lit("topic"))
+    return stored.select(source.alias("source"), *MIXED_COLUMNS, F.col("log_date").cast("date"))
+
+
+def add_access_logs_to_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Take the web requests into the history that the topic stream fills; the stream
+    goes on after the store has grown."""
+    pipeline = run_topic_pipeline(spark, tables_dir, ("history",))
+    quarantine = KeyedStore(spark, f"{pipeline.root}/bad_requests", date_col=None, keys=["file_path", "line_no"])
+    lines = tables(spark, tables_dir, "web_access_lines")
+    load_requests_into_history(lines, pipeline.history, quarantine, "requests-000000000000")
+    run_topic_pipeline(spark, tables_dir, ("history",), pipeline)
+    return logs_and_requests(pipeline.history)
+
+
 def ship_files_to_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the log files' lines to the topic, then stream what was published
     into the history store. Returns the stored records."""
@@ -169,3 +199,12 @@ SHIPPED_RECORDS_SQL = (
 SELECT date, time, pid, level, component, message, msg_len, level_num, "timestamp", label AS is_anomaly,
        CAST("timestamp" AS DATE) AS log_date FROM scored"""
 )
+
+ADD_ACCESS_LOGS_TO_HISTORY_SQL = f"""SELECT 'topic' AS source, topic_partition, msg_offset, NULL AS file_path, NULL AS line_no,
+       date, time, pid, level, component, message, msg_len, level_num, "timestamp", is_anomaly,
+       NULL AS host, NULL AS method, NULL AS path, NULL AS protocol, NULL AS status, NULL AS bytes, log_date
+FROM ({STREAM_TOPIC_TO_HISTORY_SQL})
+UNION ALL
+SELECT 'access', NULL, NULL, file_path, line_no, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, event_ts, NULL,
+       host, method, path, protocol, status, bytes, event_date
+FROM ({INGEST_ACCESS_LOGS_SQL})"""

@@ -14,6 +14,14 @@ def _fs_and_path(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as every machine reads it: with the cluster's file system where it names
+    none, and as a plain path where that is the local one."""
+    fs, p = _fs_and_path(spark, path)
+    whole = str(fs.makeQualified(p).toString())
+    return "/" + whole[len("file:"):].lstrip("/") if whole.startswith("file:") else whole
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_and_path(spark, path)
     return bool(fs.exists(p))

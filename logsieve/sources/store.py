@@ -130,8 +130,8 @@ class KeyedStore:
     """An append-only table keyed by ``keys`` (a topic message by default).
 
     With a ``schema`` (the data columns), every read returns exactly these
-    columns, NULL where a batch lacks them, and no file footer is read to
-    find out which columns exist.
+    columns and those added since (:meth:`widen`), NULL where a batch lacks
+    them, and no file footer is read to find out which columns exist.
     """
 
     def __init__(self, spark: SparkSession, root: str, date_col: str | None = "log_date",
@@ -172,11 +172,34 @@ class KeyedStore:
         """A reader of the fixed schema, with the columns in folder names, or of what the files hold."""
         if self.schema is None:
             return self.spark.read.option("mergeSchema", str(merge_schema).lower())
-        fields = [*self.schema.fields, *(T.StructField(name, T.StringType()) for name in ("ingest", *folders))]
+        fields = [*self.schema.fields, *self._added_columns(), *(T.StructField(name, T.StringType()) for name in ("ingest", *folders))]
         if self.date_col:
             fields.append(T.StructField(self.date_col, T.DateType()))
         return self.spark.read.schema(T.StructType(fields))
 
+    def widen(self, columns: T.StructType) -> None:
+        """Add data columns for everyone who uses the store.
+
+        What is stored is not rewritten: rows without the columns have NULL there.
+        Columns come before the first batch that has them, so that merging and
+        rewriting keep them. A column that exists with another type is an error.
+        """
+        if self.schema is None:
+            return
+        own = {field.name: field.dataType.simpleString() for field in self.schema.fields}
+        for field in columns.fields:
+            path, kind = f"{self.root}/_columns/{field.name}", field.dataType.simpleString()
+            if field.name not in own:
+                fs.create_text(self.spark, path, kind)
+            found = own.get(field.name) or fs.read_text(self.spark, path)
+            if found != kind:
+                raise ValueError(f"column {field.name} is {found} in this store, not {kind}")
+
+    def _added_columns(self) -> list[T.StructField]:
+        names = sorted(n for n in fs.list_names(self.spark, f"{self.root}/_columns") if not n.startswith((".", "_")))
+        kinds = [fs.read_text(self.spark, f"{self.root}/_columns/{name}") for name in names]
+        return [T.StructField(name, T.DataType.fromDDL(kind)) for name, kind in zip(names, kinds)]
+
     def file_report(self) -> DataFrame:
         """``records``, ``files`` and ``bytes`` of each date, from the files that readers use."""
         if not self.date_col:

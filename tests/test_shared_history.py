@@ -3,12 +3,14 @@
 import uuid
 
 import pytest
+from pyspark.sql import types as T
 
 from logsieve.config import fresh_dir
 from logsieve.operators.forest import RuleModel
 from logsieve.plans import history
-from logsieve.plans.files import load_lines_into_history
+from logsieve.plans.files import load_lines_into_history, load_requests_into_history
 from logsieve.schema import RECORD_FIELDS, TOPIC_SCHEMA
+from logsieve.sources.store import KeyedStore, history_store
 from logsieve.sources.topic import ArchiveSink, with_offsets
 from logsieve.streaming.topic import TopicPipeline
 from tests.compare import diff, duck_rows, spark_rows
@@ -96,3 +98,42 @@ def test_panels_match_sql(spark, tables_root, table_set):
     got = spark_rows(history.dashboard_from_shared_history(spark, tables_dir))
     want = duck_rows(tables_dir, history.DASHBOARD_FROM_SHARED_HISTORY_SQL)
     assert got == want, diff(got, want)
+
+
+def test_requests_join_a_history_that_goes_on(spark):
+    """Made-up messages and requests, added before, between and after the messages; some come twice."""
+    import datetime as dt
+
+    sent = dt.datetime(2025, 3, 3, 12)
+    messages = [(k, k % 2, "logs", sent, f"030325 10111{k} {k} INFO Made: up".encode()) for k in range(9)]
+    lines = spark.createDataFrame([
+        ("/w", 1, '192.0.2.1 - - [03/Mar/2025:12:00:00 +0000] "GET /a HTTP/1.1" 200 10'), ("/w", 2, "no request"),
+        ("/w", 3, '192.0.2.1 - - [03/Mar/2025:12:00:00 +0000] "GET /a HTTP/1.1" 200 10'),
+    ], "file_path string, line_no long, log_line string")
+    found = []
+    for order in ("add early late", "early add late", "early late add"):
+        pipeline = TopicPipeline(spark, RuleModel(), fresh_dir(spark, "mixed"), sinks=("history",))
+        quarantine = KeyedStore(spark, f"{pipeline.root}/bad", date_col=None, keys=["file_path", "line_no"])
+        for step in order.split():
+            if step == "add":
+                for _ in range(2):
+                    load_requests_into_history(lines, pipeline.history, quarantine, "requests-0")
+            else:
+                part = messages[:5] if step == "early" else messages[3:]
+                pipeline.process_batch(spark.createDataFrame(part, TOPIC_SCHEMA), int(step == "late"))
+        assert [r.line_no for r in quarantine.read().collect()] == [2]
+        rows = spark_rows(history.logs_and_requests(pipeline.history))
+        pipeline.history.compact()
+        assert spark_rows(history.logs_and_requests(pipeline.history)) == rows
+        found.append(rows)
+    assert found[0] == found[1] == found[2] and len(found[0]) == 11
+
+
+def test_a_column_keeps_its_type(spark):
+    store = history_store(spark, fresh_dir(spark, "typed"))
+    store.widen(T.StructType().add("bytes", "long"))
+    store.widen(T.StructType().add("bytes", "long"))
+    with pytest.raises(ValueError):
+        store.widen(T.StructType().add("bytes", "string"))
+    with pytest.raises(ValueError):
+        store.widen(T.StructType().add("pid", "long"))
