@@ -9,6 +9,7 @@ then looked up.
 
 from __future__ import annotations
 
+import gc
 import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
@@ -73,7 +74,12 @@ class ChunkEncoder:
             if size < BLOCK_CHARS and i < len(texts):
                 continue
             rows = [(k, self.split(p)) for k, p in group]
-            self._learn(set().union(*(chunks for _, chunks in rows)))
+            # Encodings hold no cycles; looking for some among so many takes longer than it gives back.
+            gc.disable()
+            try:
+                self._learn(set().union(*(chunks for _, chunks in rows)))
+            finally:
+                gc.enable()
             for k, chunks in rows:
                 while current < k:
                     yield b"".join(done)

@@ -36,14 +36,19 @@ def library_encoder(path: str, keep_space: bool) -> ChunkEncoder:
     whole = Tokenizer.from_file(path)
     whole.encode_special_tokens = True
     merger = Tokenizer(whole.model)
-    simple, letters = SPACED_WORD if keep_space else LOWER_WORD, byte_letters()
+    simple, letters = SPACED_WORD if keep_space else LOWER_WORD, {k: v for k, v in byte_letters().items() if k != 10}
 
     def encode_many(chunks: list[str]) -> list[list[int]]:
-        words = [c for c in chunks if simple.fullmatch(c)]
-        rest = [c for c in chunks if not simple.fullmatch(c)]
-        mapped = [w.encode().decode("latin-1").translate(letters) for w in words]
-        found = dict(zip(words, merger.encode_batch_fast(mapped, add_special_tokens=False), strict=True))
-        found |= zip(rest, whole.encode_batch_fast(rest, add_special_tokens=False), strict=True)
-        return [found[c].ids for c in chunks]
+        places: tuple[list[int], list[int]] = ([], [])
+        for k, chunk in enumerate(chunks):
+            places[simple.fullmatch(chunk) is None].append(k)
+        words, rest = ([chunks[k] for k in found] for found in places)
+        # No word holds a line feed, so all are mapped as one text.
+        mapped = "\n".join(words).encode().decode("latin-1").translate(letters).split("\n") if words else []
+        out: list = [None] * len(chunks)
+        for found, encoder, texts in ((places[0], merger, mapped), (places[1], whole, rest)):
+            for k, encoding in zip(found, encoder.encode_batch_fast(texts, add_special_tokens=False), strict=True):
+                out[k] = encoding.ids
+        return out
 
     return ChunkEncoder(encode_many, keep_space)

@@ -80,9 +80,13 @@ def shard_documents(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
     ids are hashed like others. An input column of one of the new names is
     replaced.
     """
-    row = docs.withColumns(
-        {"n_bytes": F.coalesce(F.octet_length("text"), F.lit(0)).cast("long"), "hash": F.xxhash64("doc_id", "text")}
-    ).withColumn("hash", F.shiftrightunsigned("hash", 64 - HASH_BITS))
+    # The row travels as one column, so that no name of its columns can clash.
+    new = ("shard_id", "n_bytes", "shard_bytes")
+    kept = [docs[f"`{c}`"] for c in docs.columns if c not in new]
+    row = docs.select(
+        F.struct(*kept).alias("row"), F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 64 - HASH_BITS).alias("hash"),
+    )
     narrow = written(row.select("hash", "n_bytes"), "shard-sizes")
     directory = build_directory(narrow, max_bytes)
     first, sizes = directory["first"].to_numpy(), directory["bytes"].to_numpy()
@@ -106,7 +110,7 @@ def shard_documents(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
         )
         paged = paged.withColumn("shard_id", F.concat_ws("-", "shard_id", F.col("page").cast("string"))).drop("page")
         placed = placed.where(~over).unionByName(paged)
-    return placed.drop("hash", "shard")
+    return placed.select("row.*", "n_bytes", "shard_id", "shard_bytes")
 
 
 def write_shards(docs: DataFrame, folder: str, max_bytes: int = SHARD_BYTES) -> DataFrame:
@@ -114,7 +118,7 @@ def write_shards(docs: DataFrame, folder: str, max_bytes: int = SHARD_BYTES) ->
     the whole set back."""
     placed = shard_documents(docs, max_bytes)
     placed.repartition("shard_id").write.partitionBy("shard_id").parquet(folder)
-    kind = placed.select([c for c in placed.columns if c != "shard_id"] + ["shard_id"]).schema
+    kind = placed.select(*[f"`{c}`" for c in placed.columns if c != "shard_id"], "shard_id").schema
     return docs.sparkSession.read.schema(kind).parquet(folder)
 
 

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from logsieve.config import fresh_dir
 from logsieve.llm.common import documents, tokenizer_file, written
 from logsieve.llm.hub import library_encoder
+from logsieve.sources.fs import qualified
 
 MANIFEST = "part int, name string, n_docs long, n_tokens long"
 #: Stands for a null ``doc_id`` in the files.
@@ -43,6 +44,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     null ``doc_id`` comes first. Other columns are ignored.
     """
     width = "<u4" if wide else "<u2"
+    folder = qualified(docs.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
@@ -94,6 +96,7 @@ def read_token_files(manifest: DataFrame, folder: str, wide: bool = False) -> Da
     documents before it), ``n_tokens`` and ``ids`` as little-endian unsigned
     32-bit integers."""
     schema = "doc_id long, start long, n_tokens long, ids binary"
+    folder = qualified(manifest.sparkSession, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
@@ -114,7 +117,8 @@ def read_token_files(manifest: DataFrame, folder: str, wide: bool = False) -> Da
                     ["doc_id", "start", "n_tokens", "ids"],
                 )
 
-    return manifest.repartition(F.col("part")).mapInArrow(read, schema)
+    # The manifest is tiny, its files are not: each file set is a task of its own.
+    return manifest.repartition(max(1, manifest.count())).mapInArrow(read, schema)
 
 
 def binary_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:

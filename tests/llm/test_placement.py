@@ -15,6 +15,16 @@ def test_shards_fit_their_limit_and_keep_all_rows(spark, odd_documents, tmp_path
     assert write_shards(many.where("false"), str(tmp_path / "none")).count() == 0
 
 
+def test_shards_keep_columns_of_any_name(spark, odd_documents, tmp_path):
+    """Rows repeated until they overflow a shard, with columns named like parts of the work."""
+    rows = odd_documents.where("doc_id = 1").withColumns({c: F.lit(c) for c in ("hash", "shard", "page", "row", "a.b")})
+    many = rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(200))))
+    out = write_shards(many, str(tmp_path / "shards"), max_bytes=1000)
+    assert out.columns[: len(many.columns)] == many.columns
+    assert out.select("`a.b`", "hash", "shard", "page", "row").distinct().collect() == [("a.b", "hash", "shard", "page", "row")]
+    assert out.count() == many.count()
+
+
 def test_neighbours_against_all_distances(spark):
     draw = np.random.default_rng(3)
     vectors = draw.standard_normal((600, 16)).astype(np.float32)

@@ -45,6 +45,13 @@ def test_token_files_hold_all_documents_in_order(odd_documents, tokenizers_dir,
     assert [r.start for r in rows] == [0, *np.cumsum([r.n_tokens for r in rows])[:-1].tolist()]
 
 
+def test_each_token_file_is_read_by_its_own_task(odd_documents, tokenizers_dir, tmp_path):
+    path = os.path.join(tokenizers_dir, "byte_bpe_50k.json")
+    manifest = write_token_files(odd_documents, str(tmp_path / "tokens"), path)
+    rows = read_token_files(manifest, str(tmp_path / "tokens")).select(F.spark_partition_id().alias("task"), "doc_id")
+    assert rows.select("task").distinct().count() == manifest.count()
+
+
 def test_packing_uses_every_token_once(odd_documents, tokenizers_dir):
     path = os.path.join(tokenizers_dir, "word_bpe_49k.json")
     rows = pack_documents(odd_documents, path, limit=64, with_ids=True).collect()
