@@ -39,6 +39,17 @@ def test_incomplete_attempts_are_not_read(spark):
     assert sorted(r["msg_offset"] for r in store.read().collect()) == [1, 2, 3]
 
 
+def test_a_reading_task_does_not_sort_the_batch_to_drop_copies(spark, monkeypatch):
+    monkeypatch.setattr(store_module, "_TASK_MESSAGES", 20)
+    batch = spark.range(200).selectExpr("cast(id % 2 as int) topic_partition", "id msg_offset", "cast('x' as binary) value")
+    fresh = KeyedStore(spark, _root(spark), date_col=None).unseen(batch.unionByName(batch), "b-0", 0)
+    plan = fresh._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" in plan and "Aggregate" not in plan.rsplit("Exchange", 1)[1]
+    # The larger the batch, the more tasks.
+    assert "msg_offset" in plan and ", 20)" in plan.rsplit("Exchange", 1)[1]
+    assert fresh.count() == 200
+
+
 def test_unseen_drops_keys_stored_by_other_batches(spark):
     store = KeyedStore(spark, _root(spark), date_col=None)
     first = spark.createDataFrame([(0, 1), (0, 2), (1, 7)], "topic_partition int, msg_offset long")
