@@ -7,6 +7,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from logsieve.operators import requests as replay
 from logsieve.operators.dashboard import effective_filters, filter_adhoc
 from logsieve.plans import requests as jobs
 from logsieve.plans.common import history as read_history
@@ -225,3 +226,28 @@ def test_range_counts_cut_hours_exactly(spark):
     got = {r["request_id"]: r["_n"] for r in range_counts(reqs, rows, "ts", []).collect()}
     want = {i: sum(1 for t in times if a <= t <= b) for i, (a, b) in enumerate(ranges)}
     assert {i: got.get(i, 0) for i in want} == want
+
+
+def test_requests_are_counted_without_pairing_them_with_records(spark):
+    # Made-up records: one each half minute, and two at the same instant.
+    start = dt.datetime(2025, 3, 1, 10, 0)
+    times = [start + dt.timedelta(seconds=30 * i) for i in range(300)] + [start + dt.timedelta(seconds=60)]
+    levels = ["INFO", "ERROR", None]
+    records = [(t, levels[i % 3], i % 5) for i, t in enumerate(times)]
+    history = spark.createDataFrame(records, "timestamp timestamp, level string, level_num int")
+    asked, want = [], {}
+    for i, (a, b) in enumerate([(0, 0), (60, 60), (59, 61), (15, 20), (0, 100_000), (-500, 7200), (3600, 3599)]):
+        for j, chosen in enumerate([{}, {"level": ["INFO", "ERROR"]}, {"level": "ERROR", "level_num": [1, 4, 1]}, {"host": "a"}]):
+            lo, hi = start + dt.timedelta(seconds=a), start + dt.timedelta(seconds=b)
+            filters = [{"key": k, "value": v} for k, v in chosen.items()]
+            body = {"range": {"from": lo.isoformat() + "Z", "to": hi.isoformat() + "Z"}, "adhocFilters": filters}
+            asked.append((10 * i + j, "/query", json.dumps(body)))
+            as_list = {k: v if isinstance(v, list) else [v] for k, v in chosen.items()}
+            want[10 * i + j] = sum(
+                lo <= t <= hi and all(k != "host" and {"level": level, "level_num": num}[k] in v for k, v in as_list.items())
+                for t, level, num in records
+            )
+    counts = replay.request_match_counts(spark.createDataFrame(asked, "request_id long, endpoint string, body string"), history)
+    assert {r["request_id"]: r["doc_count"] for r in counts.collect()} == want
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Join" in line and "range_from" in line]
