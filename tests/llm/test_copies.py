@@ -1,5 +1,7 @@
+import os
 import random
 
+from logsieve.llm.common import passing_tables, written
 from logsieve.llm.components import connected
 from logsieve.llm.fuzzy_lines import dedupe_lines
 from logsieve.llm.near_copies import drop_near_copies, near_copy_groups
@@ -149,3 +151,16 @@ def test_extra_columns_pass_through(spark):
     for out in (dedupe_lines(docs), drop_near_copies(docs)):
         assert {tuple(r[n] for n in names) for r in out.collect()} == {tuple(range(len(names)))}
     assert drop_near_copies(docs).columns == docs.columns
+
+
+def test_passing_tables_and_shuffled_files_go(spark):
+    shuffled = lambda: spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().size()
+    before = shuffled()
+    with passing_tables(spark):
+        passing = written(spark.range(100).repartition(4, "id"), "passing")
+        lasting = written(passing.repartition(4, "id"), "lasting", lasting=True)
+        folder = passing.inputFiles()[0].removeprefix("file://").rsplit("/", 2)[0]
+        assert os.path.isdir(folder)
+    assert shuffled() <= before
+    assert not os.path.exists(folder)
+    assert lasting.count() == 100
