@@ -1,9 +1,10 @@
 import os
 import random
+from collections import Counter
 
 from logsieve.llm.common import passing_tables, written
 from logsieve.llm.components import connected
-from logsieve.llm.fuzzy_lines import dedupe_lines
+from logsieve.llm.fuzzy_lines import dedupe_lines, line_table
 from logsieve.llm.near_copies import drop_near_copies, near_copy_groups
 
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
@@ -106,6 +107,17 @@ def test_removed_lines_equal_comparing_all_pairs(spark):
     assert removed == {k for k, g in enumerate(group) if g in group[:k]}
 
 
+def test_lines_with_a_common_passage_are_not_looked_up_by_it(spark):
+    """Made-up lines that share a passage of long words and little else."""
+    draw = random.Random(5)
+    word = lambda k: "".join(draw.choices("abcdefghij", k=k))
+    passage = [word(12) for _ in range(20)]
+    docs = [(i, " ".join([word(5) for _ in range(30)] + passage + [word(5) for _ in range(30)])) for i in range(40)]
+    early = [r.early for r in line_table(spark.createDataFrame(docs, "doc_id long, text string")).collect()]
+    assert len(early) == 40
+    assert max(Counter(pair for pairs in early for pair in pairs).values()) < 8
+
+
 def test_lines_just_similar_enough_go(spark):
     lines = ["garden flowers bloom early in", "garden flowers bloom early at", "garden flowers bloom on it"]
     docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
@@ -157,6 +169,9 @@ def test_passing_tables_and_shuffled_files_go(spark):
     shuffled = lambda: spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().size()
     before = shuffled()
     with passing_tables(spark):
+        with passing_tables(spark):
+            kept = written(spark.range(10), "kept", lasting=True)
+        assert kept.count() == 10
         passing = written(spark.range(100).repartition(4, "id"), "passing")
         lasting = written(passing.repartition(4, "id"), "lasting", lasting=True)
         folder = passing.inputFiles()[0].removeprefix("file://").rsplit("/", 2)[0]
