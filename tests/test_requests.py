@@ -251,3 +251,19 @@ def test_requests_are_counted_without_pairing_them_with_records(spark):
     assert {r["request_id"]: r["doc_count"] for r in counts.collect()} == want
     plan = counts._jdf.queryExecution().optimizedPlan().toString()
     assert not [line for line in plan.splitlines() if "Join" in line and "range_from" in line]
+
+
+def test_points_meet_only_records_that_pass_the_filters(spark):
+    # Made-up records and requests; the field that the second target names is null in all chosen records.
+    start = dt.datetime(2025, 3, 1, 10, 0)
+    rows = [(f"d{i}", start + dt.timedelta(minutes=i), ["INFO", "ERROR"][i % 2], i, None if i % 2 else 1, 1) for i in range(150)]
+    history = spark.createDataFrame(rows, "doc_id string, timestamp timestamp, level string, msg_len int, level_num int, is_anomaly int")
+    body = {"range": {"from": "2025-03-01T10:01:00Z", "to": "2025-03-01T12:01:00Z"}, "adhocFilters": [{"key": "level", "value": "ERROR"}],
+            "targets": [{"target": "msg_len"}, {"target": "level_num"}, {"target": "msg_len"}]}
+    reqs = spark.createDataFrame([(1, "/query", json.dumps(body))], "request_id long, endpoint string, body string")
+    answer = replay.answer_series_requests(reqs, history)
+    got = sorted((r["target_order"], r["value"] or 0) for r in answer.collect())
+    assert got == sorted([(order, float(i)) for order in (1, 3) for i in range(1, 122, 2)] + [(2, 0)])
+    plan = answer._jdf.queryExecution().optimizedPlan().toString()
+    ranged = [line for line in plan.splitlines() if "Join" in line and "_end" in line]
+    assert len(ranged) == 1 and "_values" in ranged[0]
