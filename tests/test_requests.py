@@ -267,3 +267,28 @@ def test_points_meet_only_records_that_pass_the_filters(spark):
     plan = answer._jdf.queryExecution().optimizedPlan().toString()
     ranged = [line for line in plan.splitlines() if "Join" in line and "_end" in line]
     assert len(ranged) == 1 and "_values" in ranged[0]
+
+
+def test_only_records_with_a_value_that_a_request_names_are_counted(spark):
+    # Made-up records, some without level, pid or time, and requests of which one comes twice.
+    start = dt.datetime(2025, 3, 1, 10, 0)
+    rows = [(start + dt.timedelta(minutes=i) if i % 11 else None, [None, "INFO", "ERROR"][i % 3], str(i % 50) if i % 7 else None)
+            for i in range(600)]
+    history = spark.createDataFrame(rows, "timestamp timestamp, level string, pid string")
+
+    def request(number, **chosen):
+        filters = [{"key": k, "value": v} for k, v in chosen.items()]
+        body = {"range": {"from": "2025-03-01T10:00:00Z", "to": "2025-03-02T10:00:00Z"}, "adhocFilters": filters}
+        return number, "/query", json.dumps(body)
+
+    asked = spark.createDataFrame(
+        [request(1, level=["ERROR", "INFO"], pid=["8", "9"]), request(2, pid="8"), request(2, pid="8"), request(3, pid="none")],
+        "request_id long, endpoint string, body string",
+    )
+    timed = [(level, pid) for t, level, pid in rows if t]
+    both = sum(level is not None and pid in ("8", "9") for level, pid in timed)
+    one = sum(pid == "8" for _, pid in timed)
+    counts = sorted(tuple(r) for r in replay.request_match_counts(asked, history).collect())
+    assert counts == [(1, both), (2, 2 * one), (2, 2 * one), (3, 0)]
+    _, valued = replay._selection(replay._query_requests(asked), history, "timestamp", ["level", "pid"], "_filters")
+    assert valued.count() == both + one
