@@ -292,3 +292,18 @@ def test_only_records_with_a_value_that_a_request_names_are_counted(spark):
     assert counts == [(1, both), (2, 2 * one), (2, 2 * one), (3, 0)]
     _, valued = replay._selection(replay._query_requests(asked), history, "timestamp", ["level", "pid"], "_filters")
     assert valued.count() == both + one
+
+
+def test_times_are_counted_by_the_ends_of_ranges(spark):
+    # Made-up records, one each second, and ranges that end within a minute, at its start and at one instant.
+    start = dt.datetime(2025, 3, 1, 10, 0)
+    at = lambda seconds: start + dt.timedelta(seconds=seconds)
+    rows = spark.createDataFrame([(at(i),) for i in range(600)], "ts timestamp")
+    ranges = [(70, 95), (120, 130), (75, 75), (-50, 900)]
+    reqs = spark.createDataFrame([(i, at(a), at(b)) for i, (a, b) in enumerate(ranges)],
+                                 "request_id long, range_from timestamp, range_to timestamp")
+    counts = {r["request_id"]: r["_n"] for r in replay.range_counts(reqs, rows, "ts", []).collect()}
+    assert counts == {0: 26, 1: 11, 2: 1, 3: 600}
+    asked, valued = replay._selection(reqs, rows, "ts", [], None)
+    minutes = valued.selectExpr("*", "_at div 60000000 AS _minute")
+    assert replay._between_ends(asked, minutes).select("_minute", "_at").distinct().count() < 60
